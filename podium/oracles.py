@@ -1,0 +1 @@
+"""DuckDB SQL stating the results of the analyses that SQL can express."""
