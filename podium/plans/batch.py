@@ -124,7 +124,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     The file holds one line per country, so it is read whole and split,
     which keeps the line order of the file exact.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("i", "line"))
     return lines.select((F.col("i") + 1).cast("int").alias("line_no"), "line")
 

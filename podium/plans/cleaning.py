@@ -80,22 +80,44 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+# SQL statements of the same results, over the input tables as views; the
+# test suite checks the Spark jobs against them.
 CLEAN_CODES_SQL = """
-WITH rules AS (
-  SELECT trim(alias) AS alias_key, arg_min(trim(country), rule_order) AS alias_country
-  FROM country_aliases GROUP BY 1
-), trimmed AS (
-  SELECT noc, trim(region) AS region_key FROM noc_codes
-)
 SELECT noc,
        CASE WHEN coalesce(alias_country, region_key) IN ('NA', '') THEN NULL
             ELSE coalesce(alias_country, region_key) END AS country
-FROM trimmed LEFT JOIN rules ON region_key = alias_key
+FROM (SELECT noc, regexp_replace(region, '^\\s+|\\s+$', '', 'g') AS region_key FROM noc_codes) t
+LEFT JOIN (
+  SELECT regexp_replace(alias, '^\\s+|\\s+$', '', 'g') AS alias_key,
+         arg_min(regexp_replace(country, '^\\s+|\\s+$', '', 'g'), rule_order) AS alias_country
+  FROM country_aliases GROUP BY 1
+) r ON t.region_key = r.alias_key
 """
 
 CLEAN_PROFILES_SQL = """
-SELECT trim(country) AS country, trim(world_region) AS world_region,
+SELECT regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS country,
+       regexp_replace(world_region, '^\\s+|\\s+$', '', 'g') AS world_region,
        population, gdp_per_capita,
        CAST(gdp_per_capita AS DOUBLE) * CAST(population AS DOUBLE) AS gdp_total
 FROM country_profiles
 """
+
+CLEAN_CODES_CHAINED_SQL = """
+WITH RECURSIVE rules AS (
+  SELECT alias, country, row_number() OVER (ORDER BY rule_order) AS step FROM country_aliases
+), chain AS (
+  SELECT noc, region AS val, 0 AS step FROM noc_codes
+  UNION ALL
+  SELECT c.noc, replace(c.val, r.alias, r.country), c.step + 1
+  FROM chain c JOIN rules r ON r.step = c.step + 1
+)
+SELECT noc, regexp_replace(val, '^\\s+|\\s+$', '', 'g') AS country
+FROM chain WHERE step = (SELECT count(*) FROM rules)
+"""
+
+# Common table expressions of the two cleaned dimensions, for the SQL
+# statements of the analyses built on them.
+CLEAN_DIMENSIONS_SQL = f"""
+clean_codes AS ({CLEAN_CODES_SQL}),
+clean_profiles AS ({CLEAN_PROFILES_SQL})
+"""

@@ -28,6 +28,7 @@ from podium.functions.text import (
 from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from podium.operators.stats import chi_square_cells, chi_square_test, fit_lines, ols_coefficients, ols_diagnostics, ols_summary
 from podium.operators.summaries import bootstrap_share_interval, group_count, mean_interval, shares
+from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 from podium.plans.reports import with_position
 from podium.sources.tables import ENTRY_COLUMNS
 
@@ -387,3 +388,147 @@ def flag_unknown_codes(report_rows: list) -> list[str]:
         if row["check"] == "unknown_code_rows" and row["n"] and row["n"] > 0:
             notes.append(f"{row['n']} entry rows carry a code missing from the code lookup")
     return notes
+
+
+# SQL statements of the same results, over the input tables as views; the
+# test suite checks the Spark jobs against them.
+_MERGED = """CASE world_region WHEN 'ASIA (EX. NEAR EAST)' THEN 'ASIA'
+  WHEN 'LATIN AMER. & CARIB' THEN 'LATIN AMERICA' WHEN 'SUB-SAHARAN AFRICA' THEN 'AFRICA'
+  WHEN 'NORTHERN AFRICA' THEN 'AFRICA' ELSE world_region END"""
+_OUTCOME = "CASE WHEN medal IN ('Gold', 'Silver', 'Bronze') THEN medal ELSE 'DidNotWinMedals' END"
+_WON = "coalesce(medal IN ('Gold', 'Silver', 'Bronze'), false)"
+
+_ENRICHED_BASE = f"""
+WITH {_DIMS},
+enriched AS (
+  SELECT e.athlete_id, e.name, e.sex, e.age, e.team, e.noc, e.games, e.year, e.season, e.city,
+         e.sport, e.event, CASE WHEN e.medal = 'NA' THEN NULL ELSE e.medal END AS medal,
+         c.country, p.world_region, p.population, p.gdp_per_capita, p.gdp_total
+  FROM athlete_entries e
+  LEFT JOIN clean_codes c ON e.noc = c.noc
+  LEFT JOIN clean_profiles p ON c.country = p.country
+),
+complete_medals AS (
+  SELECT * FROM enriched
+  WHERE country IS NOT NULL AND world_region IS NOT NULL AND season IS NOT NULL
+    AND medal IN ('Gold', 'Silver', 'Bronze')
+),
+drill AS (
+  SELECT country, world_region, {_OUTCOME} AS outcome,
+         coalesce(world_region = 'ASIA (EX. NEAR EAST)', false) AS in_asia,
+         coalesce(world_region IN ('NORTHERN AFRICA', 'SUB-SAHARAN AFRICA'), false) AS in_africa,
+         sport, event
+  FROM enriched
+  WHERE country IS NOT NULL AND world_region IS NOT NULL AND sport IS NOT NULL AND event IS NOT NULL
+)
+"""
+
+ENRICHED_ENTRIES_SQL = _ENRICHED_BASE + "SELECT * FROM enriched"
+MEDALS_BY_COUNTRY_SQL = _ENRICHED_BASE + """
+SELECT country, CAST(count(*) AS BIGINT) AS medals FROM complete_medals GROUP BY country"""
+MEDALS_BY_COUNTRY_SEASON_SQL = _ENRICHED_BASE + """
+SELECT country, season, CAST(count(*) AS BIGINT) AS medals FROM complete_medals GROUP BY country, season"""
+LEADING_COUNTRIES_SQL = _ENRICHED_BASE + f"""
+SELECT country, CAST(count(*) AS BIGINT) AS medals FROM complete_medals GROUP BY country
+HAVING count(*) >= {LEADING_THRESHOLD}"""
+MEDALS_BY_REGION_SQL = _ENRICHED_BASE + f"""
+SELECT {_MERGED} AS world_region, CAST(count(*) AS BIGINT) AS medals FROM complete_medals GROUP BY 1"""
+DISTINCT_WORLD_REGIONS_SQL = _ENRICHED_BASE + "SELECT DISTINCT world_region FROM complete_medals"
+
+_SHARES = """
+SELECT {by} world_region, won, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(count(*)) OVER (PARTITION BY {part} world_region) AS DOUBLE)
+         / sum(count(*)) OVER ({whole}) AS region_share,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY {part} world_region) AS won_share_in_region,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER ({whole}) AS joint_share
+FROM ({rows}) r GROUP BY {by} world_region, won"""
+
+WIN_SHARE_BY_REGION_SQL = _ENRICHED_BASE + _SHARES.format(
+    by="",
+    part="",
+    whole="",
+    rows=f"SELECT {_MERGED} AS world_region, {_WON} AS won FROM enriched WHERE world_region IS NOT NULL",
+)
+WIN_SHARE_IN_SPORT_SQL = _ENRICHED_BASE + _SHARES.format(
+    by="sport,",
+    part="sport,",
+    whole="PARTITION BY sport",
+    rows=f"""SELECT sport, {_MERGED} AS world_region, outcome <> 'DidNotWinMedals' AS won FROM drill
+             WHERE sport IN ('Athletics', 'Table Tennis')""",
+)
+WIN_SHARE_IN_EVENTS_SQL = _ENRICHED_BASE + _SHARES.format(
+    by="",
+    part="",
+    whole="",
+    rows=f"""SELECT {_MERGED} AS world_region, outcome <> 'DidNotWinMedals' AS won FROM drill
+             WHERE event IN ('Athletics Women''s Marathon', 'Athletics Men''s Marathon')""",
+)
+SPORT_COMPLETE_ENTRIES_SQL = _ENRICHED_BASE + "SELECT * FROM drill WHERE sport = 'Athletics'"
+MARATHON_ENTRIES_SQL = _ENRICHED_BASE + """
+SELECT * FROM drill WHERE event IN ('Athletics Women''s Marathon', 'Athletics Men''s Marathon')"""
+
+EXPECTED_COUNTS_SQL = _ENRICHED_BASE + f"""
+, cells AS (
+  SELECT {_MERGED} AS world_region, {_WON} AS won FROM enriched WHERE world_region IS NOT NULL
+), grid AS (
+  SELECT r.world_region, w.won
+  FROM (SELECT DISTINCT world_region FROM cells) r, (SELECT DISTINCT won FROM cells) w
+), observed AS (
+  SELECT g.world_region, g.won,
+         (SELECT count(*) FROM cells c WHERE c.world_region = g.world_region AND c.won = g.won) AS observed
+  FROM grid g
+)
+SELECT world_region, won, CAST(observed AS BIGINT) AS observed,
+       CAST(sum(observed) OVER (PARTITION BY world_region) AS DOUBLE)
+         * sum(observed) OVER (PARTITION BY won) / sum(observed) OVER () AS expected
+FROM observed"""
+
+MEDAL_BY_SEASON_CROSSTAB_SQL = f"""
+SELECT {_OUTCOME} AS outcome,
+       CAST(count_if(season = 'Summer') AS BIGINT) AS summer,
+       CAST(count_if(season = 'Winter') AS BIGINT) AS winter
+FROM athlete_entries GROUP BY 1"""
+
+ENTRIES_BY_YEAR_SEX_SQL = "SELECT year, sex, CAST(count(*) AS BIGINT) AS n FROM athlete_entries GROUP BY year, sex"
+
+FEMALE_ENTRIES_BY_COUNTRY_SQL = _ENRICHED_BASE + """
+SELECT country, gdp_per_capita, CAST(count_if(sex = 'F') AS BIGINT) AS female_entries,
+       CAST(row_number() OVER (ORDER BY gdp_per_capita DESC, country ASC) AS INTEGER) AS position
+FROM enriched WHERE country IS NOT NULL AND gdp_per_capita IS NOT NULL
+GROUP BY country, gdp_per_capita"""
+
+GDP_ON_FEMALE_ENTRIES_LOG_FIT_SQL = (
+    FEMALE_ENTRIES_BY_COUNTRY_SQL.replace(_ENRICHED_BASE, _ENRICHED_BASE + ", points AS (", 1)
+    + """)
+SELECT CAST(regr_count(y, x) AS BIGINT) AS n,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0
+            THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END AS intercept,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN 1 - greatest(regr_syy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_sxy(y, x), 0)
+                 / regr_syy(y, x) END AS r2
+FROM (SELECT CAST(gdp_per_capita AS DOUBLE) AS y,
+             CASE WHEN female_entries > 0 THEN ln(female_entries) END AS x FROM points)"""
+)
+
+ENTRIES_QUALITY_REPORT_SQL = f"""
+WITH {_DIMS},
+joined AS (
+  SELECT e.*, k.noc IS NOT NULL AS known, c.country,
+         EXISTS (SELECT 1 FROM clean_profiles p WHERE p.country = c.country) AS has_profile
+  FROM athlete_entries e
+  LEFT JOIN (SELECT DISTINCT noc FROM noc_codes) k ON e.noc = k.noc
+  LEFT JOIN clean_codes c ON e.noc = c.noc
+)
+SELECT 'rows' AS "check", CAST(count(*) AS BIGINT) AS n FROM joined
+UNION ALL SELECT 'repeated_rows', CAST((SELECT count(*) FROM athlete_entries)
+  - (SELECT count(*) FROM (SELECT DISTINCT * FROM athlete_entries)) AS BIGINT)
+UNION ALL SELECT 'unknown_code_rows', CAST(count_if(NOT known) AS BIGINT) FROM joined
+UNION ALL SELECT 'null_country_rows', CAST(count_if(known AND country IS NULL) AS BIGINT) FROM joined
+UNION ALL SELECT 'no_profile_rows', CAST(count_if(country IS NOT NULL AND NOT has_profile) AS BIGINT) FROM joined
+UNION ALL SELECT 'null_age_rows', CAST(count_if(age IS NULL) AS BIGINT) FROM joined
+UNION ALL SELECT 'null_medal_rows', CAST(count_if(medal IS NULL) AS BIGINT) FROM joined
+UNION ALL SELECT 'na_medal_rows', CAST(count_if(medal = 'NA') AS BIGINT) FROM joined
+UNION ALL SELECT 'medal_rows', CAST(count_if(medal IN ('Gold', 'Silver', 'Bronze')) AS BIGINT) FROM joined
+UNION ALL SELECT 'other_medal_rows',
+  CAST(count_if(medal IS NOT NULL AND medal NOT IN ('NA', 'Gold', 'Silver', 'Bronze')) AS BIGINT) FROM joined"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import is_medal, medal_or_null
 from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2016
@@ -244,3 +245,193 @@ def delegation_headcount(
         F.least(F.col("_athletes"), F.col("entries")).cast("bigint").alias("athletes"),
         "entries",
     )
+
+
+# SQL statements of the same results, over the input tables as views; the
+# test suite checks the Spark jobs against them.
+_ENTRIES_WITH_COUNTRY = """
+SELECT e.name, e.sex, e.noc, e.year,
+       CASE WHEN e.medal = 'NA' THEN NULL ELSE e.medal END AS medal, c.country, e.games, e.season
+FROM athlete_entries e JOIN clean_codes c ON e.noc = c.noc
+"""
+
+_REPORT_BASE = f"""
+WITH {_DIMS},
+entries_with_country AS ({_ENTRIES_WITH_COUNTRY}),
+medal_entries AS (
+  SELECT * FROM entries_with_country
+  WHERE medal IN ('Gold', 'Silver', 'Bronze') AND year BETWEEN 1970 AND 2016
+),
+medal_table AS (
+  SELECT country,
+         CAST(count_if(medal = 'Gold') AS BIGINT) AS gold,
+         CAST(count_if(medal = 'Silver') AS BIGINT) AS silver,
+         CAST(count_if(medal = 'Bronze') AS BIGINT) AS bronze,
+         CAST(count(*) AS BIGINT) AS medals
+  FROM medal_entries GROUP BY country
+),
+delegation_sizes AS (
+  SELECT country, CAST(count(*) AS BIGINT) AS total_athletes,
+         CAST(count(DISTINCT year) AS BIGINT) AS years_participated,
+         CAST(count(*) AS DOUBLE) / count(DISTINCT year) AS avg_delegation
+  FROM medal_entries GROUP BY country
+),
+medals_vs_gdp AS (
+  SELECT m.country, m.gold, m.silver, m.bronze, m.medals, p.gdp_per_capita, p.gdp_total,
+         CAST(row_number() OVER (ORDER BY m.gold DESC, m.medals DESC,
+              p.gdp_per_capita DESC NULLS LAST, p.gdp_total DESC NULLS LAST, m.country ASC) AS INTEGER) AS position
+  FROM medal_table m JOIN clean_profiles p ON m.country = p.country
+),
+delegation_vs_gdp AS (
+  SELECT d.country, d.avg_delegation, p.gdp_per_capita, p.gdp_total,
+         CAST(row_number() OVER (ORDER BY d.avg_delegation DESC, p.gdp_per_capita DESC NULLS LAST,
+              p.gdp_total DESC NULLS LAST, d.country ASC) AS INTEGER) AS position
+  FROM delegation_sizes d JOIN clean_profiles p ON d.country = p.country
+),
+delegation_vs_medals AS (
+  SELECT d.country, d.avg_delegation, m.gold, m.silver, m.bronze, m.medals,
+         CAST(row_number() OVER (ORDER BY d.avg_delegation DESC, m.gold DESC, m.medals DESC,
+              d.country ASC) AS INTEGER) AS position
+  FROM delegation_sizes d JOIN medal_table m ON d.country = m.country
+)
+"""
+
+ENTRIES_WITH_COUNTRY_SQL = _REPORT_BASE + "SELECT name, sex, noc, year, medal, country FROM entries_with_country"
+MEDAL_ENTRIES_SQL = _REPORT_BASE + "SELECT name, sex, noc, year, medal, country FROM medal_entries"
+MEDAL_TABLE_SQL = _REPORT_BASE + "SELECT * FROM medal_table"
+MEDALS_VS_GDP_SQL = _REPORT_BASE + "SELECT * FROM medals_vs_gdp"
+TOP_MEDAL_COUNTRIES_SQL = _REPORT_BASE + "SELECT * FROM medals_vs_gdp WHERE position <= 5"
+DELEGATION_SIZES_SQL = _REPORT_BASE + """
+SELECT *, CAST(row_number() OVER (ORDER BY avg_delegation DESC, country ASC NULLS LAST) AS INTEGER) AS position
+FROM delegation_sizes"""
+DELEGATION_VS_GDP_SQL = _REPORT_BASE + "SELECT * FROM delegation_vs_gdp"
+DELEGATION_VS_MEDALS_SQL = _REPORT_BASE + "SELECT * FROM delegation_vs_medals"
+UNMATCHED_COUNTRIES_SQL = _REPORT_BASE + """
+SELECT country, medals FROM medal_table m
+WHERE country IS NULL OR NOT EXISTS (SELECT 1 FROM clean_profiles p WHERE p.country = m.country)"""
+DELEGATION_SIZES_BY_ENTRIES_SQL = _REPORT_BASE + """
+SELECT country, CAST(count(*) AS BIGINT) AS total_entries,
+       CAST(count(DISTINCT year) AS BIGINT) AS years_participated,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT year) AS avg_delegation,
+       CAST(row_number() OVER (ORDER BY CAST(count(*) AS DOUBLE) / count(DISTINCT year) DESC,
+            country ASC NULLS LAST) AS INTEGER) AS position
+FROM entries_with_country WHERE year BETWEEN 1970 AND 2016 GROUP BY country"""
+MEDAL_TABLE_BY_GAMES_SQL = _REPORT_BASE + """
+SELECT games, min(year) AS year, min(season) AS season, country,
+       CAST(count_if(medal = 'Gold') AS BIGINT) AS gold,
+       CAST(count_if(medal = 'Silver') AS BIGINT) AS silver,
+       CAST(count_if(medal = 'Bronze') AS BIGINT) AS bronze,
+       CAST(count(*) AS BIGINT) AS medals
+FROM entries_with_country WHERE medal IN ('Gold', 'Silver', 'Bronze') GROUP BY games, country"""
+
+# The written report lines: tab-joined, total GDP with one decimal, null empty.
+MEDALS_VS_GDP_LINES_SQL = _REPORT_BASE + """
+SELECT concat_ws(chr(9), country, CAST(gold AS VARCHAR), CAST(silver AS VARCHAR), CAST(bronze AS VARCHAR),
+                 CAST(medals AS VARCHAR), coalesce(CAST(gdp_per_capita AS VARCHAR), ''),
+                 coalesce(CAST(CAST(gdp_total AS DECIMAL(38, 1)) AS VARCHAR), '')) AS line,
+       position
+FROM medals_vs_gdp"""
+TSV_REPORT_SINK_SQL = f"SELECT line FROM ({MEDALS_VS_GDP_LINES_SQL})"
+TSV_REPORT_SINGLE_FILE_SQL = f"SELECT position AS line_no, line FROM ({MEDALS_VS_GDP_LINES_SQL})"
+REPORT_TSV_READBACK_SQL = _REPORT_BASE + """
+SELECT country, gold, silver, bronze, medals, gdp_per_capita, gdp_total FROM medals_vs_gdp"""
+
+# Straight-line fits over the reports, from centred sums.
+_FIT = """
+SELECT '{report}' AS report, '{x}' AS x, '{y}' AS y, CAST(regr_count({y}, {x}) AS BIGINT) AS n,
+       CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0
+            THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END AS slope,
+       CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0
+            THEN regr_avgy({y}, {x}) - regr_sxy({y}, {x}) / regr_sxx({y}, {x}) * regr_avgx({y}, {x}) END AS intercept,
+       CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0
+            THEN 1 - greatest(regr_syy({y}, {x}) - regr_sxy({y}, {x}) / regr_sxx({y}, {x}) * regr_sxy({y}, {x}), 0)
+                 / regr_syy({y}, {x}) END AS r2
+FROM {report}"""
+
+
+def _fits(report: str, pairs: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(_FIT.format(report=report, x=x, y=y) for x, y in pairs)
+
+
+_MEDAL_PAIRS = [("gdp_per_capita", "gold"), ("gdp_total", "gold"), ("gdp_per_capita", "medals"), ("gdp_total", "medals")]
+_DELEGATION_GDP_PAIRS = [("avg_delegation", "gdp_per_capita"), ("avg_delegation", "gdp_total")]
+_DELEGATION_MEDAL_PAIRS = [("avg_delegation", "gold"), ("avg_delegation", "medals")]
+
+MEDAL_GDP_TRENDS_SQL = _REPORT_BASE + _fits("medals_vs_gdp", _MEDAL_PAIRS)
+DELEGATION_GDP_TRENDS_SQL = _REPORT_BASE + _fits("delegation_vs_gdp", _DELEGATION_GDP_PAIRS)
+DELEGATION_MEDAL_TRENDS_SQL = _REPORT_BASE + _fits("delegation_vs_medals", _DELEGATION_MEDAL_PAIRS)
+REPORT_TREND_FITS_SQL = _REPORT_BASE + " UNION ALL ".join(
+    [
+        _fits("medals_vs_gdp", _MEDAL_PAIRS),
+        _fits("delegation_vs_gdp", _DELEGATION_GDP_PAIRS),
+        _fits("delegation_vs_medals", _DELEGATION_MEDAL_PAIRS),
+    ]
+)
+
+# Raw-table counts.
+UNMATCHED_CODES_SQL = """
+SELECT noc, CAST(count(*) AS BIGINT) AS entries FROM athlete_entries e
+WHERE noc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM noc_codes c WHERE c.noc = e.noc)
+GROUP BY noc"""
+ENTRIES_PER_NOC_SQL = "SELECT noc, CAST(count(*) AS BIGINT) AS n FROM athlete_entries GROUP BY noc"
+DISTINCT_SPORTS_EVENTS_SQL = """
+SELECT sport, event, CAST(count(*) AS BIGINT) AS entries FROM athlete_entries GROUP BY sport, event"""
+
+# Margins of the delegation joint plots: bin counts and kernel densities of
+# each report column over its non-null values.
+_MARGIN_VALUES = """
+, margin_values AS (
+  SELECT 'avg_delegation' AS variable, CAST(avg_delegation AS DOUBLE) AS value FROM delegation_vs_gdp
+  WHERE avg_delegation IS NOT NULL
+  UNION ALL SELECT 'gdp_per_capita', CAST(gdp_per_capita AS DOUBLE) FROM delegation_vs_gdp
+  WHERE gdp_per_capita IS NOT NULL
+  UNION ALL SELECT 'gdp_total', gdp_total FROM delegation_vs_gdp WHERE gdp_total IS NOT NULL
+)"""
+
+DELEGATION_GDP_HISTOGRAMS_SQL = (
+    _REPORT_BASE
+    + _MARGIN_VALUES
+    + """
+, margin_stats AS (
+  SELECT variable, count(*) AS n, min(value) AS mn, max(value) AS mx,
+         quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM margin_values GROUP BY variable
+), shape AS (
+  SELECT variable,
+         CASE WHEN mx > mn THEN mn ELSE mn - 0.5 END AS lo,
+         CASE WHEN mx > mn THEN mx ELSE mx + 0.5 END AS hi,
+         CASE WHEN mx > mn THEN greatest(1, CAST(ceil((mx - mn) / (
+           CASE WHEN q3 - q1 > 0
+                THEN least((mx - mn) / (log2(n) + 1),
+                           greatest(2 * (q3 - q1) * pow(n, -1.0 / 3.0), (mx - mn) / (2 * sqrt(n))))
+                ELSE (mx - mn) / (log2(n) + 1) END)) AS INTEGER))
+         ELSE 1 END AS k
+  FROM margin_stats
+), bins AS (
+  SELECT variable, k, bin, lo + (bin - 1) * (hi - lo) / k AS lower, lo + bin * (hi - lo) / k AS upper
+  FROM (SELECT *, unnest(generate_series(1, k)) AS bin FROM shape)
+)
+SELECT variable, CAST(bin AS INTEGER) AS bin, lower, upper,
+       CAST((SELECT count(*) FROM margin_values v
+             WHERE v.variable = b.variable AND v.value >= b.lower
+               AND (v.value < b.upper OR (b.bin = b.k AND v.value <= b.upper))) AS BIGINT) AS count
+FROM bins b"""
+)
+
+DELEGATION_GDP_DENSITIES_SQL = (
+    _REPORT_BASE
+    + _MARGIN_VALUES
+    + """
+, margin_stats AS (
+  SELECT variable, count(*) AS n, min(value) AS mn, max(value) AS mx, stddev_samp(value) AS sd
+  FROM margin_values GROUP BY variable HAVING count(*) >= 2 AND max(value) > min(value)
+), grid AS (
+  SELECT variable, n, mn, (mx - mn) / 199.0 AS step, sd * pow(n, -0.2) AS h,
+         unnest(generate_series(0, 199)) AS j
+  FROM margin_stats
+)
+SELECT g.variable, CAST(g.j AS INTEGER) AS j, g.mn + g.j * g.step AS x,
+       sum(exp(-0.5 * pow((g.mn + g.j * g.step - v.value) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h) AS density
+FROM grid g JOIN margin_values v ON v.variable = g.variable
+GROUP BY g.variable, g.j, g.n, g.mn, g.step, g.h"""
+)
