@@ -20,13 +20,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Outcomes of size checks already made in this process, by session and plan.
+_CHECKED: dict[tuple[int, int, int], bool] = {}
+
+
 def row_bound_holds(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
+    the answer is no. The outcome is remembered per session and per
+    (canonical) plan, so a lookup read again by the next job of the same
+    session is not counted again.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has
+    cores over all of them (round-robin), so per-row work such as parsing
+    and writing runs in parallel.
+
+    A large input already arrives in many partitions (one or more per file
+    split) and is returned unchanged, so no shuffle is added where the data
+    is big; only a small input, such as a single-row-group file, pays for
+    one small shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import MEDAL_COLOURS, NA_TEXT
 from podium.operators.joins import bounded_broadcast
+from podium.operators.partitioning import spread_thin_input
 from podium.session import ensure_checkpoint_dir
-from podium.sources.delimited import FIELDS, HEADER, field_count, parse_record
+from podium.sources.delimited import FIELDS, HEADER, parsed_once
 from podium.sources.tables import ENTRY_COLUMNS
 
 # Key that names one entry: an athlete in one event of one games.
@@ -56,14 +57,8 @@ def rejection_reason(record: Column, count: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their parsed record, field count and rejection reason.
     Header lines (first field ``ID``) are dropped."""
-    parsed = lines.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "received_at",
-        "line",
-        parse_record("line").alias("_r"),
-        field_count("line").alias("_fields"),
+    parsed = parsed_once(
+        lines, ["line_id", "file_name", "line_no", "received_at", "line"], with_count=True
     )
     body = parsed.where(F.col("_r.id").isNull() | (F.col("_r.id") != F.lit(HEADER[0])))
     return body.withColumn("reason", rejection_reason(F.col("_r"), F.col("_fields")))
@@ -98,7 +93,7 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_ingest(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Ingest ``lines`` and write both tables (overwriting) under ``out_dir``."""
-    valid, bad = ingest(lines)
+    valid, bad = ingest(spread_thin_input(lines))
     paths = {"entries": f"{out_dir}/entries", "quarantine": f"{out_dir}/quarantine"}
     valid.write.mode("overwrite").parquet(paths["entries"])
     bad.write.mode("overwrite").parquet(paths["quarantine"])
@@ -142,7 +137,7 @@ def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> Da
     first, which ends their dependence on the files about to be replaced.
     Applying the same delivery twice leaves the same table.
     """
-    valid, _ = ingest(lines)
+    valid, _ = ingest(spread_thin_input(lines))
     delivered = latest_per_key(valid)
     ensure_checkpoint_dir(spark)
     delivered = delivered.checkpoint(eager=True)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.joins import unmatched_keys
+from podium.operators.partitioning import spread_thin_input
 from podium.operators.stats import fit_lines, regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
 from podium.plans import batch, exploration, ingest, reports
@@ -236,7 +237,11 @@ def delegation_gdp_densities(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Build the enriched base table, write it once, return what was written."""
     out = job_dir(spark, "enriched_entries", folder)
-    _enriched(spark, folder).write.mode("overwrite").parquet(out)
+    s = read_sources(spark, folder)
+    enriched = exploration.enriched_entries(
+        spread_thin_input(s.entries), _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
+    )
+    enriched.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -58,12 +58,23 @@ def field_count(line: str | Column) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + F.lit(1)
 
 
+def parsed_once(lines: DataFrame, keep: list[str], line_col: str = "line", with_count: bool = False) -> DataFrame:
+    """``keep`` columns plus the parsed record ``_r`` (and ``_fields``, the
+    field count). The parse sits in a generator, so the optimizer cannot
+    copy it into every later reference to a field: each line is parsed once.
+    """
+    parts = [parse_record(line_col).alias("_r")]
+    if with_count:
+        parts.append(field_count(line_col).alias("_fields"))
+    return lines.select(*keep, F.inline(F.array(F.struct(*parts))))
+
+
 def scan_strings(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """One all-string row per non-header line: ``line_id`` plus the 13 fields.
 
     A header line is one whose first field is ``ID``. ``NA`` stays text.
     """
-    parsed = lines.select(F.col(id_col).alias("line_id"), parse_record(line_col).alias("_r"))
+    parsed = parsed_once(lines.withColumnRenamed(id_col, "line_id"), ["line_id"], line_col)
     return parsed.where(F.col("_r.id").isNull() | (F.col("_r.id") != F.lit(HEADER[0]))).select(
         "line_id", *[F.col(f"_r.{f}").alias(f) for f in FIELDS]
     )
