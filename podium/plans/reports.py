@@ -225,13 +225,16 @@ def medal_table_by_games(entries: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def delegation_headcount(
-    entries: DataFrame, codes: DataFrame, relative_error: float = 0.01
+    entries: DataFrame, codes: DataFrame, relative_error: float = 0.02
 ) -> DataFrame:
     """Approximate distinct athletes per (country, games), with exact entries.
 
     HyperLogLog++ sketches are merged per key (partially on each task), so
     the cost does not grow with the number of distinct athletes; the
-    estimate is capped by the exact row count it can never exceed.
+    estimate is capped by the exact row count it can never exceed. A 2%
+    relative standard error keeps about 95% of the estimates within 4% of
+    the exact count (small counts are exact, by linear counting) with a
+    sketch of about 3 KB per key.
     """
     lookup = bounded_broadcast(codes.select("noc", "country"))
     rows = entries.join(lookup, "noc", "inner")

@@ -62,11 +62,11 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ATHLETE_ENTRIES)
+    return spread_thin_input(read_table(spark, folder, ATHLETE_ENTRIES))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ENTRY_LINES)
+    return spread_thin_input(read_table(spark, folder, ENTRY_LINES))
 
 
 # ---------------------------------------------------------- dimensions
@@ -239,7 +239,7 @@ def enriched_entries(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "enriched_entries", folder)
     s = read_sources(spark, folder)
     enriched = exploration.enriched_entries(
-        spread_thin_input(s.entries), _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
+        s.entries, _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
     )
     enriched.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from podium.operators.partitioning import spread_thin_input
+
 ATHLETE_ENTRIES = "athlete_entries"
 NOC_CODES = "noc_codes"
 COUNTRY_PROFILES = "country_profiles"
@@ -104,10 +106,18 @@ class Sources:
     aliases: DataFrame
 
 
-def read_sources(spark: SparkSession, folder: str) -> Sources:
-    """Read entries, the code lookup, country profiles and name aliases."""
+def read_sources(spark: SparkSession, folder: str, spread: bool = True) -> Sources:
+    """Read entries, the code lookup, country profiles and name aliases.
+
+    With ``spread`` an entries table that arrives in fewer splits than the
+    session has cores is spread over all of them (see
+    ``spread_thin_input``); a large table is left as it is.
+    """
+    entries = read_table(spark, folder, ATHLETE_ENTRIES)
+    if spread:
+        entries = spread_thin_input(entries)
     return Sources(
-        entries=read_table(spark, folder, ATHLETE_ENTRIES),
+        entries=entries,
         codes=read_table(spark, folder, NOC_CODES),
         profiles=read_table(spark, folder, COUNTRY_PROFILES),
         aliases=read_table(spark, folder, COUNTRY_ALIASES),
