@@ -496,12 +496,15 @@ def regression_band(
         fits["intercept"].alias("intercept"),
         fits["sse"].alias("sse"),
     )
-    step = (grid_to - grid_from) / (points - 1) if points > 1 else 0.0
     # One critical value per fit, before the grid multiplies the rows.
     fit = fit.withColumn("_crit", F.when(F.col("n") >= 3, t_quantile(0.5 + level / 2.0, "n - 2")))
     grid = fit.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
-    ).withColumn("x", F.lit(grid_from) + F.col("k").cast("double") * F.lit(step))
+    ).withColumn(
+        "x",
+        F.lit(float(grid_from))
+        + F.lit(float(grid_to - grid_from)) * F.col("k").cast("double") / F.lit(float(max(points - 1, 1))),
+    )
     n = F.col("n").cast("double")
     s = F.sqrt(F.try_divide(F.col("sse"), n - F.lit(2.0)))
     half = F.col("_crit") * s * F.sqrt(

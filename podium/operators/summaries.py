@@ -237,7 +237,7 @@ def histogram(df: DataFrame, variables: Sequence[str]) -> DataFrame:
 def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density of each variable on an even grid over its range.
 
-    Bandwidth ``h = sd * n^(-1/5)`` (Scott), grid ``min + j (max - min) /
+    Bandwidth ``h = sd * n^(-1/5)`` (Scott), grid ``min + j * (max - min) /
     (points - 1)``. Variables with fewer than two values or no spread give no
     rows. Each distinct value, weighted by its count, adds its kernel to all
     grid points; the per-grid-point sums are combined by a grouped
@@ -257,7 +257,7 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -
         "variable",
         "_n",
         "_min",
-        ((F.col("_max") - F.col("_min")) / F.lit(float(points - 1))).alias("_step"),
+        (F.col("_max") - F.col("_min")).alias("_span"),
         (F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"),
     )
     distinct = values.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_w"))
@@ -267,11 +267,12 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -
         "_w",
         "_n",
         "_min",
-        "_step",
+        "_span",
         "_h",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
     )
-    grid_x = F.col("_min") + F.col("j").cast("double") * F.col("_step")
+    last = F.lit(float(points - 1))
+    grid_x = F.col("_min") + F.col("j").cast("double") * F.col("_span") / last
     z = (grid_x - F.col("value")) / F.col("_h")
     kernel = F.col("_w") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
     summed = spread.groupBy("variable", "j").agg(
@@ -279,11 +280,11 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -
         F.first("_n").alias("_n"),
         F.first("_h").alias("_h"),
         F.first("_min").alias("_min"),
-        F.first("_step").alias("_step"),
+        F.first("_span").alias("_span"),
     )
     return summed.select(
         "variable",
         F.col("j").cast("int").alias("j"),
-        (F.col("_min") + F.col("j").cast("double") * F.col("_step")).alias("x"),
+        (F.col("_min") + F.col("j").cast("double") * F.col("_span") / last).alias("x"),
         (F.col("_k") / (F.col("_n").cast("double") * F.col("_h"))).alias("density"),
     )

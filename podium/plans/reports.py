@@ -429,12 +429,13 @@ DELEGATION_GDP_DENSITIES_SQL = (
   SELECT variable, count(*) AS n, min(value) AS mn, max(value) AS mx, stddev_samp(value) AS sd
   FROM margin_values GROUP BY variable HAVING count(*) >= 2 AND max(value) > min(value)
 ), grid AS (
-  SELECT variable, n, mn, (mx - mn) / 199.0 AS step, sd * pow(n, -0.2) AS h,
+  SELECT variable, n, mn, mx - mn AS span, sd * pow(n, -0.2) AS h,
          unnest(generate_series(0, 199)) AS j
   FROM margin_stats
 )
-SELECT g.variable, CAST(g.j AS INTEGER) AS j, g.mn + g.j * g.step AS x,
-       sum(exp(-0.5 * pow((g.mn + g.j * g.step - v.value) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h) AS density
+SELECT g.variable, CAST(g.j AS INTEGER) AS j, g.mn + CAST(g.j AS DOUBLE) * g.span / 199.0 AS x,
+       sum(exp(-0.5 * pow((g.mn + CAST(g.j AS DOUBLE) * g.span / 199.0 - v.value) / g.h, 2)))
+         / sqrt(2 * pi()) / (g.n * g.h) AS density
 FROM grid g JOIN margin_values v ON v.variable = g.variable
-GROUP BY g.variable, g.j, g.n, g.mn, g.step, g.h"""
+GROUP BY g.variable, g.j, g.n, g.mn, g.span, g.h"""
 )

@@ -22,7 +22,7 @@ from podium.plans import batch, exploration, ingest, reports
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
 from podium.plans.cleaning import clean_profiles as _clean_profiles
-from podium.session import job_dir
+from podium.session import ensure_checkpoint_dir, job_dir
 from podium.sources import delimited
 from podium.sources.tables import (
     ATHLETE_ENTRIES,
@@ -376,17 +376,18 @@ def gdp_on_female_entries_log_fit(spark: SparkSession, folder: str) -> DataFrame
 def entries_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Validation counts; entries with unknown codes are flagged as a warning.
 
-    The report is one row per check, so it is collected once, checked, and
-    handed back as a small DataFrame rather than recomputed.
+    The report (one row per check) is checkpointed once, read for the
+    unknown-code check and handed back, so the counts are not recomputed.
     """
     s = read_sources(spark, folder)
+    ensure_checkpoint_dir(spark)
     report = exploration.entries_quality_report(
         s.entries, s.codes, _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
-    )
-    rows = report.collect()
-    for note in exploration.flag_unknown_codes(rows):
+    ).checkpoint(eager=True)
+    flagged = report.where(F.col("check") == F.lit("unknown_code_rows")).collect()
+    for note in exploration.flag_unknown_codes(flagged):
         warnings.warn(note, stacklevel=2)
-    return spark.createDataFrame(rows, "check string, n bigint")
+    return report
 
 
 # ------------------------------------------------------------ ingest
