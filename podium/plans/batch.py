@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.operators.stats import fit_lines
+from podium.session import run_together
 from podium.plans.cleaning import clean_codes, clean_profiles
 from podium.plans.reports import (
     country_summary,
@@ -91,13 +92,17 @@ def build_reports(sources: Sources, spark: SparkSession | None = None) -> dict[s
 def write_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each report as one headerless TSV file, lines in position order.
 
-    Returns the folder of each report. Every write overwrites its folder.
+    The writes are independent small jobs, so they are submitted together
+    and share the cluster. Returns the folder of each report. Every write
+    overwrites its folder.
     """
-    paths = {}
-    for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_tsv_single(df, path, REPORT_COLUMNS[name], ["position"], REPORT_DECIMALS)
-        paths[name] = path
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
+    run_together(
+        [
+            (lambda n=name, df=df: write_tsv_single(df, paths[n], REPORT_COLUMNS[n], ["position"], REPORT_DECIMALS))
+            for name, df in reports.items()
+        ]
+    )
     return paths
 
 

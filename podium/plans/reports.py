@@ -250,6 +250,44 @@ def delegation_headcount(
     )
 
 
+
+def medals_per_capita(medals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Medal rows per million inhabitants, for countries with a profile.
+
+    ``country, medals, population, medals_per_million, position``; ranked by
+    the rate, then country. Countries with no population are left out.
+    """
+    table = medal_table(medals).where(F.col("country").isNotNull()).select("country", "medals")
+    people = bounded_broadcast(
+        profiles.select("country", "population").where(F.col("population") > 0)
+    )
+    joined = table.join(people, "country", "inner").withColumn(
+        "medals_per_million",
+        F.col("medals").cast("double") * F.lit(1e6) / F.col("population").cast("double"),
+    )
+    return with_position(
+        joined.select("country", "medals", "population", "medals_per_million"),
+        [F.col("medals_per_million").desc(), F.col("country").asc()],
+    )
+
+
+def medal_share_by_games(entries: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each country's share of all medal rows of a games.
+
+    ``games, year, country, medals, games_medals, share``. The share is a
+    window sum per games over the per-(games, country) tally, whose size is
+    bounded by games times countries.
+    """
+    tally = medal_table_by_games(entries, codes)
+    per_games = Window.partitionBy("games")
+    return tally.select(
+        "games",
+        "year",
+        "country",
+        "medals",
+        F.sum("medals").over(per_games).alias("games_medals"),
+    ).withColumn("share", F.col("medals").cast("double") / F.col("games_medals").cast("double"))
+
 # SQL statements of the same results, over the input tables as views; the
 # test suite checks the Spark jobs against them.
 _ENTRIES_WITH_COUNTRY = """
@@ -439,3 +477,16 @@ SELECT g.variable, CAST(g.j AS INTEGER) AS j, g.mn + CAST(g.j AS DOUBLE) * g.spa
 FROM grid g JOIN margin_values v ON v.variable = g.variable
 GROUP BY g.variable, g.j, g.n, g.mn, g.span, g.h"""
 )
+
+MEDALS_PER_CAPITA_SQL = _REPORT_BASE + """
+SELECT m.country, m.medals, p.population,
+       CAST(m.medals AS DOUBLE) * 1e6 / CAST(p.population AS DOUBLE) AS medals_per_million,
+       CAST(row_number() OVER (ORDER BY CAST(m.medals AS DOUBLE) * 1e6 / CAST(p.population AS DOUBLE) DESC,
+            m.country ASC) AS INTEGER) AS position
+FROM medal_table m JOIN clean_profiles p ON m.country = p.country
+WHERE p.population > 0"""
+
+MEDAL_SHARE_BY_GAMES_SQL = f"""
+SELECT games, year, country, medals, CAST(sum(medals) OVER (PARTITION BY games) AS BIGINT) AS games_medals,
+       CAST(medals AS DOUBLE) / sum(medals) OVER (PARTITION BY games) AS share
+FROM ({MEDAL_TABLE_BY_GAMES_SQL})"""

@@ -22,7 +22,7 @@ from podium.plans import batch, exploration, ingest, reports
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
 from podium.plans.cleaning import clean_profiles as _clean_profiles
-from podium.session import ensure_checkpoint_dir, job_dir
+from podium.session import ensure_checkpoint_dir, job_dir, run_together
 from podium.sources import delimited
 from podium.sources.tables import (
     ATHLETE_ENTRIES,
@@ -139,6 +139,17 @@ def medal_table_by_games(spark: SparkSession, folder: str) -> DataFrame:
     return reports.medal_table_by_games(s.entries, _clean_codes(s.codes, s.aliases))
 
 
+def medals_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Medal rows per million inhabitants, ranked."""
+    return reports.medals_per_capita(_medals(spark, folder), _profiles(spark, folder))
+
+
+def medal_share_by_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's share of the medal rows of every games."""
+    s = read_sources(spark, folder)
+    return reports.medal_share_by_games(s.entries, _clean_codes(s.codes, s.aliases))
+
+
 def delegation_headcount_approx(spark: SparkSession, folder: str) -> DataFrame:
     s = read_sources(spark, folder)
     return reports.delegation_headcount(s.entries, _clean_codes(s.codes, s.aliases))
@@ -349,9 +360,14 @@ def gdp_on_female_entries(spark: SparkSession, folder: str) -> DataFrame:
     points = exploration.female_entries_by_country(_enriched(spark, folder))
     points.write.mode("overwrite").parquet(f"{out}/points")
     points = spark.read.parquet(f"{out}/points")
-    exploration.gdp_on_female_entries(points).write.mode("overwrite").parquet(f"{out}/coefficients")
-    exploration.gdp_on_female_entries_summary(points).write.mode("overwrite").parquet(f"{out}/model")
-    exploration.gdp_on_female_entries_diagnostics(points).write.mode("overwrite").parquet(f"{out}/diagnostics")
+    tables = {
+        "coefficients": exploration.gdp_on_female_entries(points),
+        "model": exploration.gdp_on_female_entries_summary(points),
+        "diagnostics": exploration.gdp_on_female_entries_diagnostics(points),
+    }
+    run_together(
+        [(lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{out}/{n}")) for n, df in tables.items()]
+    )
     return spark.read.parquet(f"{out}/coefficients")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -95,3 +97,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/podium/{job}/{tag}"
+
+
+def run_together(actions: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions (e.g. writes of small tables) from
+    parallel driver threads, so their jobs are scheduled side by side.
+    Returns their results in order; the first failure is raised."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
