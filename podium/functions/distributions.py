@@ -19,14 +19,15 @@ Methods, all from the numerical literature:
   continued fraction of Lentz (1976) above it;
 * regularized incomplete beta: the modified Lentz continued fraction with
   the usual symmetry switch;
-* Student's t quantile: the Cornish-Fisher expansion (Abramowitz and
-  Stegun 26.7.5), refined by Newton steps on the exact tail for small
-  degrees of freedom.
+* Student's t quantile: for whole degrees of freedom up to 200, a constant
+  table computed once on the driver by bisection on the exact tail; above
+  that, the Cornish-Fisher expansion (Abramowitz and Stegun 26.7.5).
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from statistics import NormalDist
 
 from pyspark.sql import Column
@@ -49,7 +50,6 @@ _LANCZOS = (
 _TINY = 1e-300
 _GAMMA_STEPS = 300
 _BETA_STEPS = 200
-_NEWTON_STEPS = 8
 _SMALL_DF = 200
 
 SqlArg = str | float | int
@@ -185,11 +185,13 @@ def beta_inc_sql(a: SqlArg, b: SqlArg, x: SqlArg, log_beta: str | None = None) -
     return _let(a_, _arg(a), _let(b_, _arg(b), _let(x_, _arg(x), _let(lb, log_beta, body))))
 
 
-def t_sf_two_sided_sql(t: SqlArg, df: SqlArg, log_beta: str | None = None) -> str:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    t, df = _arg(t), _arg(df)
-    inc = beta_inc_sql(f"{df} / 2.0D", 0.5, f"{df} / ({df} + {t} * {t})", log_beta)
-    return f"(CASE WHEN {df} <= 0.0D THEN CAST(NULL AS DOUBLE) ELSE {inc} END)"
+def t_sf_two_sided_sql(t: SqlArg, df: SqlArg) -> str:
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom.
+
+    Written as the F(1, df) tail at t squared, so both share one expression.
+    """
+    t = _arg(t)
+    return f_sf_sql(f"{t} * {t}", 1.0, df)
 
 
 def f_sf_sql(f: SqlArg, d1: SqlArg, d2: SqlArg) -> str:
@@ -214,43 +216,84 @@ def _t_expansion(z: float, df: str) -> str:
     )
 
 
-def _t_newton(upper_tail: float, start: str, df: str) -> str:
-    """Newton steps on the exact upper tail from the expansion's estimate.
-
-    The tail is convex and decreasing for t > 0, so the iterates approach
-    the root from below; no step may shrink t below a tenth of itself. The
-    log-gamma terms depend on the degrees of freedom only and are bound once
-    outside the iteration.
+def _beta_fraction_py(a: float, b: float, x: float) -> float:
+    c, d = 1.0, 1.0 - (a + b) * x / (a + 1.0)
+    d = 1.0 / (d if abs(d) > _TINY else _TINY)
+    h = d
+    for m in range(1, 10_000):
+        for aa in (
+            m * (b - m) * x / ((a - 1.0 + 2 * m) * (a + 2 * m)),
+            -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 1.0 + 2 * m)),
+        ):
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > _TINY else _TINY)
+            c = 1.0 + aa / c
+            c = c if abs(c) > _TINY else _TINY
+            h *= d * c
+        if abs(d * c - 1.0) < 1e-16:
+            break
+    return h
+
+
+def _beta_inc_py(a: float, b: float, x: float) -> float:
+    """Regularized incomplete beta on the driver, for constant tables."""
+    if x <= 0.0:
+        return 0.0
+    if x >= 1.0:
+        return 1.0
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
+    if x < (a + 1.0) / (a + b + 2.0):
+        return front * _beta_fraction_py(a, b, x) / a
+    return 1.0 - front * _beta_fraction_py(b, a, 1.0 - x) / b
+
+
+def _t_upper_py(t: float, df: float) -> float:
+    return 0.5 * _beta_inc_py(df / 2.0, 0.5, df / (df + t * t))
+
+
+@lru_cache(maxsize=8)
+def _t_quantile_table(upper_tail: float) -> tuple[float, ...]:
+    """Upper-tail quantiles of Student's t for 1..200 degrees of freedom.
+
+    Computed once per probability on the driver by bisection on the exact
+    tail; the table is a constant of the expression, not data.
     """
-    lb, ld = "tn_lb", "tn_ld"
-    gap = f"({t_sf_two_sided_sql('tn_t', df, lb)} / 2.0D - {_d(upper_tail)})"
-    density = f"exp({ld} - ((({df} + 1.0D) / 2.0D) * ln(1.0D + tn_t * tn_t / {df})))"
-    moved = f"(tn_t + try_divide({gap}, {density}))"
-    loop = (
-        f"aggregate(sequence(1, {_NEWTON_STEPS}), {start}, "
-        f"(tn_t, tn_i) -> greatest(coalesce({moved}, tn_t), tn_t / 10.0D))"
-    )
-    log_beta = log_beta_sql(f"{df} / 2.0D", 0.5)
-    log_density = (
-        f"({lgamma_sql(f'({df} + 1.0D) / 2.0D')} - {lgamma_sql(f'{df} / 2.0D')} "
-        f"- 0.5D * ln({df} * pi()))"
-    )
-    return _let(lb, log_beta, _let(ld, log_density, loop))
+    out = []
+    for df in range(1, _SMALL_DF + 1):
+        lo, hi = 0.0, 1.0
+        while _t_upper_py(hi, df) > upper_tail:
+            hi *= 2.0
+        for _ in range(200):
+            mid = 0.5 * (lo + hi)
+            if _t_upper_py(mid, df) > upper_tail:
+                lo = mid
+            else:
+                hi = mid
+            if hi - lo <= 1e-15 * hi:
+                break
+        out.append(0.5 * (lo + hi))
+    return tuple(out)
 
 
 def t_quantile_sql(p: float, df: SqlArg) -> str:
-    """Quantile of Student's t at the constant probability ``p``."""
+    """Quantile of Student's t at the constant probability ``p``.
+
+    Whole degrees of freedom up to 200 read a table computed from the exact
+    distribution; above 200 the Cornish-Fisher expansion is exact to about
+    1e-12. Fractional degrees of freedom up to 200 give null.
+    """
     if not 0.0 < p < 1.0:
         raise ValueError("p must lie strictly between 0 and 1")
     v = "tq_df"
     upper = 1.0 - p if p >= 0.5 else p
     sign = 1.0 if p >= 0.5 else -1.0
     z = NormalDist().inv_cdf(1.0 - upper)
-    start = _t_expansion(z, v)
+    table = ", ".join(_d(q) for q in _t_quantile_table(upper))
     body = (
         f"({_d(sign)} * (CASE WHEN {v} IS NULL OR {v} < 1.0D THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {v} > {_d(_SMALL_DF)} THEN {start} "
-        f"ELSE {_t_newton(upper, start, v)} END))"
+        f"WHEN {v} > {_d(_SMALL_DF)} THEN {_t_expansion(z, v)} "
+        f"WHEN {v} = floor({v}) THEN element_at(array({table}), CAST({v} AS INT)) "
+        f"ELSE CAST(NULL AS DOUBLE) END))"
     )
     return _let(v, _arg(df), body)
 
