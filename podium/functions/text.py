@@ -105,3 +105,27 @@ def numeric_product(a: str | Column, b: str | Column) -> Column:
 def indicator(c: str | Column, mapping: Mapping) -> Column:
     """Map labels to numbers (e.g. ``{'F': 1, 'M': 0}``); others become null."""
     return recode(c, mapping, keep_others=False)
+
+
+def recode_by_pattern(c: str | Column, patterns: Mapping[str, object]) -> Column:
+    """Replace the whole value by the target of the first regular expression
+    that matches it (Java syntax, searched anywhere in the value); values
+    matching none pass through."""
+    c = col_of(c)
+    items = list(patterns.items())
+    if not items:
+        return c
+    expr = F.when(c.rlike(items[0][0]), F.lit(items[0][1]))
+    for pattern, target in items[1:]:
+        expr = expr.when(c.rlike(pattern), F.lit(target))
+    return expr.otherwise(c)
+
+
+def predicate_to_int(predicate: Column) -> Column:
+    """1 when the predicate holds, 0 when it does not, null when unknown."""
+    return predicate.cast("int")
+
+
+def fill_missing(c: str | Column, value) -> Column:
+    """The value, or ``value`` where it is missing."""
+    return F.coalesce(col_of(c), F.lit(value))

@@ -206,15 +206,31 @@ def win_association_by_sport(enriched: DataFrame) -> DataFrame:
 COHORT_TESTS = ("asia", "africa", "africa_athletics")
 
 
-def cohort_study_rows(enriched: DataFrame) -> DataFrame:
-    """The three cohort tests' rows stacked with a ``test`` label, so one
-    job computes all of them."""
-    asia = cohort_rows(enriched, ASIA_LABELS).withColumn("test", F.lit("asia"))
-    africa = cohort_rows(enriched, AFRICA_LABELS).withColumn("test", F.lit("africa"))
-    sport = sport_cohort_rows(enriched, DRILL_SPORT).drop("sport").withColumn(
-        "test", F.lit("africa_athletics")
+def cohort_study_rows(enriched: DataFrame, sport: str = DRILL_SPORT) -> DataFrame:
+    """The rows of the three cohort tests, tagged by ``test``, from one scan.
+
+    Each entry yields its Asia and Africa rows, and its Africa row within the
+    sport when it is a complete row of that sport; a generator emits them, so
+    the entries are read once rather than once per test.
+    """
+    complete = (
+        F.col("country").isNotNull()
+        & F.col("world_region").isNotNull()
+        & F.col("sport").isNotNull()
+        & F.col("event").isNotNull()
+    )
+    label = outcome("medal")
+    in_africa = membership_flag("world_region", AFRICA_LABELS)
+    tagged = F.array(
+        F.struct(F.lit("asia").alias("test"), label.alias("outcome"),
+                 membership_flag("world_region", ASIA_LABELS).alias("in_cohort"), F.lit(True).alias("keep")),
+        F.struct(F.lit("africa").alias("test"), label.alias("outcome"), in_africa.alias("in_cohort"),
+                 F.lit(True).alias("keep")),
+        F.struct(F.lit("africa_athletics").alias("test"), label.alias("outcome"), in_africa.alias("in_cohort"),
+                 (complete & (F.col("sport") == F.lit(sport))).alias("keep")),
     )
-    return asia.unionByName(africa).unionByName(sport)
+    rows = enriched.select(F.inline(F.filter(tagged, lambda r: r["keep"])))
+    return rows.select("test", "outcome", "in_cohort")
 
 
 def cohort_association_cells(enriched: DataFrame) -> DataFrame:

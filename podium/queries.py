@@ -18,7 +18,7 @@ from podium.operators.joins import unmatched_keys
 from podium.operators.partitioning import spread_thin_input
 from podium.operators.stats import fit_lines, regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
-from podium.plans import batch, exploration, ingest, reports
+from podium.plans import batch, exploration, ingest, reports, sql_views
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
 from podium.plans.cleaning import clean_profiles as _clean_profiles
@@ -109,6 +109,11 @@ def medals_vs_gdp(spark: SparkSession, folder: str) -> DataFrame:
     return reports.medals_vs_gdp(_medals(spark, folder), _profiles(spark, folder))
 
 
+def medals_vs_gdp_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report written as Spark SQL over registered views."""
+    return sql_views.medals_vs_gdp_sql(spark, read_sources(spark, folder))
+
+
 def top_medal_countries(spark: SparkSession, folder: str) -> DataFrame:
     return medals_vs_gdp(spark, folder).where(F.col("position") <= 5)
 

@@ -161,3 +161,25 @@ def test_chained_rewrite_differs_from_whole_value(spark):
     assert chained["UKR"] == "Ukraine"
     assert chained["VGB"] == "United Kingdom Isles"
     assert chained["XNA"] == "NA" and chained["NUL"] is None
+
+
+def test_column_helpers(spark):
+    from podium.functions import text
+
+    # Made-up labels for the recoding helpers.
+    df = spark.createDataFrame([("Gold",), ("DidNotWinMedals",), (None,), ("F",)], "v string")
+    got = df.select(
+        text.recode_by_pattern("v", {"^(Gold|Silver|Bronze)$": "won", "^Did": "lost"}).alias("p"),
+        text.predicate_to_int(F.col("v") == "F").alias("i"),
+        text.fill_missing("v", "none").alias("f"),
+        text.recode("v", {"F": "female"}, keep_others=False).alias("r"),
+        text.indicator("v", {"F": 1}).alias("x"),
+    ).collect()
+    assert [r["p"] for r in got] == ["won", "lost", None, "F"]
+    assert [r["i"] for r in got] == [0, 0, None, 1]
+    assert [r["f"] for r in got] == ["Gold", "DidNotWinMedals", "none", "F"]
+    assert [r["r"] for r in got] == [None, None, None, "female"]
+    assert [r["x"] for r in got] == [None, None, None, 1]
+    padded = spark.createDataFrame([("\t name  ",)], "v string")
+    row = padded.select(text.strip_whitespace("v").alias("s"), text.trim_spaces("v").alias("t")).collect()[0]
+    assert row["s"] == "name" and row["t"] == "\t name  "

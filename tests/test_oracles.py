@@ -66,6 +66,7 @@ CASES = {
     "entries_quality_report": (q.entries_quality_report, exploration.ENTRIES_QUALITY_REPORT_SQL),
     "medals_per_capita": (q.medals_per_capita, reports.MEDALS_PER_CAPITA_SQL),
     "medal_share_by_games": (q.medal_share_by_games, reports.MEDAL_SHARE_BY_GAMES_SQL),
+    "medals_vs_gdp_sql": (q.medals_vs_gdp_sql, reports.MEDALS_VS_GDP_SQL),
 }
 
 SETS = ("sf0.001", "odd")
