@@ -183,3 +183,55 @@ def test_column_helpers(spark):
     padded = spark.createDataFrame([("\t name  ",)], "v string")
     row = padded.select(text.strip_whitespace("v").alias("s"), text.trim_spaces("v").alias("t")).collect()[0]
     assert row["s"] == "name" and row["t"] == "\t name  "
+
+
+def _python_ingest(path):
+    """Validation written directly with Python's csv module, for comparison."""
+    import csv
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(path).to_pylist()
+    valid, bad, strings = {}, {}, {}
+    for row in table:
+        fields = next(csv.reader([row["line"]], doublequote=True))
+        if fields and fields[0] == "ID":
+            continue
+        padded = (fields + [None] * 13)[:13]
+        strings[row["line_id"]] = [None if f == "" else f for f in padded]
+        ok = (
+            len(fields) == 13
+            and fields[0].lstrip("-").isdigit()
+            and len(fields[7]) == 4
+            and fields[7].isdigit()
+            and (fields[3] == "NA" or fields[3].isdigit())
+            and fields[2] in ("F", "M")
+            and fields[12] in ("Gold", "Silver", "Bronze", "NA")
+        )
+        if ok:
+            valid[row["line_id"]] = fields
+        else:
+            bad[row["line_id"]] = row["line"]
+    return valid, bad, strings
+
+
+def test_ingest_matches_python_csv(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(folder, "entry_lines.parquet")
+    valid, bad, strings = _python_ingest(path)
+    from podium.sources.tables import read_table
+
+    lines = read_table(spark, folder, "entry_lines")
+    got_valid, got_bad = ingest.ingest(lines)
+    rows = {r["line_id"]: r for r in got_valid.collect()}
+    assert set(rows) == set(valid)
+    assert {r["line_id"] for r in got_bad.collect()} == set(bad)
+    for line_id, fields in valid.items():
+        r = rows[line_id]
+        assert r["athlete_id"] == int(fields[0])
+        assert r["name"] == fields[1]
+        assert r["age"] == (None if fields[3] == "NA" else int(fields[3]))
+        assert r["event"] == fields[11]
+        assert r["medal"] == (None if fields[12] == "NA" else fields[12])
+    scanned = {r["line_id"]: list(r)[1:] for r in delimited.scan_strings(lines).collect()}
+    assert scanned == strings
