@@ -81,6 +81,13 @@ def is_medal(c: str | Column = "medal") -> Column:
     return membership_flag(c, MEDAL_COLOURS)
 
 
+def medal_rows(c: str | Column = "medal") -> Column:
+    """Filter predicate for medal rows. Unlike ``is_medal`` it is null for a
+    null medal (which a filter drops the same way), and it stays a plain
+    ``IN`` list that Parquet scans can evaluate."""
+    return col_of(c).isin(*MEDAL_COLOURS)
+
+
 def outcome(c: str | Column = "medal") -> Column:
     """Four-level outcome: the medal colour, or ``DidNotWinMedals``."""
     c = col_of(c)

@@ -21,6 +21,7 @@ from podium.functions.text import (
     NO_MEDAL,
     is_medal,
     medal_or_null,
+    medal_rows,
     membership_flag,
     merged_region,
     outcome,
@@ -71,7 +72,7 @@ def complete_medal_rows(enriched: DataFrame) -> DataFrame:
         F.col("country").isNotNull()
         & F.col("world_region").isNotNull()
         & F.col("season").isNotNull()
-        & is_medal("medal")
+        & medal_rows("medal")
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.text import is_medal, medal_or_null
+from podium.functions.text import medal_or_null, medal_rows
 from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 
@@ -44,7 +44,7 @@ def medal_entries(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Entries with a known code that won a medal in ``first_year..last_year``."""
-    kept = entries.where(is_medal("medal") & F.col("year").between(first_year, last_year))
+    kept = entries.where(medal_rows("medal") & F.col("year").between(first_year, last_year))
     return entries_with_country(kept, codes, max_broadcast_rows)
 
 
@@ -212,7 +212,7 @@ def medal_table_by_games(entries: DataFrame, codes: DataFrame) -> DataFrame:
     one row per key even if a delivery disagrees with itself.
     """
     lookup = bounded_broadcast(codes.select("noc", "country"))
-    rows = entries.where(is_medal("medal")).join(lookup, "noc", "inner")
+    rows = entries.where(medal_rows("medal")).join(lookup, "noc", "inner")
     m = F.col("medal")
     return rows.groupBy("games", "country").agg(
         F.min("year").alias("year"),

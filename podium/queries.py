@@ -62,7 +62,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_thin_input(read_table(spark, folder, ATHLETE_ENTRIES))
+    return read_table(spark, folder, ATHLETE_ENTRIES)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +253,7 @@ def delegation_gdp_densities(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Build the enriched base table, write it once, return what was written."""
     out = job_dir(spark, "enriched_entries", folder)
-    s = read_sources(spark, folder)
+    s = read_sources(spark, folder, spread=True)
     enriched = exploration.enriched_entries(
         s.entries, _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.functions.text import is_medal
+from podium.functions.text import medal_rows
 from podium.operators.joins import bounded_broadcast
 from podium.plans.reports import FIRST_YEAR, LAST_YEAR
 from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA
@@ -35,7 +35,7 @@ def running_medal_table(
 ) -> DataFrame:
     """Medal rows per country, by colour and in total (streaming or batch)."""
     lookup = bounded_broadcast(codes.select("noc", "country"))
-    medals = entries.where(is_medal("medal") & F.col("year").between(first_year, last_year)).join(
+    medals = entries.where(medal_rows("medal") & F.col("year").between(first_year, last_year)).join(
         lookup, "noc", "inner"
     )
     m = F.col("medal")

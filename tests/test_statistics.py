@@ -182,7 +182,7 @@ def test_ols_diagnostics_known_answer(line_points):
     assert row["omnibus"] is None
 
 
-def _omnibus_reference(e):
+def _omnibus_direct(e):
     """D'Agostino-Pearson K2 written out directly from the published formulas."""
     n = len(e)
     d = e - e.mean()
@@ -214,7 +214,7 @@ def test_ols_diagnostics_omnibus_and_order(spark):
     row = stats.ols_diagnostics(df, "y", "x", order_by="k").collect()[0]
     b, a = np.polyfit(xs, ys, 1)
     e = ys - a - b * xs
-    assert row["omnibus"] == pytest.approx(_omnibus_reference(e), rel=1e-6)
+    assert row["omnibus"] == pytest.approx(_omnibus_direct(e), rel=1e-6)
     assert row["omnibus_p"] == pytest.approx(math.exp(-row["omnibus"] / 2), rel=1e-12)
     assert row["durbin_watson"] == pytest.approx(float(np.sum(np.diff(e) ** 2) / np.sum(e**2)), rel=1e-9)
 
