@@ -106,14 +106,14 @@ class Sources:
     aliases: DataFrame
 
 
-def read_sources(spark: SparkSession, folder: str, spread: bool = False) -> Sources:
+def read_sources(spark: SparkSession, folder: str, spread: bool = True) -> Sources:
     """Read entries, the code lookup, country profiles and name aliases.
 
     With ``spread`` an entries table that arrives in fewer splits than the
     session has cores is spread over all of them (see
-    ``spread_thin_input``); a large table is left as it is. Jobs that do
-    heavy per-row work (writing every row) ask for it; aggregations do not
-    need it, since they reduce each split before any shuffle.
+    ``spread_thin_input``); a large table, which arrives in many splits, is
+    left as it is, so this costs nothing at scale and keeps every core busy
+    on a small or single-row-group input.
     """
     entries = read_table(spark, folder, ATHLETE_ENTRIES)
     if spread:
