@@ -16,9 +16,12 @@ MEDALS = ("Gold", "Silver", "Bronze")
 AFRICA = ("NORTHERN AFRICA", "SUB-SAHARAN AFRICA")
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no table set {request.param}")
+    return path
 
 
 @pytest.fixture(scope="module")
