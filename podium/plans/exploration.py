@@ -248,10 +248,6 @@ def cohort_association_summary(cells: DataFrame) -> DataFrame:
     )
 
 
-def region_won_rows(enriched: DataFrame) -> DataFrame:
-    return won_rows(enriched)
-
-
 def region_chi_square(enriched: DataFrame) -> DataFrame:
     """Test of medal won against merged region: n, chi2, dof, p_value, reject."""
     return chi_square_test(won_rows(enriched), "world_region", "won")

@@ -60,7 +60,7 @@ def start_ingest(
     """Start the ingest stream. ``available_now`` processes what is there and
     stops; otherwise it keeps running on ``processing_time`` triggers."""
     writer = (
-        parse_source(spark, source, max_files_per_trigger)
+        line_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(_batch_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -71,10 +71,6 @@ def start_ingest(
     return writer.start()
 
 
-def parse_source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    return line_stream(spark, source, max_files_per_trigger)
-
-
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(entries, quarantine) written so far by the stream."""
     entries = spark.read.parquet(f"{out_dir}/entries").select(*INGEST_COLUMNS)
