@@ -298,6 +298,34 @@ def t_quantile_sql(p: float, df: SqlArg) -> str:
     return _let(v, _arg(df), body)
 
 
+def _plain(x: float) -> str:
+    text = repr(float(x))
+    return text if "e" in text else text + "e0"
+
+
+def t_quantile_duckdb_sql(p: float, df: str) -> str:
+    """The same quantile as ``t_quantile`` in DuckDB's dialect (same table,
+    same expansion), for statements that check the Spark jobs."""
+    upper = 1.0 - p if p >= 0.5 else p
+    sign = 1.0 if p >= 0.5 else -1.0
+    z = NormalDist().inv_cdf(1.0 - upper)
+    g1 = (z**3 + z) / 4
+    g2 = (5 * z**5 + 16 * z**3 + 3 * z) / 96
+    g3 = (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
+    g4 = (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160
+    v = f"CAST(({df}) AS DOUBLE)"
+    expansion = (
+        f"({_plain(z)} + {_plain(g1)} / {v} + {_plain(g2)} / pow({v}, 2) "
+        f"+ {_plain(g3)} / pow({v}, 3) + {_plain(g4)} / pow({v}, 4))"
+    )
+    table = ", ".join(_plain(q) for q in _t_quantile_table(upper))
+    return (
+        f"({_plain(sign)} * (CASE WHEN {v} IS NULL OR {v} < 1 THEN NULL "
+        f"WHEN {v} > {_SMALL_DF} THEN {expansion} "
+        f"WHEN {v} = floor({v}) THEN ([{table}])[CAST({v} AS INTEGER)] ELSE NULL END))"
+    )
+
+
 def lgamma(x: SqlArg) -> Column:
     return F.expr(lgamma_sql(x))
 

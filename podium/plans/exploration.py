@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions.distributions import t_quantile_duckdb_sql
 from podium.functions.text import (
     AFRICA_LABELS,
     ASIA_LABELS,
@@ -545,3 +546,17 @@ UNION ALL SELECT 'na_medal_rows', CAST(count_if(medal = 'NA') AS BIGINT) FROM jo
 UNION ALL SELECT 'medal_rows', CAST(count_if(medal IN ('Gold', 'Silver', 'Bronze')) AS BIGINT) FROM joined
 UNION ALL SELECT 'other_medal_rows',
   CAST(count_if(medal IS NOT NULL AND medal NOT IN ('NA', 'Gold', 'Silver', 'Bronze')) AS BIGINT) FROM joined"""
+
+FEMALE_SHARE_BY_YEAR_SQL = f"""
+WITH x AS (
+  SELECT year, CASE WHEN sex = 'F' THEN 1.0 ELSE 0.0 END::DOUBLE AS v FROM athlete_entries
+  WHERE sex IN ('F', 'M')
+), g AS (
+  SELECT year, count(*) AS n, avg(v) AS share, stddev_samp(v) AS s FROM x GROUP BY year
+)
+SELECT year, CAST(n AS BIGINT) AS n, share,
+       CASE WHEN n = 1 THEN NULL WHEN s = 0 THEN share
+            ELSE share - {t_quantile_duckdb_sql(0.975, "n - 1")} * s / sqrt(n) END AS ci_low,
+       CASE WHEN n = 1 THEN NULL WHEN s = 0 THEN share
+            ELSE share + {t_quantile_duckdb_sql(0.975, "n - 1")} * s / sqrt(n) END AS ci_high
+FROM g"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import medal_or_null, medal_rows
 from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from podium.functions.distributions import t_quantile_duckdb_sql
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 
 FIRST_YEAR = 1970
@@ -490,3 +491,32 @@ MEDAL_SHARE_BY_GAMES_SQL = f"""
 SELECT games, year, country, medals, CAST(sum(medals) OVER (PARTITION BY games) AS BIGINT) AS games_medals,
        CAST(medals AS DOUBLE) / sum(medals) OVER (PARTITION BY games) AS share
 FROM ({MEDAL_TABLE_BY_GAMES_SQL})"""
+
+# Fitted lines and 95% bands of GDP on average delegation over x = 0..200.
+REGRESSION_BAND_SQL = (
+    _REPORT_BASE
+    + f"""
+, points AS (
+  SELECT 'gdp_per_capita' AS yname, avg_delegation AS x, CAST(gdp_per_capita AS DOUBLE) AS y FROM delegation_vs_gdp
+  UNION ALL SELECT 'gdp_total', avg_delegation, gdp_total FROM delegation_vs_gdp
+), fit AS (
+  SELECT yname, regr_count(y, x) AS n, regr_avgx(y, x) AS mx, regr_avgy(y, x) AS my,
+         regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy, regr_syy(y, x) AS syy
+  FROM points GROUP BY yname
+), line AS (
+  SELECT *, CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope FROM fit
+), grid AS (
+  SELECT yname, n, mx, sxx, slope, my - slope * mx AS intercept, greatest(syy - slope * sxy, 0) AS sse,
+         unnest(generate_series(0, 99)) AS k
+  FROM line
+)
+SELECT yname AS y, CAST(k AS INTEGER) AS k, 0.0 + 200.0 * k / 99.0 AS x,
+       intercept + slope * (0.0 + 200.0 * k / 99.0) AS fitted,
+       CASE WHEN n >= 3 THEN intercept + slope * (0.0 + 200.0 * k / 99.0)
+            - {t_quantile_duckdb_sql(0.975, "n - 2")} * sqrt(sse / (n - 2))
+              * sqrt(1.0 / n + pow((0.0 + 200.0 * k / 99.0) - mx, 2) / sxx) END AS lower,
+       CASE WHEN n >= 3 THEN intercept + slope * (0.0 + 200.0 * k / 99.0)
+            + {t_quantile_duckdb_sql(0.975, "n - 2")} * sqrt(sse / (n - 2))
+              * sqrt(1.0 / n + pow((0.0 + 200.0 * k / 99.0) - mx, 2) / sxx) END AS upper
+FROM grid"""
+)

@@ -67,6 +67,8 @@ CASES = {
     "medals_per_capita": (q.medals_per_capita, reports.MEDALS_PER_CAPITA_SQL),
     "medal_share_by_games": (q.medal_share_by_games, reports.MEDAL_SHARE_BY_GAMES_SQL),
     "medals_vs_gdp_sql": (q.medals_vs_gdp_sql, reports.MEDALS_VS_GDP_SQL),
+    "female_share_by_year": (q.female_share_by_year, exploration.FEMALE_SHARE_BY_YEAR_SQL),
+    "regression_band": (q.regression_band, reports.REGRESSION_BAND_SQL),
 }
 
 SETS = ("sf0.001", "odd")
