@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.joins import unmatched_keys
 from podium.operators.partitioning import spread_thin_input
-from podium.operators.stats import fit_lines, regression_band as band
+from podium.operators.stats import regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
 from podium.plans import batch, exploration, ingest, reports, sql_views
 from podium.plans.cleaning import clean_codes as _clean_codes
