@@ -49,7 +49,8 @@ def write_tsv_single(
     """Write a report as exactly one text file with lines in ``order_by`` order.
 
     All lines go through one task, so this is meant for aggregated reports
-    (one row per country, game or category), never for fact tables.
+    (one row per country, game or category), never for fact tables. No
+    success marker is written, so the folder holds the one report file.
     """
     (
         df.select(*order_by, tsv_line(columns, decimals).alias("value"))
@@ -57,5 +58,6 @@ def write_tsv_single(
         .sortWithinPartitions(*order_by)
         .select("value")
         .write.mode("overwrite")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .text(path)
     )

@@ -121,8 +121,8 @@ def test_report_round_trip(spark, scratch_dir):
         map(tuple, report.drop("position").collect()), key=repr
     )
     single = batch.write_reports({batch.MEDALS_VS_GDP: report}, os.path.join(scratch_dir, "single"))
-    files = [f for f in os.listdir(single[batch.MEDALS_VS_GDP]) if f.startswith("part-")]
-    assert len(files) == 1
+    files = [f for f in os.listdir(single[batch.MEDALS_VS_GDP]) if not f.startswith(".")]
+    assert len(files) == 1 and files[0].startswith("part-")
     numbered = batch.read_report_lines(spark, single[batch.MEDALS_VS_GDP]).orderBy("line_no").collect()
     assert [r["line"].split("\t")[0] for r in numbered] == ["Aria", "Bora, North"]
 
