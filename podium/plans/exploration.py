@@ -342,9 +342,13 @@ def entries_quality_report(
 ) -> DataFrame:
     """One row per check with its count, over all years.
 
-    Every count comes from one pass over the entries joined to the lookups
-    (two broadcast joins), plus one distinct count for repeated rows.
+    The entries are read once: identical rows are grouped first (copies of a
+    row collapse within each task before the shuffle, so even a row repeated
+    a million times costs one shuffled record per task), and every check is
+    then a count weighted by the number of copies, over the distinct rows
+    joined to the lookups (two broadcast joins).
     """
+    copies = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("_c"))
     lookup = bounded_broadcast(
         raw_codes.select("noc").distinct().join(codes, "noc", "left").select(
             "noc", F.lit(True).alias("_known"), "country"
@@ -353,45 +357,29 @@ def entries_quality_report(
     profile_keys = bounded_broadcast(
         profiles.select("country", F.lit(True).alias("_has_profile")).where(F.col("country").isNotNull())
     )
-    joined = entries.join(lookup, "noc", "left").join(profile_keys, "country", "left")
+    joined = copies.join(lookup, "noc", "left").join(profile_keys, "country", "left")
     m = F.col("medal")
-    counts = joined.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_code_rows"),
-        F.count_if(F.col("_known") & F.col("country").isNull()).alias("null_country_rows"),
-        F.count_if(F.col("country").isNotNull() & F.col("_has_profile").isNull()).alias("no_profile_rows"),
-        F.count_if(F.col("age").isNull()).alias("null_age_rows"),
-        F.count_if(m.isNull()).alias("null_medal_rows"),
-        F.count_if(m == F.lit("NA")).alias("na_medal_rows"),
-        F.count_if(m.isin(*MEDAL_COLOURS)).alias("medal_rows"),
-        F.count_if(m.isNotNull() & ~m.isin("NA", *MEDAL_COLOURS)).alias("other_medal_rows"),
-    )
-    checks = [
-        "rows",
-        "unknown_code_rows",
-        "null_country_rows",
-        "no_profile_rows",
-        "null_age_rows",
-        "null_medal_rows",
-        "na_medal_rows",
-        "medal_rows",
-        "other_medal_rows",
-    ]
-    long_counts = counts.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n")) for c in checks]
-            )
-        )
-    )
-    # Copies of a row collapse within each task before the shuffle, so even
-    # a row repeated a million times costs one shuffled record per task.
-    copies = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("_c"))
-    repeats = copies.agg(
-        F.lit("repeated_rows").alias("check"),
-        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("n"),
+    c = F.col("_c")
+
+    def weighted(condition):
+        return F.coalesce(F.sum(F.when(condition, c)), F.lit(0))
+
+    checks = {
+        "rows": F.coalesce(F.sum(c), F.lit(0)),
+        "repeated_rows": F.coalesce(F.sum(c - 1), F.lit(0)),
+        "unknown_code_rows": weighted(F.col("_known").isNull()),
+        "null_country_rows": weighted(F.col("_known") & F.col("country").isNull()),
+        "no_profile_rows": weighted(F.col("country").isNotNull() & F.col("_has_profile").isNull()),
+        "null_age_rows": weighted(F.col("age").isNull()),
+        "null_medal_rows": weighted(m.isNull()),
+        "na_medal_rows": weighted(m == F.lit("NA")),
+        "medal_rows": weighted(m.isin(*MEDAL_COLOURS)),
+        "other_medal_rows": weighted(m.isNotNull() & ~m.isin("NA", *MEDAL_COLOURS)),
+    }
+    counts = joined.agg(*[expr.cast("bigint").alias(name) for name, expr in checks.items()])
+    return counts.select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("n")) for n in checks]))
     )
-    return long_counts.unionByName(repeats)
 
 
 def flag_unknown_codes(report_rows: list) -> list[str]:
