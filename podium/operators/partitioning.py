@@ -15,7 +15,13 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     is big; only a small input, such as a single-row-group file, pays for
     one small shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs (Spark Connect)
+        # leave partitioning to the planner.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
