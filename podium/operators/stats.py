@@ -40,34 +40,42 @@ def contingency_cells(
 
     Cells absent from the data are present with count 0. The levels are the
     values found in the group, or the given ``row_levels`` / ``col_levels``.
-    Rows with a null row, column or group value are not counted. The facts
-    are reduced to one count per present cell (partially on each task)
-    before anything else happens, so the grid is built from a handful of
-    rows per group.
+    Rows with a null row, column or group value are not counted.
+
+    The facts are reduced to one count per present cell (partially on each
+    task). The cells of a group, a number bounded by its levels, are then
+    gathered once per group and the full grid is generated from them, so the
+    whole table takes two shuffles: the count and the move to its group.
+    The result stays partitioned by the group columns.
     """
     by = list(by)
     keep = F.lit(True)
     for c in [row, col, *by]:
         keep = keep & F.col(c).isNotNull()
     observed = df.where(keep).groupBy(*by, row, col).agg(F.count(F.lit(1)).alias("observed"))
-    levels = observed.groupBy(*by).agg(
-        (
-            _levels_literal(row_levels)
-            if row_levels is not None
-            else F.array_sort(F.collect_set(row))
-        ).alias("_rows"),
-        (
-            _levels_literal(col_levels)
-            if col_levels is not None
-            else F.array_sort(F.collect_set(col))
-        ).alias("_cols"),
+    group = Window.partitionBy(*by)
+    present = F.struct(F.struct(F.col(row).alias("r"), F.col(col).alias("c")).alias("k"), F.col("observed").alias("n"))
+    gathered = observed.select(
+        *by,
+        F.collect_list(present).over(group).alias("_cells"),
+        F.row_number().over(group.orderBy(row, col)).alias("_first"),
+    ).where(F.col("_first") == 1)
+    rows = (
+        _levels_literal(row_levels)
+        if row_levels is not None
+        else F.array_sort(F.array_distinct(F.transform("_cells", lambda x: x["k"]["r"])))
     )
-    grid = levels.select(*by, F.explode("_rows").alias(row), "_cols").select(
-        *by, row, F.explode("_cols").alias(col)
+    cols = (
+        _levels_literal(col_levels)
+        if col_levels is not None
+        else F.array_sort(F.array_distinct(F.transform("_cells", lambda x: x["k"]["c"])))
     )
-    return grid.join(observed, [*by, row, col], "left").select(
-        *by, row, col, F.coalesce(F.col("observed"), F.lit(0)).cast("bigint").alias("observed")
+    counts = F.map_from_entries(F.transform("_cells", lambda x: F.struct(x["k"], x["n"])))
+    grid = gathered.select(*by, counts.alias("_counts"), F.explode(rows).alias(row), cols.alias("_cols")).select(
+        *by, "_counts", row, F.explode("_cols").alias(col)
     )
+    found = F.try_element_at(F.col("_counts"), F.struct(F.col(row).alias("r"), F.col(col).alias("c")))
+    return grid.select(*by, row, col, F.coalesce(found, F.lit(0)).cast("bigint").alias("observed"))
 
 
 def _cells_with_statistic(
@@ -79,13 +87,16 @@ def _cells_with_statistic(
     col_levels: Sequence | None,
     correction: bool,
 ) -> DataFrame:
+    # The group-wide window comes first: its partitioning by the group
+    # columns also serves the row and column margins, so no window below
+    # adds a shuffle.
     cells = contingency_cells(df, row, col, by, row_levels, col_levels)
     group = Window.partitionBy(*by)
-    with_margins = cells.select(
+    with_n = cells.withColumn("_n", F.sum("observed").over(group))
+    with_margins = with_n.select(
         "*",
         F.sum("observed").over(Window.partitionBy(*by, row)).alias("_row_total"),
         F.sum("observed").over(Window.partitionBy(*by, col)).alias("_col_total"),
-        F.sum("observed").over(group).alias("_n"),
     )
     expected = F.try_divide(
         F.col("_row_total").cast("double") * F.col("_col_total").cast("double"),
