@@ -53,16 +53,18 @@ def shares(df: DataFrame, a: str, b: str, by: Sequence[str] = (), name: str = "n
     """
     by = list(by)
     counts = df.groupBy(*by, a, b).agg(F.count(F.lit(1)).alias(name))
-    total = F.sum(name).over(Window.partitionBy(*by)).cast("double")
-    of_a = F.sum(name).over(Window.partitionBy(*by, a)).cast("double")
-    return counts.select(
+    # The group-wide total comes first; its partitioning by the group
+    # columns also serves the per-``a`` sums, so they add no shuffle.
+    with_total = counts.withColumn("_total", F.sum(name).over(Window.partitionBy(*by)).cast("double"))
+    with_a = with_total.withColumn("_of_a", F.sum(name).over(Window.partitionBy(*by, a)).cast("double"))
+    return with_a.select(
         *by,
         a,
         b,
         name,
-        (of_a / total).alias("region_share"),
-        (F.col(name).cast("double") / of_a).alias("won_share_in_region"),
-        (F.col(name).cast("double") / total).alias("joint_share"),
+        (F.col("_of_a") / F.col("_total")).alias("region_share"),
+        (F.col(name).cast("double") / F.col("_of_a")).alias("won_share_in_region"),
+        (F.col(name).cast("double") / F.col("_total")).alias("joint_share"),
     )
 
 
