@@ -167,22 +167,35 @@ def log_beta_sql(a: SqlArg, b: SqlArg) -> str:
 def beta_inc_sql(a: SqlArg, b: SqlArg, x: SqlArg, log_beta: str | None = None) -> str:
     """Regularized incomplete beta I_x(a, b) for a, b > 0 and 0 <= x <= 1.
 
-    ``log_beta`` may carry a precomputed ln(B(a, b)), so that a caller
-    evaluating many x for the same (a, b) computes it once.
+    One continued fraction serves both sides of the usual symmetry switch:
+    below ``(a + 1) / (a + b + 2)`` it runs on (a, b, x), above it on
+    (b, a, 1 - x) and the result is mirrored. ``log_beta`` may carry a
+    precomputed ln(B(a, b)).
     """
-    a_, b_, x_, lb = "bi_a", "bi_b", "bi_x", "bi_lb"
-    y_ = "(1.0D - bi_x)"
-    front = f"exp({a_} * ln({x_}) + {b_} * ln({y_}) - {lb})"
-    mirror_front = f"exp({b_} * ln({y_}) + {a_} * ln({x_}) - {lb})"
-    direct = f"({front} * {_beta_fraction(a_, b_, x_)} / {a_})"
-    mirrored = f"(1.0D - {mirror_front} * {_beta_fraction(b_, a_, y_)} / {b_})"
+    a_, b_, x_, lb, sw = "bi_a", "bi_b", "bi_x", "bi_lb", "bi_sw"
+    p_, q_, y_ = "bi_p", "bi_q", "bi_y"
+    front = f"exp({a_} * ln({x_}) + {b_} * ln(1.0D - {x_}) - {lb})"
+    part = f"({front} * {_beta_fraction(p_, q_, y_)} / {p_})"
     body = (
         f"(CASE WHEN {a_} IS NULL OR {b_} IS NULL OR {x_} IS NULL THEN CAST(NULL AS DOUBLE) "
         f"WHEN {x_} <= 0.0D THEN 0.0D WHEN {x_} >= 1.0D THEN 1.0D "
-        f"WHEN {x_} < ({a_} + 1.0D) / ({a_} + {b_} + 2.0D) THEN {direct} ELSE {mirrored} END)"
+        f"WHEN {sw} THEN 1.0D - {part} ELSE {part} END)"
+    )
+    swapped = _let(
+        sw,
+        f"({x_} >= ({a_} + 1.0D) / ({a_} + {b_} + 2.0D))",
+        _let(
+            p_,
+            f"(CASE WHEN {sw} THEN {b_} ELSE {a_} END)",
+            _let(
+                q_,
+                f"(CASE WHEN {sw} THEN {a_} ELSE {b_} END)",
+                _let(y_, f"(CASE WHEN {sw} THEN 1.0D - {x_} ELSE {x_} END)", body),
+            ),
+        ),
     )
     log_beta = log_beta if log_beta is not None else log_beta_sql(a_, b_)
-    return _let(a_, _arg(a), _let(b_, _arg(b), _let(x_, _arg(x), _let(lb, log_beta, body))))
+    return _let(a_, _arg(a), _let(b_, _arg(b), _let(x_, _arg(x), _let(lb, log_beta, swapped))))
 
 
 def t_sf_two_sided_sql(t: SqlArg, df: SqlArg) -> str:
