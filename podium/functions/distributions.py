@@ -20,8 +20,9 @@ Methods, all from the numerical literature:
 * regularized incomplete beta: the modified Lentz continued fraction with
   the usual symmetry switch;
 * Student's t quantile: for whole degrees of freedom up to 200, a constant
-  table computed once on the driver by bisection on the exact tail; above
-  that, the Cornish-Fisher expansion (Abramowitz and Stegun 26.7.5).
+  table computed once on the driver by safeguarded Newton steps on the
+  exact tail; above that, the Cornish-Fisher expansion (Abramowitz and
+  Stegun 26.7.5).
 """
 
 from __future__ import annotations
@@ -264,27 +265,46 @@ def _t_upper_py(t: float, df: float) -> float:
     return 0.5 * _beta_inc_py(df / 2.0, 0.5, df / (df + t * t))
 
 
+def _t_expansion_py(z: float, df: float) -> float:
+    g1 = (z**3 + z) / 4
+    g2 = (5 * z**5 + 16 * z**3 + 3 * z) / 96
+    g3 = (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
+    g4 = (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160
+    return z + g1 / df + g2 / df**2 + g3 / df**3 + g4 / df**4
+
+
 @lru_cache(maxsize=8)
 def _t_quantile_table(upper_tail: float) -> tuple[float, ...]:
     """Upper-tail quantiles of Student's t for 1..200 degrees of freedom.
 
-    Computed once per probability on the driver by bisection on the exact
-    tail; the table is a constant of the expression, not data.
+    Computed once per probability on the driver: Newton steps on the exact
+    tail from the expansion's estimate, kept inside a bracket that every
+    evaluation narrows (a bisection step replaces any step that leaves it).
+    The table is a constant of the expression, not data.
     """
+    z = NormalDist().inv_cdf(1.0 - upper_tail)
     out = []
     for df in range(1, _SMALL_DF + 1):
-        lo, hi = 0.0, 1.0
-        while _t_upper_py(hi, df) > upper_tail:
-            hi *= 2.0
+        log_norm = math.lgamma((df + 1) / 2.0) - math.lgamma(df / 2.0) - 0.5 * math.log(df * math.pi)
+        lo, hi = 0.0, math.inf
+        t = max(_t_expansion_py(z, df), 1e-3)
         for _ in range(200):
-            mid = 0.5 * (lo + hi)
-            if _t_upper_py(mid, df) > upper_tail:
-                lo = mid
+            gap = _t_upper_py(t, df) - upper_tail
+            if gap > 0:
+                lo = t
             else:
-                hi = mid
-            if hi - lo <= 1e-15 * hi:
+                hi = t
+            if gap == 0 or (hi < math.inf and hi - lo <= 4e-16 * hi):
+                break
+            density = math.exp(log_norm - (df + 1) / 2.0 * math.log1p(t * t / df))
+            step = t + gap / density
+            if not lo < step < hi:
+                step = 0.5 * (lo + hi) if hi < math.inf else 2.0 * t
+            if abs(step - t) <= 1e-16 * t:
+                t = step
                 break
-        out.append(0.5 * (lo + hi))
+            t = step
+        out.append(t)
     return tuple(out)
 
 
