@@ -372,42 +372,61 @@ def ols_summary(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFr
     )
 
 
-def _skew_test_z(skew: Column, n: Column) -> Column:
+def _let(name: str, value: str, body: str) -> str:
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _skew_test_sql(skew: str, n: str) -> str:
     """D'Agostino's normal approximation for the sample skewness."""
-    y = skew * F.sqrt((n + 1) * (n + 3) / (F.lit(6.0) * (n - 2)))
+    y = f"({skew} * sqrt(try_divide(({n} + 1) * ({n} + 3), 6.0D * ({n} - 2))))"
     beta2 = (
-        F.lit(3.0)
-        * (n * n + F.lit(27.0) * n - F.lit(70.0))
-        * (n + 1)
-        * (n + 3)
-        / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+        f"try_divide(3.0D * ({n} * {n} + 27.0D * {n} - 70.0D) * ({n} + 1) * ({n} + 3), "
+        f"({n} - 2) * ({n} + 5) * ({n} + 7) * ({n} + 9))"
+    )
+    body = (
+        "(sk_delta * ln(sk_r + sqrt(sk_r * sk_r + 1.0D)))"
+    )
+    return _let(
+        "sk_y",
+        f"(CASE WHEN {y} = 0 THEN 1.0D ELSE {y} END)",
+        _let(
+            "sk_w2",
+            f"(-1.0D + sqrt(2.0D * ({beta2} - 1.0D)))",
+            _let(
+                "sk_delta",
+                "try_divide(1.0D, sqrt(0.5D * ln(sk_w2)))",
+                _let("sk_r", "try_divide(sk_y, sqrt(try_divide(2.0D, sk_w2 - 1.0D)))", body),
+            ),
+        ),
     )
-    w2 = F.lit(-1.0) + F.sqrt(F.lit(2.0) * (beta2 - 1))
-    delta = F.lit(1.0) / F.sqrt(F.lit(0.5) * F.ln(w2))
-    alpha = F.sqrt(F.lit(2.0) / (w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    ratio = y / alpha
-    return delta * F.ln(ratio + F.sqrt(ratio * ratio + 1))
 
 
-def _kurtosis_test_z(kurt: Column, n: Column) -> Column:
+def _kurtosis_test_sql(kurt: str, n: str) -> str:
     """Anscombe and Glynn's normal approximation for the sample kurtosis."""
-    mean = F.lit(3.0) * (n - 1) / (n + 1)
-    var = F.lit(24.0) * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (kurt - mean) / F.sqrt(var)
+    mean = f"(3.0D * ({n} - 1) / ({n} + 1))"
+    var = f"try_divide(24.0D * {n} * ({n} - 2) * ({n} - 3), ({n} + 1) * ({n} + 1) * ({n} + 3) * ({n} + 5))"
     root_beta1 = (
-        F.lit(6.0)
-        * (n * n - F.lit(5.0) * n + 2)
-        / ((n + 7) * (n + 9))
-        * F.sqrt(F.lit(6.0) * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+        f"(6.0D * ({n} * {n} - 5.0D * {n} + 2.0D) / (({n} + 7) * ({n} + 9)) "
+        f"* sqrt(try_divide(6.0D * ({n} + 3) * ({n} + 5), {n} * ({n} - 2) * ({n} - 3))))"
+    )
+    body = (
+        "(CASE WHEN ku_den = 0 THEN CAST(NULL AS DOUBLE) ELSE "
+        "((1.0D - 2.0D / (9.0D * ku_a)) - signum(ku_den) * pow((1.0D - 2.0D / ku_a) / abs(ku_den), 1.0D / 3.0D))"
+        " / sqrt(2.0D / (9.0D * ku_a)) END)"
     )
-    a = F.lit(6.0) + F.lit(8.0) / root_beta1 * (
-        F.lit(2.0) / root_beta1 + F.sqrt(F.lit(1.0) + F.lit(4.0) / (root_beta1 * root_beta1))
+    return _let(
+        "ku_x",
+        f"try_divide({kurt} - {mean}, sqrt({var}))",
+        _let(
+            "ku_b",
+            root_beta1,
+            _let(
+                "ku_a",
+                "(6.0D + 8.0D / ku_b * (2.0D / ku_b + sqrt(1.0D + 4.0D / (ku_b * ku_b))))",
+                _let("ku_den", "(1.0D + ku_x * sqrt(2.0D / (ku_a - 4.0D)))", body),
+            ),
+        ),
     )
-    term1 = F.lit(1.0) - F.lit(2.0) / (F.lit(9.0) * a)
-    denom = F.lit(1.0) + x * F.sqrt(F.lit(2.0) / (a - 4))
-    term2 = F.signum(denom) * F.pow((F.lit(1.0) - F.lit(2.0) / a) / F.abs(denom), F.lit(1.0 / 3.0))
-    return F.when(denom != 0, (term1 - term2) / F.sqrt(F.lit(2.0) / (F.lit(9.0) * a)))
 
 
 def ols_diagnostics(
@@ -456,9 +475,9 @@ def ols_diagnostics(
         F.avg("_x").alias("_mx"),
     )
     n = F.col("n").cast("double")
-    zs = _skew_test_z(F.col("skew"), n)
-    zk = _kurtosis_test_z(F.col("kurtosis"), n)
-    omnibus = F.when(F.col("n") >= 8, zs * zs + zk * zk)
+    zs = _skew_test_sql("skew", "CAST(n AS DOUBLE)")
+    zk = _kurtosis_test_sql("kurtosis", "CAST(n AS DOUBLE)")
+    omnibus = F.when(F.col("n") >= 8, F.expr(f"pow({zs}, 2) + pow({zk}, 2)"))
     jb = n / F.lit(6.0) * (F.pow(F.col("skew"), 2) + F.pow(F.col("kurtosis") - F.lit(3.0), 2) / F.lit(4.0))
     sum_x = n * F.col("_mx")
     sum_x2 = F.col("_sxx") + n * F.col("_mx") * F.col("_mx")
