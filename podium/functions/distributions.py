@@ -89,7 +89,8 @@ def lgamma_sql(x: SqlArg) -> str:
 
 
 def _gamma_p_series(a: str, x: str) -> str:
-    total = (
+    """Sum of the power series of the lower regularized gamma (no prefix)."""
+    return (
         f"aggregate(sequence(1, {_GAMMA_STEPS}), "
         f"named_struct('term', 1.0D / {a}, 'total', 1.0D / {a}), "
         f"(gs_acc, gs_n) -> named_struct("
@@ -97,15 +98,15 @@ def _gamma_p_series(a: str, x: str) -> str:
         f"'total', gs_acc.total + gs_acc.term * {x} / ({a} + CAST(gs_n AS DOUBLE))), "
         f"gs_acc -> gs_acc.total)"
     )
-    return f"({total} * exp(-{x} + {a} * ln({x}) - {lgamma_sql(a)}))"
 
 
 def _gamma_q_fraction(a: str, x: str) -> str:
+    """Continued fraction of the upper regularized gamma (no prefix)."""
     b0 = f"({x} + 1.0D - {a})"
     an = f"(-CAST(gf_i AS DOUBLE) * (CAST(gf_i AS DOUBLE) - {a}))"
     d_new = f"try_divide(1.0D, {an} * gf_acc.d + gf_acc.b + 2.0D)"
     c_new = f"(gf_acc.b + 2.0D + try_divide({an}, gf_acc.c))"
-    h = (
+    return (
         f"aggregate(sequence(1, {_GAMMA_STEPS}), "
         f"named_struct('b', {b0}, 'c', {_d(1.0 / _TINY)}, 'd', try_divide(1.0D, {b0}), "
         f"'h', try_divide(1.0D, {b0})), "
@@ -113,19 +114,22 @@ def _gamma_q_fraction(a: str, x: str) -> str:
         f"'h', gf_acc.h * {d_new} * {c_new}), "
         f"gf_acc -> gf_acc.h)"
     )
-    return f"(exp(-{x} + {a} * ln({x}) - {lgamma_sql(a)}) * {h})"
 
 
 def gamma_q_sql(a: SqlArg, x: SqlArg) -> str:
-    """Upper regularized incomplete gamma Q(a, x) = Gamma(a, x) / Gamma(a)."""
-    a_, x_ = "gq_a", "gq_x"
+    """Upper regularized incomplete gamma Q(a, x) = Gamma(a, x) / Gamma(a).
+
+    Both methods share the prefix exp(-x) x^a / Gamma(a), computed once.
+    """
+    a_, x_, pre = "gq_a", "gq_x", "gq_pre"
     body = (
         f"(CASE WHEN {a_} IS NULL OR {x_} IS NULL THEN CAST(NULL AS DOUBLE) "
         f"WHEN {x_} <= 0.0D THEN 1.0D "
-        f"WHEN {x_} < {a_} + 1.0D THEN 1.0D - {_gamma_p_series(a_, x_)} "
-        f"ELSE {_gamma_q_fraction(a_, x_)} END)"
+        f"WHEN {x_} < {a_} + 1.0D THEN 1.0D - {pre} * {_gamma_p_series(a_, x_)} "
+        f"ELSE {pre} * {_gamma_q_fraction(a_, x_)} END)"
     )
-    return _let(a_, _arg(a), _let(x_, _arg(x), body))
+    prefix = f"exp(-{x_} + {a_} * ln({x_}) - {lgamma_sql(a_)})"
+    return _let(a_, _arg(a), _let(x_, _arg(x), _let(pre, prefix, body)))
 
 
 def chi2_sf_sql(statistic: SqlArg, dof: SqlArg) -> str:
