@@ -91,15 +91,23 @@ def mean_interval(
     )
 
 
-def _binomial_percentiles(seed: int, replicates: int, lower: float, upper: float):
+def _binomial_percentiles(key: str, seed: int, replicates: int, lower: float, upper: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         lows, highs = [], []
-        for key, n, k in zip(pdf["_key"], pdf["n"], pdf["_hits"]):
-            rng = np.random.default_rng([seed, int(key) & 0xFFFFFFFF, int(n)])
+        for salt, n, k in zip(pdf["_seed"], pdf["n"], pdf["_hits"]):
+            rng = np.random.default_rng([seed, int(salt) & 0xFFFFFFFF, int(n)])
             draws = rng.binomial(int(n), float(k) / float(n), size=replicates) / float(n)
             lows.append(float(np.percentile(draws, lower)))
             highs.append(float(np.percentile(draws, upper)))
-        return pd.DataFrame({"_key": pdf["_key"], "ci_low": lows, "ci_high": highs})
+        return pd.DataFrame(
+            {
+                key: pdf[key],
+                "n": pdf["n"].astype("int64"),
+                "share": pdf["_hits"].astype("float64") / pdf["n"].astype("float64"),
+                "ci_low": lows,
+                "ci_high": highs,
+            }
+        )
 
     return fit
 
@@ -118,34 +126,28 @@ def bootstrap_share_interval(
     Resampling the key's n rows with replacement and taking the share gives
     a count of ones distributed Binomial(n, share), so each replicate is
     drawn from that distribution directly: the facts are counted once and
-    never replicated. The draws are seeded by the key, so any partitioning
-    and any rerun give the same interval. Only one row per key reaches
-    Python (Arrow batches, grouped by a hash of the key).
+    never replicated. The draws are seeded by a hash of the key, so any
+    partitioning and any rerun give the same interval. Only one row per key
+    reaches Python (Arrow batches, keys spread over buckets by their hash),
+    and the result comes straight from there, so the facts are read once.
     """
     v = F.col(indicator) if isinstance(indicator, str) else indicator
     counts = df.where(v.isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.sum(v.cast("bigint")).alias("_hits")
     )
-    keyed = counts.withColumn("_key", F.xxhash64(F.col(key)))
+    seeded = counts.withColumn("_seed", F.xxhash64(F.col(key)))
     tail = (1.0 - level) / 2.0 * 100.0
     schema = T.StructType(
         [
-            T.StructField("_key", T.LongType()),
+            counts.schema[key],
+            T.StructField("n", T.LongType()),
+            T.StructField("share", T.DoubleType()),
             T.StructField("ci_low", T.DoubleType()),
             T.StructField("ci_high", T.DoubleType()),
         ]
     )
-    intervals = (
-        keyed.select("_key", "n", "_hits")
-        .groupBy(F.pmod(F.col("_key"), F.lit(64)).alias("_bucket"))
-        .applyInPandas(_binomial_percentiles(seed, replicates, tail, 100.0 - tail), schema)
-    )
-    return keyed.join(intervals, "_key", "inner").select(
-        key,
-        F.col("n").cast("bigint").alias("n"),
-        (F.col("_hits").cast("double") / F.col("n").cast("double")).alias("share"),
-        "ci_low",
-        "ci_high",
+    return seeded.groupBy(F.pmod(F.col("_seed"), F.lit(64))).applyInPandas(
+        _binomial_percentiles(key, seed, replicates, tail, 100.0 - tail), schema
     )
 
 
