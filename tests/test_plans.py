@@ -49,3 +49,12 @@ def test_spread_only_thin_inputs(spark):
     wide = spark.range(1000).repartition(6)
     assert spread_thin_input(wide, 4) is wide
     assert spread_thin_input(thin, 4).agg(F.sum("id")).collect()[0][0] == sum(range(1000))
+
+
+def test_shared_report_scans_facts_once(spark, data_dir):
+    df = q.delegation_gdp_histograms(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "athlete_entries" in line]
+    assert len(scans) == 1
+    assert "ReusedExchange" in final
