@@ -27,7 +27,7 @@ from podium.functions.text import (
     merged_region,
     outcome,
 )
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, enrich
 from podium.operators.stats import chi_square_cells, chi_square_test, fit_lines, ols_coefficients, ols_diagnostics, ols_summary
 from podium.operators.summaries import bootstrap_share_interval, group_count, mean_interval, shares
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
@@ -51,13 +51,9 @@ def enriched_entries(
 ) -> DataFrame:
     """Every entry with country, world_region, population, gdp_per_capita
     and gdp_total where known. One output row per entry row."""
-    lookup = bounded_broadcast(codes.select("noc", "country"), max_broadcast_rows)
-    profile = bounded_broadcast(
-        profiles.select("country", "world_region", "population", "gdp_per_capita", "gdp_total"),
-        max_broadcast_rows,
-    )
-    with_country = entries.join(lookup, "noc", "left")
-    return with_country.join(profile, "country", "left").select(
+    with_country = enrich(entries, codes.select("noc", "country"), "noc", "left", max_broadcast_rows)
+    profile = profiles.select("country", "world_region", "population", "gdp_per_capita", "gdp_total")
+    return enrich(with_country, profile, "country", "left", max_broadcast_rows).select(
         *[medal_or_null("medal").alias("medal") if c == "medal" else F.col(c) for c in ENTRY_COLUMNS],
         "country",
         "world_region",
@@ -205,9 +201,6 @@ def win_association_by_sport(enriched: DataFrame) -> DataFrame:
     return chi_square_test(sport_cohort_rows(enriched, None), "outcome", "in_cohort", ["sport"])
 
 
-COHORT_TESTS = ("asia", "africa", "africa_athletics")
-
-
 def cohort_study_rows(enriched: DataFrame, sport: str = DRILL_SPORT) -> DataFrame:
     """The rows of the three cohort tests, tagged by ``test``, from one scan.
 
