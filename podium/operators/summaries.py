@@ -179,7 +179,10 @@ def histogram(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     alone when the IQR is 0); ``k = max(1, ceil(range / width))`` bins with
     edges ``min + i * range / k``, closed on the left and the last also on
     the right, empty bins included. A constant variable gets one bin
-    ``[v - 0.5, v + 0.5]``. Quartiles interpolate linearly.
+    ``[v - 0.5, v + 0.5]``. Quartiles interpolate linearly; they come from
+    Spark's exact ``percentile``, which holds the distinct values of a
+    variable in one aggregation buffer, so this is meant for report-sized
+    inputs (one value per country or games), not for fact tables.
 
     One row per (variable, bin): ``variable, bin, lower, upper, count``.
     """
