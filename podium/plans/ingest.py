@@ -8,6 +8,7 @@ invalid record goes to a quarantine table with the first rule it breaks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +93,19 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_ingest(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Ingest ``lines`` and write both tables (overwriting) under ``out_dir``."""
-    valid, bad = ingest(spread_thin_input(lines))
-    paths = {"entries": f"{out_dir}/entries", "quarantine": f"{out_dir}/quarantine"}
-    valid.write.mode("overwrite").parquet(paths["entries"])
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
+    """Ingest ``lines`` and write both tables (overwriting) under ``out_dir``.
+
+    The parsed lines are kept (memory, then disk) between the two writes, so
+    the lines are read and parsed once; a lost executor's share is parsed
+    again from the source.
+    """
+    parsed = parse_lines(spread_thin_input(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = {"entries": f"{out_dir}/entries", "quarantine": f"{out_dir}/quarantine"}
+        typed_entries(parsed).write.mode("overwrite").parquet(paths["entries"])
+        quarantine(parsed).write.mode("overwrite").parquet(paths["quarantine"])
+    finally:
+        parsed.unpersist()
     return paths
 
 
