@@ -82,3 +82,15 @@ def test_matches_sql(spark, data_dir, table_set, name):
         pytest.skip(f"no table set {table_set}")
     run, sql = CASES[name]
     assert_same(run(spark, folder), duck(folder), sql)
+
+
+# The main reports also at the next table size, where more countries and
+# ties appear.
+LARGER = ("medals_vs_gdp", "delegation_vs_gdp", "delegation_vs_medals", "delegation_sizes", "win_share_in_sport")
+
+
+@pytest.mark.parametrize("name", LARGER)
+def test_matches_sql_larger(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.01")
+    run, sql = CASES[name]
+    assert_same(run(spark, folder), duck(folder), sql)
