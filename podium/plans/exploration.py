@@ -29,7 +29,7 @@ from podium.functions.text import (
 )
 from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, enrich
 from podium.operators.stats import chi_square_cells, chi_square_test, fit_lines, ols_coefficients, ols_diagnostics, ols_summary
-from podium.operators.summaries import bootstrap_share_interval, group_count, mean_interval, shares
+from podium.operators.summaries import bootstrap_share_interval, crosstab, group_count, mean_interval, shares
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 from podium.plans.reports import with_position
 from podium.sources.tables import ENTRY_COLUMNS
@@ -255,12 +255,10 @@ def expected_counts(enriched: DataFrame) -> DataFrame:
 
 
 def medal_by_season_crosstab(entries: DataFrame) -> DataFrame:
-    """Outcome by season counts; absent pairs are 0."""
+    """Outcome by season counts (``summer``, ``winter``); absent pairs are 0
+    and other season values count in neither column."""
     rows = entries.select(outcome("medal").alias("outcome"), "season")
-    return rows.groupBy("outcome").agg(
-        F.count_if(F.col("season") == "Summer").alias("summer"),
-        F.count_if(F.col("season") == "Winter").alias("winter"),
-    )
+    return crosstab(rows, "outcome", "season", ["Summer", "Winter"], ["summer", "winter"])
 
 
 def win_by_sex_test(entries: DataFrame) -> DataFrame:
