@@ -32,6 +32,22 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "n", drop_null_k
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def group_sum(
+    df: DataFrame, keys: Sequence[str], value: str, name: str | None = None, drop_null_keys: bool = True
+) -> DataFrame:
+    """Sum of ``value`` per key combination; a group whose values are all
+    missing sums to 0. Rows with a null key are left out unless
+    ``drop_null_keys`` is false. Partial sums are combined on each task
+    before the shuffle."""
+    keys = list(keys)
+    if drop_null_keys:
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & F.col(k).isNotNull()
+        df = df.where(cond)
+    return df.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0)).alias(name or value))
+
+
 def crosstab(
     df: DataFrame, row: str, col: str, col_values: Sequence, names: Sequence[str] | None = None
 ) -> DataFrame:

@@ -312,3 +312,16 @@ def test_tail_probabilities(spark):
     assert row["zero"] == 1.0 and row["t0"] == 1.0
     assert row["t40"] == pytest.approx(3.1336483986164e-71, rel=1e-9)
     assert row["f"] == pytest.approx(0.124027, rel=1e-5)
+
+
+def test_group_sum_and_count_null_keys(spark):
+    rows = [("A", "x", 1), ("A", "x", None), ("A", None, 2), (None, "y", 5), ("B", "y", None)]
+    df = spark.createDataFrame(rows, "k string, s string, v int")
+    sums = {r["k"]: r["v"] for r in summaries.group_sum(df, ["k"], "v").collect()}
+    assert sums == {"A": 3, "B": 0}
+    pairs = {(r["k"], r["s"]): r["total"] for r in summaries.group_sum(df, ["k", "s"], "v", "total").collect()}
+    assert pairs == {("A", "x"): 1, ("B", "y"): 0}
+    kept = summaries.group_sum(df, ["k"], "v", drop_null_keys=False).collect()
+    assert {r["k"] for r in kept} == {"A", "B", None}
+    counts = {r["k"]: r["n"] for r in summaries.group_count(df, ["k"], drop_null_keys=True).collect()}
+    assert counts == {"A": 3, "B": 1}
