@@ -92,5 +92,7 @@ LARGER = ("medals_vs_gdp", "delegation_vs_gdp", "delegation_vs_medals", "delegat
 @pytest.mark.parametrize("name", LARGER)
 def test_matches_sql_larger(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
+    if not os.path.isdir(folder):
+        pytest.skip("no table set sf0.01")
     run, sql = CASES[name]
     assert_same(run(spark, folder), duck(folder), sql)
