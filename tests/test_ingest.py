@@ -235,3 +235,25 @@ def test_ingest_matches_python_csv(spark, data_dir):
         assert r["medal"] == (None if fields[12] == "NA" else fields[12])
     scanned = {r["line_id"]: list(r)[1:] for r in delimited.scan_strings(lines).collect()}
     assert scanned == strings
+
+
+def test_batch_job_writes_three_sorted_reports(spark, data_dir, scratch_dir):
+    from podium.sources.tables import read_sources
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch_dir, "reports")
+    returned = batch.country_medal_reports(spark, read_sources(spark, folder), out)
+    for _ in range(2):
+        reports = batch.build_reports(read_sources(spark, folder))
+        batch.write_reports(reports, out)
+    for name, report in reports.items():
+        target = os.path.join(out, name)
+        files = [f for f in os.listdir(target) if not f.startswith(".")]
+        assert len(files) == 1
+        with open(os.path.join(target, files[0]), encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        ordered = report.orderBy("position").collect()
+        assert len(lines) == len(ordered)
+        assert [line.split("\t")[0] for line in lines] == [r["country"] for r in ordered]
+        assert all(line.count("\t") == len(batch.REPORT_COLUMNS[name]) - 1 for line in lines)
+    assert returned.count() == reports[batch.MEDALS_VS_GDP].count()
