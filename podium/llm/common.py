@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from podium.session import ensure_checkpoint_dir
@@ -104,6 +105,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
 
 
-def schema_with(df: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
-    """The schema of ``df`` with further fields at its end."""
-    return T.StructType([*df.schema.fields, *(T.StructField(n, t) for n, t in fields)])
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each ``key`` of a partition that is sorted by it, as one table."""
+    rows: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b > a:
+                if rows and keys[a] != last:
+                    yield pa.Table.from_batches(rows)
+                    rows = []
+                last = keys[a]
+                rows.append(batch.slice(a, b - a))
+    if rows:
+        yield pa.Table.from_batches(rows)
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """``df`` sorted by ``order``, with the row number from 0 in ``name``.
+
+    The sort spreads over all tasks. Its result is written once, since the
+    number of rows in each part has to match the parts themselves; the
+    running sum over these counts has one row per part.
+    """
+    rows = reliable(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part, place = F.shiftright(name, 33), F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(part.alias("_part")).count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    return rows.withColumn("_part", part).join(starts, "_part").withColumn(name, place + F.col("_start")).drop("_part", "_start")

@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language_id, line_dedup, sequence_packing, simhash_dedup, source_mixing, toxicity
+from podium.llm import (
+    html_extraction,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    nearest_neighbours,
+    sequence_packing,
+    simhash_dedup,
+    source_mixing,
+    toxicity,
+)
 from podium.llm.common import read
 
 #: Closes every document in a training sequence.
@@ -39,17 +49,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Neighbours:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Neighbours:
     """Examples from the labelled documents outside the held-out fifth."""
-    docs = read(spark, folder, "documents")
-    labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out())
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.fit(labelled, docs)
+    learnt = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.fit(docs.select("doc_id", "text").join(learnt, "doc_id"), docs)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with the labelled examples nearest to it."""
-    scored = toxicity.score(read(spark, folder, "documents").select("doc_id", "text"), toxicity_model(spark, folder))
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, read(spark, folder, "labels")))
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted, "evidence")
 
@@ -72,3 +81,27 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.fit(docs.where(~held_out()))
     found = language_id.predict(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_extraction.extract_text(read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document resembles well-rated ones than the corpus.
+
+    The target model learns from the documents rated good outside the
+    held-out fifth, the background model from all documents.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    good = read(spark, folder, "labels").where("quality = 1").where(~held_out()).select("doc_id")
+    models = lm_scoring.fit(docs.join(good, "doc_id", "left_semi"), docs)
+    return lm_scoring.score(docs, models).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

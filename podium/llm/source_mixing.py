@@ -162,3 +162,15 @@ def mix_sources(
         .join(targets, "source_key")
         .select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
     )
+
+
+def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """``docs``, each row as often as ``mix`` (see ``mix_sources``) takes it.
+
+    Rows that share an id are taken alike, as often as the one taken most.
+    """
+    often = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    often = often.withColumnRenamed("doc_id", "_taken")
+    # The side with the texts is neither sorted nor held in memory.
+    taken = docs.join(often.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_taken")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
