@@ -29,8 +29,8 @@ END_OF_DOCUMENT = 2
 
 
 def tokenizer_file() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """Ranks of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def held_out() -> F.Column:

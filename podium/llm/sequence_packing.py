@@ -12,68 +12,46 @@ dealt out to the pieces by their place within their length.
 
 from __future__ import annotations
 
+import base64
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from podium.llm.common import rank_in_class, reliable
 
 SEQUENCE_TOKENS = 1024
-#: Encoded words that a worker keeps; beyond them it starts anew.
-CACHED_WORDS = 1_000_000
+#: How byte-level tokenizers split a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class WordCache:
-    """Token ids of texts, reusing those of words seen before.
+@cache
+def encoding(rank_file: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer whose ranks ``rank_file`` lists; once per worker."""
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    special = {END_OF_TEXT: len(ranks)}
+    return tiktoken.Encoding(rank_file, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    A byte-level tokenizer never joins what stands on both sides of a single
-    space, so a text is the sum of its space-separated parts. That fails
-    where white space meets white space; such texts are encoded as a whole.
-    """
 
-    def __init__(self, tokenizer_file: str) -> None:
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [x.split(" ") for x in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        words = self.words
-        new = list({w for parts in split for w in parts[1:]} - words.keys())
-        for w, ids in zip(new, self._encode([f" {w}" for w in new]), strict=True):
-            words[w] = None if not w or w[0].isspace() or w[-1].isspace() else ids
-        heads = self._encode([parts[0] for parts in split])
-        out: list[bytes | None] = []
-        for parts, head in zip(split, heads, strict=True):
-            tail = [words[w] for w in parts[1:]]
-            whole = None in tail or (len(parts) > 1 and parts[0][-1:].isspace())
-            out.append(None if whole else head + b"".join(tail))
-        rest = [i for i, x in enumerate(out) if x is None]
-        for i, ids in zip(rest, self._encode([texts[i] for i in rest]), strict=True):
-            out[i] = ids
-        return out
-
-
-_CACHES: dict[str, WordCache] = {}
+def token_ids(text: str | None, rank_file: str) -> bytes:
+    """Ids of a text as little-endian unsigned 32-bit numbers. The end-of-text
+    marker is one token wherever it stands."""
+    return encoding(rank_file).encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
 
 def tokenised_pieces(
     docs: DataFrame,
-    tokenizer_file: str,
+    rank_file: str,
     end_id: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
     text: str = "text",
@@ -89,17 +67,14 @@ def tokenised_pieces(
     """
 
     def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = _CACHES.setdefault(tokenizer_file, WordCache(tokenizer_file)) if tokenizer_file not in _CACHES else _CACHES[tokenizer_file]
         end = np.array([end_id], dtype="<u4").tobytes()
         for frame in frames:
             for at in range(0, len(frame), 256):
                 part, rows = frame.iloc[at : at + 256], []
-                for doc, ids in zip(part["doc_id"], cache.ids([x or "" for x in part["text"]]), strict=True):
-                    ids += end
+                for doc, body in zip(part["doc_id"], part["text"], strict=True):
+                    ids = token_ids(body, rank_file) + end
                     n = len(ids) // 4
-                    cuts = [0, *range(n % sequence_tokens or sequence_tokens, n + 1, sequence_tokens)]
-                    if n <= sequence_tokens:
-                        cuts = [0, n]
+                    cuts = [0, *range((n - 1) % sequence_tokens + 1, n + 1, sequence_tokens)]
                     rows += [(doc, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
                 out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
                 yield out.astype({"doc_id": "Int64"})
@@ -230,7 +205,7 @@ def pack(pieces: DataFrame, order: list[str], sequence_tokens: int = SEQUENCE_TO
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str,
+    rank_file: str,
     end_id: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
     text: str = "text",
@@ -243,6 +218,6 @@ def pack_documents(
     loader needs to cut the sequences from the tokenised documents. Documents
     are tokenised once; their ids never move between machines.
     """
-    pieces = tokenised_pieces(docs, tokenizer_file, end_id, sequence_tokens, text, doc_id)
+    pieces = tokenised_pieces(docs, rank_file, end_id, sequence_tokens, text, doc_id)
     spans = reliable(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return pack(spans, ["doc_id", "piece", "ids_crc32", "start"], sequence_tokens)
