@@ -125,15 +125,17 @@ def fit(
     epochs: int = 8,
     seed: int = 11,
 ) -> ByteNetwork | None:
-    """Train on ``text`` and ``lang`` of at most ``max_documents`` rows, drawn
-    by a seeded hash of the text, with up to ``windows_each`` windows spread
-    over each. Both bound what reaches the driver. Rows without a language
-    or a letter are left out. Returns None if nothing is left to learn from.
+    """Train on ``doc_id``, ``text`` and ``lang`` of at most ``max_documents``
+    rows, drawn by a seeded hash, with up to ``windows_each`` windows spread
+    over each text. Both bound what reaches the driver. Rows without an id, a
+    language or a letter are left out. Returns None if nothing is left.
     """
     take = F.udf(lambda text: _spread(text, windows_each), "binary")
-    drawn = labelled.where("lang is not null and text is not null")
-    drawn = drawn.orderBy(F.xxhash64(F.lit(seed), "text"), "lang").limit(max_documents)
-    rows = [r for r in drawn.repartition(16).select("lang", take("text").alias("x")).collect() if r["x"]]
+    usable = labelled.where("doc_id is not null and lang is not null and text is not null")
+    drawn = usable.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
+    # No more rows than max_documents, so they can go to every task.
+    found = usable.join(F.broadcast(drawn), "doc_id").select("lang", take("text").alias("x"))
+    rows = [r for r in found.collect() if r["x"]]
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], bytes(r["x"])))

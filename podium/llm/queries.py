@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Neighbours:
     """Examples from the labelled documents outside the held-out fifth."""
     learnt = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(docs.select("doc_id", "text").join(learnt, "doc_id"), docs)
+    return toxicity.fit(docs, learnt)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ STEM_LETTERS = (5, 7)
 #: Weight of the constant component.
 REST_WEIGHT = 3.0
 #: Chi-square value, at one degree of freedom, from which a term marks the toxic examples.
-LEAST_CHI_SQUARE = 12.0
+LEAST_CHI_SQUARE = 20.0
 #: Examples in a block of the index.
 BLOCK = 64
 #: White-space separated strings whose terms a worker keeps.
@@ -62,59 +62,74 @@ class TermReader(dict):
         return Counter(i for string in (text or "").lower().split() for i in self[string])
 
 
+Vector = tuple[np.ndarray, np.ndarray]
+
+
 @dataclass
 class Neighbours:
-    """Labelled example vectors in a block-max inverted index."""
+    """Labelled example vectors in a block-max inverted index.
+
+    Examples with equal vectors share an entry, so they always vote together
+    and no tie needs breaking.
+    """
 
     vocabulary: dict[str, int]
     idf: np.ndarray
-    names: np.ndarray
-    labels: np.ndarray
     neighbours: int
+    prior: float = 0.0
 
-    def vector(self, counts: Counter[int]) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, counts: Counter[int]) -> Vector:
         """Terms and unit-length TF-IDF weights; the constant component is last."""
         terms = np.array([*sorted(counts), len(self.vocabulary)])
         tf = 1 + np.log([counts[i] for i in terms[:-1].tolist()] or np.empty(0))
         weights = np.append(tf * self.idf[terms[:-1]], REST_WEIGHT)
         return terms, weights / np.linalg.norm(weights)
 
-    def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Lay out the postings. Examples with like terms share blocks, which keeps the bounds tight."""
-        order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0].tolist(), vectors[i][1].tolist(), self.names[i]))
-        self.names, self.labels = self.names[order], self.labels[order]
+    def index(self, examples: list[tuple[int, int, Counter[int]]]) -> None:
+        """Lay out the postings of (id, label, term counts). Entries with like
+        terms share blocks, which keeps the bounds tight."""
+        entries: dict[tuple, list[tuple[int, int]]] = {}
+        for name, label, counts in examples:
+            entries.setdefault(tuple(sorted(counts.items())), []).append((name, label))
+        order = sorted(entries)
+        self.names = np.array([min(entries[k])[0] for k in order], dtype=np.int64)
+        self.size = np.array([len(entries[k]) for k in order], dtype=np.float64)
+        self.toxic = np.array([sum(label for _, label in entries[k]) for k in order]) / np.maximum(self.size, 1)
+        self.prior = float(self.toxic @ self.size / max(1.0, self.size.sum()))
         blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((len(self.vocabulary) + 1, blocks), dtype=np.float64)
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(len(self.vocabulary) + 1)]
-        for at, i in enumerate(order):
-            for term, weight in zip(*vectors[i], strict=True):
+        self.most = np.zeros((len(self.vocabulary) + 1, blocks))
+        postings: list[list[tuple[int, float]]] = [[] for _ in self.most]
+        for at, key in enumerate(order):
+            for term, weight in zip(*self.vector(Counter(dict(key))), strict=True):
                 postings[term].append((at, weight))
                 self.most[term, at // BLOCK] = max(self.most[term, at // BLOCK], weight)
-        self.examples = [np.array([a for a, _ in p], dtype=np.int64) for p in postings]
+        self.entries = [np.array([a for a, _ in p], dtype=np.int64) for p in postings]
         self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.starts = [np.searchsorted(x, np.arange(blocks + 1) * BLOCK) for x in self.examples]
+        self.starts = [np.searchsorted(x, np.arange(blocks + 1) * BLOCK) for x in self.entries]
         self.seen: dict[tuple, tuple[float, list]] = {}
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, ties in index order."""
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> Vector:
+        """The nearest entries, until they hold enough examples, and their cosines."""
         bound = weights @ self.most[terms]
-        best, scores = np.empty(0, np.int64), np.empty(0)
+        best, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bound, kind="stable").tolist():
             # A hair's breadth for rounding: a bound is summed in another order.
-            if len(best) == self.neighbours and bound[block] < scores[-1] - 1e-9:
+            if len(best) and self.size[best].sum() >= self.neighbours and bound[block] < cosines[-1] - 1e-9:
                 break
             own = np.zeros(min(BLOCK, len(self.names) - block * BLOCK))
             for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                part = slice(*self.starts[term][block : block + 2])
-                own[self.examples[term][part] - block * BLOCK] += weight * self.weights[term][part]
+                a, b = self.starts[term][block : block + 2]
+                if b > a:
+                    own[self.entries[term][a:b] - block * BLOCK] += weight * self.weights[term][a:b]
             best = np.concatenate((best, block * BLOCK + np.arange(len(own))))
-            scores = np.concatenate((scores, own))
-            keep = np.lexsort((best, -scores.round(9)))[: self.neighbours]
-            best, scores = best[keep], scores[keep]
-        return best, scores
+            cosines = np.concatenate((cosines, own))
+            keep = np.lexsort((best, -cosines))
+            keep = keep[: int(np.searchsorted(np.cumsum(self.size[best[keep]]), self.neighbours)) + 1]
+            best, cosines = best[keep], cosines[keep]
+        return best, cosines
 
     def score(self, counts: Counter[int]) -> tuple[float, list[dict]]:
-        """The share of toxic votes, and the three nearest examples."""
+        """The share of toxic votes, and the three nearest entries."""
         if not len(self.names):
             return 0.0, []
         key = tuple(sorted(counts.items()))
@@ -122,11 +137,14 @@ class Neighbours:
             if len(self.seen) > CACHED_STRINGS // 10:
                 self.seen.clear()
             best, cosines = self.nearest(*self.vector(counts))
-            votes = 1 / (1.05 - np.minimum(cosines, 1))
+            number = self.size[best]
+            # The last entry only fills up what is missing.
+            number[-1] = min(number[-1], max(1.0, self.neighbours - number[:-1].sum()))
+            votes = number / (1.05 - np.minimum(cosines, 1))
             # One vote of middling weight stands for the share among all examples.
-            share = (votes @ self.labels[best] + self.labels.mean()) / (votes.sum() + 1)
+            share = (votes @ self.toxic[best] + self.prior) / (votes.sum() + 1)
             evidence = [
-                {"example": int(self.names[i]), "label": int(self.labels[i]), "cosine": float(c)}
+                {"example": int(self.names[i]), "toxic": float(self.toxic[i]), "cosine": float(c)}
                 for i, c in zip(best[:3], cosines, strict=False)
             ]
             self.seen[key] = float(share), evidence
@@ -142,7 +160,9 @@ def _marking_terms(examples: DataFrame, most: int) -> dict[str, int]:
             for text, label in zip(frame["text"], frame["label"], strict=True):
                 found[label].update({t for w in set(WORD.findall((text or "").lower())) for t in word_terms(w)})
         for label, terms in found.items():
-            yield pd.DataFrame({"term": list(terms), "texts": list(terms.values()), "label": label})
+            rows = list(terms.items())
+            for at in range(0, len(rows), 50_000):
+                yield pd.DataFrame(rows[at : at + 50_000], columns=["term", "texts"]).assign(label=label)
 
     toxic, all_ = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     by_term = (
@@ -158,22 +178,25 @@ def _marking_terms(examples: DataFrame, most: int) -> dict[str, int]:
 
 
 def fit(
-    labelled: DataFrame,
-    corpus: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_examples: int = 10_000,
     max_terms: int = 2_000,
     neighbours: int = 31,
     seed: int = 5,
 ) -> Neighbours:
-    """Index labelled examples: ``doc_id``, ``text``, ``label`` (0 or 1).
+    """Index labelled examples: ``docs`` has ``doc_id`` and ``text``, ``labels``
+    has ``doc_id`` and ``label`` (0 or 1).
 
-    At most ``max_examples`` of them are kept, drawn by a seeded hash of the
-    text, and at most ``max_terms`` terms; both bound what reaches the
-    driver. Document frequencies come from every text of ``corpus``
-    (``text``). Rows with a null label are left out; ids only name evidence.
+    At most ``max_examples`` labels are used, drawn by a seeded hash, and at
+    most ``max_terms`` terms; both bound what reaches the driver. Document
+    frequencies come from every text. Null ids and labels are left out.
     """
-    drawn = labelled.where("label is not null").orderBy(F.xxhash64(F.lit(seed), "text"), "doc_id").limit(max_examples)
-    examples = reliable(drawn.select("doc_id", "text", F.col("label").cast("int").alias("label")).repartition(16))
+    drawn = labels.where("label is not null and doc_id is not null")
+    drawn = drawn.select("doc_id", F.col("label").cast("int").alias("label")).dropDuplicates(["doc_id"])
+    drawn = drawn.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+    # No more rows than max_examples, so they can go to every task.
+    examples = reliable(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").repartition(16))
     vocabulary = _marking_terms(examples, max_terms)
 
     def frequencies(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,7 +207,7 @@ def fit(
                 found.update(reader.counts(text).keys())
         yield pd.DataFrame({"term": [*found, -1], "texts": [*found.values(), texts]})
 
-    by_term = corpus.select("text").mapInPandas(frequencies, "term int, texts long").groupBy("term").agg(F.sum("texts"))
+    by_term = docs.select("text").mapInPandas(frequencies, "term int, texts long").groupBy("term").agg(F.sum("texts"))
     texts = dict(map(tuple, by_term.collect()))
     there = np.array([texts.get(i, 0) for i in range(len(vocabulary))], dtype=np.float64)
     idf = np.log((1 + texts.get(-1, 0)) / (1 + there))
@@ -194,20 +217,19 @@ def fit(
         reader = TermReader(vocabulary)
         return pd.Series([[{"term": i, "n": n} for i, n in reader.counts(x).items()] for x in column])
 
-    rows = examples.select(F.coalesce("doc_id", F.lit(-1)), "label", terms_of("text")).collect()
-    names, labels = (np.array([r[i] for r in rows], dtype=np.int64) for i in (0, 1))
-    model = Neighbours(vocabulary, idf, names, labels, min(neighbours, len(rows)))
-    model.index([model.vector(Counter({t["term"]: t["n"] for t in r[2]})) for r in rows])
+    rows = examples.select("doc_id", "label", terms_of("text")).collect()
+    model = Neighbours(vocabulary, idf, neighbours)
+    model.index([(r[0], r[1], Counter({t["term"]: t["n"] for t in r[2]})) for r in rows])
     return model
 
 
 def score(docs: DataFrame, model: Neighbours, text: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) and ``evidence``, the three nearest
-    examples with their labels and cosines. Two columns of these names are
+    """``docs`` with ``toxicity`` (0 to 1) and ``evidence``: the three nearest
+    examples, the share of toxic ones among their equals, and their cosines. Two columns of these names are
     replaced. Only the text is read. Null and empty texts get the score of a
     text without telling words; without any examples every score is 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "score double, evidence array<struct<example: long, label: int, cosine: double>>"
+    schema = "score double, evidence array<struct<example: long, toxic: double, cosine: double>>"
 
     @F.pandas_udf(schema)
     def scores(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
