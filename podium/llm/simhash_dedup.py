@@ -63,6 +63,11 @@ def simhash_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
+def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    # Counted on unsigned numbers: of a negative one, numpy counts the bits of its absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
+
+
 def _linked(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links (positions) that connect what pairs within ``max_bits`` connect.
 
@@ -75,7 +80,7 @@ def _linked(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
         queue, open_ = [int(open_[0])], open_[1:]
         while queue and len(open_):
             at = queue.pop()
-            near = np.bitwise_count(prints[open_] ^ prints[at]) <= max_bits
+            near = _near(prints[open_], prints[at], max_bits)
             if near.any():
                 found = open_[near].tolist()
                 open_ = open_[~near]
@@ -92,7 +97,7 @@ def _lists(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
         starts, ends = np.concatenate(([0], cut)), np.concatenate((cut, [len(lists)]))
         a, b = [], []
         two = starts[ends - starts == 2]
-        two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= max_bits]
+        two = two[_near(prints[two], prints[two + 1], max_bits)]
         a.append(nodes[two])
         b.append(nodes[two + 1])
         for s, e in zip(starts[ends - starts > 2], ends[ends - starts > 2], strict=True):
