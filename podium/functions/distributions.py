@@ -88,10 +88,16 @@ def lgamma_sql(x: SqlArg) -> str:
     return _let(v, _arg(x), f"(CASE WHEN {v} < 0.5D THEN {reflected} ELSE {_lgamma_positive(v)} END)")
 
 
+def _gamma_steps(a: str) -> str:
+    """Step numbers. Near the median the terms fade like exp(-n * n / (2 * a)),
+    so the number needed grows with the square root of ``a``."""
+    return f"sequence(1, {_GAMMA_STEPS} + CAST(ceil(10 * sqrt({a})) AS INT))"
+
+
 def _gamma_p_series(a: str, x: str) -> str:
     """Sum of the power series of the lower regularized gamma (no prefix)."""
     return (
-        f"aggregate(sequence(1, {_GAMMA_STEPS}), "
+        f"aggregate({_gamma_steps(a)}, "
         f"named_struct('term', 1.0D / {a}, 'total', 1.0D / {a}), "
         f"(gs_acc, gs_n) -> named_struct("
         f"'term', gs_acc.term * {x} / ({a} + CAST(gs_n AS DOUBLE)), "
@@ -107,7 +113,7 @@ def _gamma_q_fraction(a: str, x: str) -> str:
     d_new = f"try_divide(1.0D, {an} * gf_acc.d + gf_acc.b + 2.0D)"
     c_new = f"(gf_acc.b + 2.0D + try_divide({an}, gf_acc.c))"
     return (
-        f"aggregate(sequence(1, {_GAMMA_STEPS}), "
+        f"aggregate({_gamma_steps(a)}, "
         f"named_struct('b', {b0}, 'c', {_d(1.0 / _TINY)}, 'd', try_divide(1.0D, {b0}), "
         f"'h', try_divide(1.0D, {b0})), "
         f"(gf_acc, gf_i) -> named_struct('b', gf_acc.b + 2.0D, 'c', {c_new}, 'd', {d_new}, "

@@ -1,10 +1,8 @@
-"""Lookup joins with a checked broadcast.
+"""Lookup joins.
 
-Facts are large and lookups (codes, profiles, rules) are small, so the cheap
-plan ships the lookup to every task and never shuffles the facts. A lookup is
-only broadcast after its row count has been checked against a bound; beyond
-the bound the join is left to the planner (sort-merge, or a runtime
-broadcast chosen by adaptive execution).
+Facts are large and lookups (codes, profiles, rules) are small. The joins
+carry no hints: Spark compares a lookup's size in bytes with its broadcast
+threshold, and adaptive execution does so again with the size it measures.
 """
 
 from __future__ import annotations
@@ -14,50 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast. At a few hundred bytes per row
-# this keeps the broadcast well under the planner's 8 GB hard limit and far
-# under executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-# Outcomes of size checks already made in this process, by session and plan.
-_CHECKED: dict[tuple[int, int, int], bool] = {}
-
-
-def row_bound_holds(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no. The outcome is remembered per session and per
-    (canonical) plan, so a lookup read again by the next job of the same
-    session is not counted again.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    if max_rows > 0 and row_bound_holds(df, max_rows):
-        return F.broadcast(df)
-    return df
-
 
 def enrich(
     fact: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach lookup columns to each fact row by an equality key.
 
     Null keys never match. With ``how='left'`` every fact row survives, so
     the row count is unchanged when the lookup key is unique.
     """
-    return fact.join(bounded_broadcast(lookup, max_broadcast_rows), on=on, how=how)
+    return fact.join(lookup, on=on, how=how)
 
 
 def unmatched_keys(
@@ -65,7 +32,6 @@ def unmatched_keys(
     right: DataFrame,
     on: str,
     count_name: str = "entries",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Keys of ``left`` with no equal key in ``right``, with the rows they carry.
 
@@ -75,4 +41,4 @@ def unmatched_keys(
     """
     counts = left.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias(count_name))
     keys = right.select(on).where(F.col(on).isNotNull())
-    return counts.join(bounded_broadcast(keys, max_broadcast_rows), on=on, how="left_anti")
+    return counts.join(keys, on=on, how="left_anti")

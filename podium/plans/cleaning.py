@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import NA_TEXT, blank_to_null, numeric_product, strip_whitespace
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def alias_rules(aliases: DataFrame) -> DataFrame:
@@ -30,14 +29,14 @@ def alias_rules(aliases: DataFrame) -> DataFrame:
 
 
 def clean_codes(
-    codes: DataFrame, aliases: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    codes: DataFrame, aliases: DataFrame
 ) -> DataFrame:
     """``noc, country``: one row per lookup row, country spelled as the profiles spell it.
 
     The region is trimmed of white space, replaced whole when it equals an
     alias, and the ``NA`` marker or an empty name becomes null.
     """
-    rules = bounded_broadcast(alias_rules(aliases), max_broadcast_rows)
+    rules = alias_rules(aliases)
     trimmed = codes.select("noc", strip_whitespace("region").alias("region_key"))
     joined = trimmed.join(rules, trimmed["region_key"] == rules["alias_key"], "left")
     country = F.coalesce(F.col("alias_country"), F.col("region_key"))

@@ -27,7 +27,7 @@ from podium.functions.text import (
     merged_region,
     outcome,
 )
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, enrich
+from podium.operators.joins import enrich
 from podium.operators.stats import chi_square_cells, chi_square_test, fit_lines, ols_coefficients, ols_diagnostics, ols_summary
 from podium.operators.summaries import bootstrap_share_interval, crosstab, group_count, mean_interval, shares
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
@@ -46,14 +46,13 @@ LEADING_THRESHOLD = 500
 def enriched_entries(
     entries: DataFrame,
     codes: DataFrame,
-    profiles: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    profiles: DataFrame
 ) -> DataFrame:
     """Every entry with country, world_region, population, gdp_per_capita
     and gdp_total where known. One output row per entry row."""
-    with_country = enrich(entries, codes.select("noc", "country"), "noc", "left", max_broadcast_rows)
+    with_country = enrich(entries, codes.select("noc", "country"), "noc", "left")
     profile = profiles.select("country", "world_region", "population", "gdp_per_capita", "gdp_total")
-    return enrich(with_country, profile, "country", "left", max_broadcast_rows).select(
+    return enrich(with_country, profile, "country", "left").select(
         *[medal_or_null("medal").alias("medal") if c == "medal" else F.col(c) for c in ENTRY_COLUMNS],
         "country",
         "world_region",
@@ -340,14 +339,10 @@ def entries_quality_report(
     joined to the lookups (two broadcast joins).
     """
     copies = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("_c"))
-    lookup = bounded_broadcast(
-        raw_codes.select("noc").distinct().join(codes, "noc", "left").select(
+    lookup = raw_codes.select("noc").distinct().join(codes, "noc", "left").select(
             "noc", F.lit(True).alias("_known"), "country"
         )
-    )
-    profile_keys = bounded_broadcast(
-        profiles.select("country", F.lit(True).alias("_has_profile")).where(F.col("country").isNotNull())
-    )
+    profile_keys = profiles.select("country", F.lit(True).alias("_has_profile")).where(F.col("country").isNotNull())
     joined = copies.join(lookup, "noc", "left").join(profile_keys, "country", "left")
     m = F.col("medal")
     c = F.col("_c")

@@ -8,16 +8,14 @@ invalid record goes to a quarantine table with the first rule it breaks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.functions.text import MEDAL_COLOURS, NA_TEXT
-from podium.operators.joins import bounded_broadcast
-from podium.operators.partitioning import spread_thin_input
 from podium.session import ensure_checkpoint_dir
 from podium.sources.delimited import FIELDS, HEADER, parsed_once
-from podium.sources.tables import ENTRY_COLUMNS
+from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA, ENTRY_COLUMNS
 
 # Key that names one entry: an athlete in one event of one games.
 ENTRY_KEY = ("athlete_id", "games", "event")
@@ -95,17 +93,12 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_ingest(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Ingest ``lines`` and write both tables (overwriting) under ``out_dir``.
 
-    The parsed lines are kept (memory, then disk) between the two writes, so
-    the lines are read and parsed once; a lost executor's share is parsed
-    again from the source.
+    Each table is a narrow pass over the lines; nothing is cached.
     """
-    parsed = parse_lines(spread_thin_input(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {"entries": f"{out_dir}/entries", "quarantine": f"{out_dir}/quarantine"}
-        typed_entries(parsed).write.mode("overwrite").parquet(paths["entries"])
-        quarantine(parsed).write.mode("overwrite").parquet(paths["quarantine"])
-    finally:
-        parsed.unpersist()
+    valid, refused = ingest(lines)
+    paths = {"entries": f"{out_dir}/entries", "quarantine": f"{out_dir}/quarantine"}
+    valid.write.mode("overwrite").parquet(paths["entries"])
+    refused.write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
 
@@ -129,13 +122,26 @@ def merged_entries(current: DataFrame, delivered: DataFrame) -> DataFrame:
     return kept.select(*ENTRY_COLUMNS).unionByName(delivered.select(*ENTRY_COLUMNS))
 
 
+#: Names the partition folders; ``games`` itself stays in the files, so that no
+#: value is lost or retyped on its way through a folder name.
+PARTITION = "games_folder"
+
+
+def _partitioned(entries: DataFrame) -> DataFrame:
+    # A few tasks share each games, whatever its size, which bounds the number of files.
+    folder = F.sha2(F.coalesce("games", F.lit("")), 256).substr(1, 16)
+    rows = entries.select(*ENTRY_COLUMNS, folder.alias(PARTITION))
+    return rows.repartition(PARTITION, F.pmod(F.xxhash64("athlete_id"), F.lit(8)))
+
+
 def write_entries_table(entries: DataFrame, table_path: str) -> None:
     """Store entries as a table partitioned by games (overwrites)."""
-    entries.select(*ENTRY_COLUMNS).write.mode("overwrite").partitionBy("games").parquet(table_path)
+    _partitioned(entries).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
 
 
 def read_entries_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*ENTRY_COLUMNS)
+    schema = T.StructType([*ATHLETE_ENTRIES_SCHEMA.fields, T.StructField(PARTITION, T.StringType())])
+    return spark.read.schema(schema).parquet(table_path).select(*ENTRY_COLUMNS)
 
 
 def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> DataFrame:
@@ -146,17 +152,18 @@ def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> Da
     first, which ends their dependence on the files about to be replaced.
     Applying the same delivery twice leaves the same table.
     """
-    valid, _ = ingest(spread_thin_input(lines))
+    valid, _ = ingest(lines)
     delivered = latest_per_key(valid)
     ensure_checkpoint_dir(spark)
     delivered = delivered.checkpoint(eager=True)
     touched = delivered.select("games").distinct()
-    current = read_entries_table(spark, table_path).join(bounded_broadcast(touched), "games", "left_semi")
+    current = read_entries_table(spark, table_path).join(touched, "games", "left_semi")
     rewritten = merged_entries(current, delivered).checkpoint(eager=True)
     (
-        rewritten.write.mode("overwrite")
+        _partitioned(rewritten)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("games")
+        .partitionBy(PARTITION)
         .parquet(table_path)
     )
     return read_entries_table(spark, table_path)

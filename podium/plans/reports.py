@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.text import medal_or_null, medal_rows
-from podium.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from podium.functions.distributions import t_quantile_duckdb_sql
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 
@@ -24,14 +23,14 @@ LAST_YEAR = 2016
 
 
 def entries_with_country(
-    entries: DataFrame, codes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    entries: DataFrame, codes: DataFrame
 ) -> DataFrame:
     """``name, sex, noc, year, medal, country`` for every entry with a known code.
 
     Inner join on the code: unknown codes drop, codes whose country is null
     stay with a null country. ``NA`` medals read as null.
     """
-    lookup = bounded_broadcast(codes.select("noc", "country"), max_broadcast_rows)
+    lookup = codes.select("noc", "country")
     return entries.join(lookup, "noc", "inner").select(
         "name", "sex", "noc", "year", medal_or_null("medal").alias("medal"), "country"
     )
@@ -41,12 +40,11 @@ def medal_entries(
     entries: DataFrame,
     codes: DataFrame,
     first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Entries with a known code that won a medal in ``first_year..last_year``."""
     kept = entries.where(medal_rows("medal") & F.col("year").between(first_year, last_year))
-    return entries_with_country(kept, codes, max_broadcast_rows)
+    return entries_with_country(kept, codes)
 
 
 def country_year_tally(medals: DataFrame) -> DataFrame:
@@ -111,9 +109,9 @@ def with_position(df: DataFrame, order: list) -> DataFrame:
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def medals_vs_gdp_from(summary: DataFrame, profiles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def medals_vs_gdp_from(summary: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = summary.where(F.col("country").isNotNull()).join(
-        bounded_broadcast(profiles.select("country", "gdp_per_capita", "gdp_total"), max_broadcast_rows),
+        profiles.select("country", "gdp_per_capita", "gdp_total"),
         "country",
         "inner",
     )
@@ -129,9 +127,9 @@ def medals_vs_gdp_from(summary: DataFrame, profiles: DataFrame, max_broadcast_ro
     )
 
 
-def delegation_vs_gdp_from(summary: DataFrame, profiles: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def delegation_vs_gdp_from(summary: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = summary.where(F.col("country").isNotNull()).join(
-        bounded_broadcast(profiles.select("country", "gdp_per_capita", "gdp_total"), max_broadcast_rows),
+        profiles.select("country", "gdp_per_capita", "gdp_total"),
         "country",
         "inner",
     )
@@ -202,7 +200,7 @@ def unmatched_countries(medals: DataFrame, profiles: DataFrame) -> DataFrame:
     """Medal-winning countries with no profile (and the null-country group),
     with the medal rows the GDP join loses."""
     table = medal_table(medals).select("country", "medals")
-    keys = bounded_broadcast(profiles.select("country").where(F.col("country").isNotNull()))
+    keys = profiles.select("country").where(F.col("country").isNotNull())
     return table.join(keys, "country", "left_anti")
 
 
@@ -212,7 +210,7 @@ def medal_table_by_games(entries: DataFrame, codes: DataFrame) -> DataFrame:
     Year and season are attributes of the games; taking their minimum keeps
     one row per key even if a delivery disagrees with itself.
     """
-    lookup = bounded_broadcast(codes.select("noc", "country"))
+    lookup = codes.select("noc", "country")
     rows = entries.where(medal_rows("medal")).join(lookup, "noc", "inner")
     m = F.col("medal")
     return rows.groupBy("games", "country").agg(
@@ -237,7 +235,7 @@ def delegation_headcount(
     the exact count (small counts are exact, by linear counting) with a
     sketch of about 3 KB per key.
     """
-    lookup = bounded_broadcast(codes.select("noc", "country"))
+    lookup = codes.select("noc", "country")
     rows = entries.join(lookup, "noc", "inner")
     agg = rows.groupBy("country", "games").agg(
         F.approx_count_distinct("athlete_id", relative_error).alias("_athletes"),
@@ -259,9 +257,7 @@ def medals_per_capita(medals: DataFrame, profiles: DataFrame) -> DataFrame:
     the rate, then country. Countries with no population are left out.
     """
     table = medal_table(medals).where(F.col("country").isNotNull()).select("country", "medals")
-    people = bounded_broadcast(
-        profiles.select("country", "population").where(F.col("population") > 0)
-    )
+    people = profiles.select("country", "population").where(F.col("population") > 0)
     joined = table.join(people, "country", "inner").withColumn(
         "medals_per_million",
         F.col("medals").cast("double") * F.lit(1e6) / F.col("population").cast("double"),

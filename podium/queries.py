@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.joins import unmatched_keys
-from podium.operators.partitioning import spread_thin_input
 from podium.operators.stats import regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
 from podium.plans import batch, exploration, ingest, reports, sql_views
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
 from podium.plans.cleaning import clean_profiles as _clean_profiles
-from podium.session import ensure_checkpoint_dir, job_dir, run_together
+from podium.session import ensure_checkpoint_dir, job_dir, run_dir, run_together
 from podium.sources import delimited
 from podium.sources.tables import (
     ATHLETE_ENTRIES,
@@ -62,11 +61,11 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_thin_input(read_table(spark, folder, ATHLETE_ENTRIES))
+    return read_table(spark, folder, ATHLETE_ENTRIES)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_thin_input(read_table(spark, folder, ENTRY_LINES))
+    return read_table(spark, folder, ENTRY_LINES)
 
 
 # ---------------------------------------------------------- dimensions
@@ -183,7 +182,7 @@ def country_medal_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three reports, read them back by position, fit eight lines."""
-    out = job_dir(spark, "country_medal_reports", folder)
+    out = run_dir(spark, "report_trend_fits", folder)
     reports_ = batch.build_reports(read_sources(spark, folder), spark)
     paths = batch.write_reports(reports_, out)
     return batch.report_trend_fits(spark, paths)
@@ -191,14 +190,14 @@ def report_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
 
 def tsv_report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flagship report as TSV part files; return the written lines."""
-    out = job_dir(spark, "tsv_report_sink", folder)
+    out = run_dir(spark, "tsv_report_sink", folder)
     batch.write_report_parts(medals_vs_gdp(spark, folder), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
 def tsv_report_single_file(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flagship report as one ordered file; return numbered lines."""
-    out = job_dir(spark, "tsv_report_single_file", folder)
+    out = run_dir(spark, "tsv_report_single_file", folder)
     report = medals_vs_gdp(spark, folder)
     paths = batch.write_reports({batch.MEDALS_VS_GDP: report}, out)
     return batch.read_report_lines(spark, paths[batch.MEDALS_VS_GDP])
@@ -206,7 +205,7 @@ def tsv_report_single_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_tsv_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flagship report as part files and read it back by position."""
-    out = job_dir(spark, "tsv_report_sink", folder)
+    out = run_dir(spark, "tsv_report_sink", folder)
     batch.write_report_parts(medals_vs_gdp(spark, folder), out)
     return batch.read_report(spark, out, batch.MEDALS_VS_GDP)
 
@@ -252,7 +251,7 @@ def delegation_gdp_densities(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Build the enriched base table, write it once, return what was written."""
-    out = job_dir(spark, "enriched_entries", folder)
+    out = run_dir(spark, "enriched_entries", folder)
     s = read_sources(spark, folder)
     enriched = exploration.enriched_entries(
         s.entries, _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
@@ -315,7 +314,7 @@ def cohort_test_in_sport(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_association_study(spark: SparkSession, folder: str) -> DataFrame:
     """The three cohort tests in one job; the cells are written as side output."""
-    out = job_dir(spark, "cohort_association_study", folder)
+    out = run_dir(spark, "cohort_association_study", folder)
     cells = exploration.cohort_association_cells(_enriched(spark, folder))
     cells.write.mode("overwrite").parquet(out)
     return exploration.cohort_association_summary(spark.read.parquet(out))
@@ -361,7 +360,7 @@ def gdp_on_female_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of GDP per head on female entries. The points are
     computed first and checkpointed; coefficient, model and diagnostic
     tables are all written under the job's folder."""
-    out = job_dir(spark, "gdp_on_female_entries", folder)
+    out = run_dir(spark, "gdp_on_female_entries", folder)
     points = exploration.female_entries_by_country(_enriched(spark, folder))
     points.write.mode("overwrite").parquet(f"{out}/points")
     points = spark.read.parquet(f"{out}/points")
@@ -424,7 +423,7 @@ def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def entries_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate delivered lines; write typed entries and the quarantine."""
-    out = job_dir(spark, "entries_csv_ingest", folder)
+    out = run_dir(spark, "entries_csv_ingest", folder)
     paths = ingest.write_ingest(_lines(spark, folder), out)
     return spark.read.parquet(paths["entries"])
 

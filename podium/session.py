@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -54,51 +55,59 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+#: Folders made for local sessions without settings, by application.
+_OWN_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
+    """The shared folder for written tables, the same in every session.
 
-    Order of preference: ``spark.podium.output.dir``, then the session's
-    checkpoint folder. A local session with neither gets a fresh folder under
-    the system temp area, registered as its checkpoint folder. A cluster
-    session with neither is an error: a machine-local folder would not be
-    visible to the other executors.
+    Order of preference: ``spark.podium.output.dir``, ``spark.checkpoint.dir``,
+    the folder that the session was told to keep checkpoints in. Only a local
+    session with none of them gets a fresh folder under the system temp area;
+    on a cluster other executors wouldn't see it, so there it is an error.
     """
-    conf = spark.conf
-    out = conf.get(OUTPUT_CONF, None)
-    if out:
-        return out.rstrip("/")
+    for key in (OUTPUT_CONF, CHECKPOINT_CONF):
+        if folder := spark.conf.get(key, None):
+            return folder.rstrip("/")
     sc = spark.sparkContext
-    ckpt = sc.getCheckpointDir() or conf.get(CHECKPOINT_CONF, None)
-    if not ckpt:
-        if not _is_local(spark):
-            raise ValueError(
-                f"set {CHECKPOINT_CONF} (or {OUTPUT_CONF}) to a folder on shared "
-                "storage before running jobs that write tables"
-            )
-        ckpt = tempfile.mkdtemp(prefix="podium-")
-        sc.setCheckpointDir(ckpt)
-        return ckpt
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(ckpt)
-    return ckpt.rstrip("/")
+    if sc.applicationId in _OWN_DIRS:
+        return _OWN_DIRS[sc.applicationId]
+    if own := sc.getCheckpointDir():
+        # Spark adds a random folder per application, which no later session would find.
+        return own.rstrip("/").rpartition("/")[0]
+    if not _is_local(spark):
+        raise ValueError(
+            f"set {CHECKPOINT_CONF} (or {OUTPUT_CONF}) to a folder on shared "
+            "storage before running jobs that write tables"
+        )
+    return _OWN_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="podium-"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it."""
-    shared_dir(spark)
-    return spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF, None) or f"{shared_dir(spark)}/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for ``job`` run over the input folder ``source``.
 
-    The same job over the same input always lands in the same folder, so a
-    rerun overwrites its earlier output instead of adding a second copy.
+    The same job over the same input always lands in the same folder, in any
+    session, so reruns replace their reports and streams resume.
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/podium/{job}/{tag}"
 
 
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of ``job``, so that results of earlier runs,
+    which are read lazily, stay readable."""
+    return f"{job_dir(spark, job, source)}/run-{uuid.uuid4().hex}"
+
+
 def run_together(actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions (e.g. writes of small tables) from
     parallel driver threads, so their jobs are scheduled side by side.

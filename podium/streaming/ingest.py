@@ -38,12 +38,10 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
-        try:
-            typed_entries(parsed).write.mode("overwrite").parquet(f"{out_dir}/entries/batch={batch_id}")
-            quarantine(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+        # Two narrow passes; the batch is read again rather than kept.
+        parsed = parse_lines(batch)
+        typed_entries(parsed).write.mode("overwrite").parquet(f"{out_dir}/entries/batch={batch_id}")
+        quarantine(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
     return write
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.text import medal_rows
-from podium.operators.joins import bounded_broadcast
 from podium.plans.reports import FIRST_YEAR, LAST_YEAR
 from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA
 
@@ -34,7 +33,7 @@ def running_medal_table(
     entries: DataFrame, codes: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Medal rows per country, by colour and in total (streaming or batch)."""
-    lookup = bounded_broadcast(codes.select("noc", "country"))
+    lookup = codes.select("noc", "country")
     medals = entries.where(medal_rows("medal") & F.col("year").between(first_year, last_year)).join(
         lookup, "noc", "inner"
     )

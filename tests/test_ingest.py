@@ -257,3 +257,15 @@ def test_batch_job_writes_three_sorted_reports(spark, data_dir, scratch_dir):
         assert [line.split("\t")[0] for line in lines] == [r["country"] for r in ordered]
         assert all(line.count("\t") == len(batch.REPORT_COLUMNS[name]) - 1 for line in lines)
     assert returned.count() == reports[batch.MEDALS_VS_GDP].count()
+
+
+def test_entries_table_keeps_empty_and_numeric_games(spark, scratch_dir):
+    from podium.plans import ingest
+    from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA
+
+    # Made-up entries whose games would change in a partition folder's name.
+    row = (1, "A", "F", 20, "T", "AAA", "", 1988, "Summer", "C", "S", "E", "NA")
+    rows = [row, (*row[:6], "0012", *row[7:]), (*row[:6], None, *row[7:])]
+    ingest.write_entries_table(spark.createDataFrame(rows, ATHLETE_ENTRIES_SCHEMA), f"{scratch_dir}/entries")
+    back = ingest.read_entries_table(spark, f"{scratch_dir}/entries").collect()
+    assert {r["games"] for r in back} == {"", "0012", None}

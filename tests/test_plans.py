@@ -1,4 +1,4 @@
-"""Plan shape: lookups broadcast behind their size check, filters reach the
+"""Plan shape: small lookups broadcast, filters reach the
 scan, and the report plans evaluate no Python."""
 
 from __future__ import annotations
@@ -7,11 +7,7 @@ import contextlib
 import io
 import os
 
-from pyspark.sql import functions as F
-
 from podium import queries as q
-from podium.operators.joins import bounded_broadcast
-from podium.operators.partitioning import spread_thin_input
 
 
 def _plan(df) -> str:
@@ -28,27 +24,16 @@ def test_flagship_plan(spark, data_dir):
     assert "In(medal, [Bronze,Gold,Silver])" in plan or "medal IN" in plan
 
 
-def test_broadcast_only_within_bound(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in _plan(hinted)
-        refused = big.join(bounded_broadcast(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in _plan(refused)
-        assert refused.count() == 10
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
-def test_spread_only_thin_inputs(spark):
-    thin = spark.range(1000).coalesce(1)
-    assert spread_thin_input(thin, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(1000).repartition(6)
-    assert spread_thin_input(wide, 4) is wide
-    assert spread_thin_input(thin, 4).agg(F.sum("id")).collect()[0][0] == sum(range(1000))
+def test_building_a_query_starts_no_count_and_adds_no_shuffle_of_facts(spark, data_dir):
+    plan = _plan(q.entries_with_country(spark, os.path.join(data_dir, "sf0.001")))
+    assert "RoundRobin" not in plan
+
+
+def test_earlier_results_stay_readable(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = q.enriched_entries(spark, folder)
+    n = q.enriched_entries(spark, folder).count()
+    assert first.count() == n > 0
 
 
 def test_shared_report_scans_facts_once(spark, data_dir):

@@ -325,3 +325,12 @@ def test_group_sum_and_count_null_keys(spark):
     assert {r["k"] for r in kept} == {"A", "B", None}
     counts = {r["k"]: r["n"] for r in summaries.group_count(df, ["k"], drop_null_keys=True).collect()}
     assert counts == {"A": 3, "B": 1}
+
+
+@pytest.mark.parametrize("df", [10, 10_000, 1_000_000])
+def test_chi_square_tail_at_the_median(spark, df):
+    from podium.functions.distributions import gamma_q_sql
+
+    median = df * (1 - 2 / (9 * df)) ** 3
+    tail = spark.range(1).selectExpr(f"{gamma_q_sql(df / 2, median / 2)} AS q").first()["q"]
+    assert tail == pytest.approx(0.5, abs=1e-3)
