@@ -196,6 +196,32 @@ def delegation_sizes_by_entries(
     )
 
 
+def delegation_report_by_entries(
+    entries: DataFrame, codes: DataFrame, profiles: DataFrame, medals: DataFrame
+) -> DataFrame:
+    """Delegation over all entries beside GDP and medals, largest first.
+
+    Answers whether wealthier countries send more athletes and whether larger
+    delegations win more. Countries without a profile or a medal stay.
+    """
+    sizes = delegation_sizes_by_entries(entries, codes).drop("position").where(F.col("country").isNotNull())
+    colours = ["gold", "silver", "bronze", "medals"]
+    joined = (
+        sizes.join(profiles.select("country", "gdp_per_capita", "gdp_total"), "country", "left")
+        .join(medal_table(medals), "country", "left")
+        .fillna(0, subset=colours)
+    )
+    return with_position(
+        joined,
+        [
+            F.col("avg_delegation").desc(),
+            F.col("gdp_per_capita").desc_nulls_last(),
+            F.col("gdp_total").desc_nulls_last(),
+            F.col("country").asc(),
+        ],
+    )
+
+
 def unmatched_countries(medals: DataFrame, profiles: DataFrame) -> DataFrame:
     """Medal-winning countries with no profile (and the null-country group),
     with the medal rows the GDP join loses."""

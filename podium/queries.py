@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium.operators.joins import unmatched_keys
 from podium.operators.stats import regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
-from podium.plans import batch, exploration, ingest, reports, sql_views
+from podium.plans import batch, exploration, ingest, people, reports, sql_views
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
 from podium.plans.cleaning import clean_profiles as _clean_profiles
@@ -121,6 +121,19 @@ def delegation_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delegation_sizes(_medals(spark, folder))
 
 
+def delegation_report_by_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delegation over all entries, with GDP and medals."""
+    s = read_sources(spark, folder)
+    return reports.delegation_report_by_entries(
+        s.entries, _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles), _medals(spark, folder)
+    )
+
+
+def athlete_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every athlete's games, years and medals."""
+    return people.athlete_careers(_entries(spark, folder))
+
+
 def delegation_vs_gdp(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delegation_vs_gdp(_medals(spark, folder), _profiles(spark, folder))
 
