@@ -35,12 +35,14 @@ def contingency_cells(
     by: Sequence[str] = (),
     row_levels: Sequence | None = None,
     col_levels: Sequence | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Observed count for every (row, col) cell of each ``by`` group.
 
     Cells absent from the data are present with count 0. The levels are the
     values found in the group, or the given ``row_levels`` / ``col_levels``.
-    Rows with a null row, column or group value are not counted.
+    Rows with a null row, column or group value are not counted. If ``df`` is
+    counted already, ``weight`` names the column with its counts.
 
     The facts are reduced to one count per present cell (partially on each
     task). The cells of a group, a number bounded by its levels, are then
@@ -52,7 +54,7 @@ def contingency_cells(
     keep = F.lit(True)
     for c in [row, col, *by]:
         keep = keep & F.col(c).isNotNull()
-    observed = df.where(keep).groupBy(*by, row, col).agg(F.count(F.lit(1)).alias("observed"))
+    observed = df.where(keep).groupBy(*by, row, col).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("observed"))
     group = Window.partitionBy(*by)
     present = F.struct(F.struct(F.col(row).alias("r"), F.col(col).alias("c")).alias("k"), F.col("observed").alias("n"))
     gathered = observed.select(
@@ -86,11 +88,12 @@ def _cells_with_statistic(
     row_levels: Sequence | None,
     col_levels: Sequence | None,
     correction: bool,
+    weight: str | None = None,
 ) -> DataFrame:
     # The group-wide window comes first: its partitioning by the group
     # columns also serves the row and column margins, so no window below
     # adds a shuffle.
-    cells = contingency_cells(df, row, col, by, row_levels, col_levels)
+    cells = contingency_cells(df, row, col, by, row_levels, col_levels, weight)
     group = Window.partitionBy(*by)
     with_n = cells.withColumn("_n", F.sum("observed").over(group))
     with_margins = with_n.select(
@@ -136,6 +139,7 @@ def chi_square_cells(
     col_levels: Sequence | None = None,
     correction: bool = True,
     alpha: float = SIGNIFICANCE,
+    weight: str | None = None,
 ) -> DataFrame:
     """Pearson's test of independence, one row per cell.
 
@@ -151,7 +155,7 @@ def chi_square_cells(
     sums over it.
     """
     by = list(by)
-    cells = _cells_with_statistic(df, row, col, by, row_levels, col_levels, correction)
+    cells = _cells_with_statistic(df, row, col, by, row_levels, col_levels, correction, weight)
     return cells.withColumn(
         "p_value", chi2_sf("chi2", "dof")
     ).withColumn("reject", F.col("p_value") < F.lit(alpha))
@@ -196,6 +200,8 @@ def _moments(y: Column, x: Column, prefix: str) -> list[Column]:
         F.regr_sxx(y, x).alias(f"{prefix}sxx"),
         F.regr_sxy(y, x).alias(f"{prefix}sxy"),
         F.regr_syy(y, x).alias(f"{prefix}syy"),
+        F.min(F.when(y.isNotNull(), x)).alias(f"{prefix}least"),
+        F.max(F.when(y.isNotNull(), x)).alias(f"{prefix}most"),
     ]
 
 
@@ -205,7 +211,7 @@ def line_moments(
     by: Sequence[str] = (),
     log_x: bool = False,
 ) -> DataFrame:
-    """Count, means and centred sums for each (x, y) pair, one row per pair.
+    """Count, means, centred sums and range of x for each (x, y) pair, one row per pair.
 
     All pairs share one aggregation pass. With ``log_x`` the fit is on
     ``ln(x)``; pairs with x <= 0 have no logarithm and drop out.
@@ -222,7 +228,7 @@ def line_moments(
         F.struct(
             F.lit(x).alias("x"),
             F.lit(y).alias("y"),
-            *[F.col(f"_{i}_{m}").alias(m) for m in ("n", "mx", "my", "sxx", "sxy", "syy")],
+            *[F.col(f"_{i}_{m}").alias(m) for m in ("n", "mx", "my", "sxx", "sxy", "syy", "least", "most")],
         )
         for i, (x, y) in enumerate(pairs)
     ]
@@ -515,9 +521,27 @@ def regression_band(
     s * sqrt(1/n + (x - mean x)^2 / Sxx)``, t the Student quantile with n-2
     degrees of freedom. Band ends are null below three points.
     """
-    fits = _fit_columns()
     moments = line_moments(df, [(x, y) for y in ys])
+    bands = _bands(moments, F.lit(float(grid_from)), F.lit(float(grid_to)), points, level)
+    return bands.select("y", "k", F.col("x_value").alias("x"), "fitted", "lower", "upper")
+
+
+def trend_bands(df: DataFrame, pairs: Sequence[tuple[str, str]], points: int = 100, level: float = 0.95) -> DataFrame:
+    """Fitted line and confidence band of each ``(x, y)`` pair over the range of x.
+
+    Columns ``x``, ``y``, ``k`` (0 to ``points`` - 1), ``x_value``, ``fitted``,
+    ``lower`` and ``upper``, as in ``regression_band``. Points without x or y
+    don't count; a pair without any point has no rows, and one with constant
+    x has no line.
+    """
+    moments = line_moments(df, pairs).where("n > 0")
+    return _bands(moments, F.col("least"), F.col("most"), points, level)
+
+
+def _bands(moments: DataFrame, grid_from: Column, grid_to: Column, points: int, level: float) -> DataFrame:
+    fits = _fit_columns()
     fit = moments.select(
+        F.col("x").alias("_x"),
         "y",
         "n",
         "mx",
@@ -525,6 +549,8 @@ def regression_band(
         fits["slope"].alias("slope"),
         fits["intercept"].alias("intercept"),
         fits["sse"].alias("sse"),
+        grid_from.alias("_from"),
+        grid_to.alias("_to"),
     )
     # One critical value per fit, before the grid multiplies the rows.
     fit = fit.withColumn("_crit", F.when(F.col("n") >= 3, t_quantile(0.5 + level / 2.0, "n - 2")))
@@ -532,8 +558,7 @@ def regression_band(
         "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
     ).withColumn(
         "x",
-        F.lit(float(grid_from))
-        + F.lit(float(grid_to - grid_from)) * F.col("k").cast("double") / F.lit(float(max(points - 1, 1))),
+        F.col("_from") + (F.col("_to") - F.col("_from")) * F.col("k").cast("double") / F.lit(float(max(points - 1, 1))),
     )
     n = F.col("n").cast("double")
     s = F.sqrt(F.try_divide(F.col("sse"), n - F.lit(2.0)))
@@ -543,9 +568,10 @@ def regression_band(
     fitted = F.col("intercept") + F.col("slope") * F.col("x")
     banded = grid.withColumn("fitted", fitted).withColumn("_half", half)
     return banded.select(
+        F.col("_x").alias("x"),
         "y",
         F.col("k").cast("int").alias("k"),
-        "x",
+        F.col("x").alias("x_value"),
         "fitted",
         (F.col("fitted") - F.col("_half")).alias("lower"),
         (F.col("fitted") + F.col("_half")).alias("upper"),

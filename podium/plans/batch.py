@@ -10,13 +10,16 @@ the scan to run again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.operators.stats import fit_lines
-from podium.session import run_together
+from podium.operators.stats import fit_lines, trend_bands
 from podium.plans.cleaning import clean_codes, clean_profiles
+from podium.plans.ingest import merge_delivery, parse_lines, quarantine
 from podium.plans.reports import (
     country_summary,
     country_year_tally,
@@ -25,7 +28,7 @@ from podium.plans.reports import (
     medal_entries,
     medals_vs_gdp_from,
 )
-from podium.session import ensure_checkpoint_dir
+from podium.session import ensure_checkpoint_dir, run_together
 from podium.sources.delimited import read_headerless_tsv
 from podium.sources.sinks import write_tsv_parts, write_tsv_single
 from podium.sources.tables import Sources
@@ -73,6 +76,18 @@ TREND_FITS = {
 }
 
 
+DELEGATION_BY_ENTRIES = "delegation_report_by_entries"
+FEMALE_ENTRIES = "female_entries_by_country"
+
+# The lines drawn with a confidence band, as (x, y) pairs.
+BAND_FITS = {
+    FEMALE_ENTRIES: [("female_entries", "gdp_per_capita")],
+    MEDALS_VS_GDP: TREND_FITS[MEDALS_VS_GDP],
+    DELEGATION_VS_MEDALS: TREND_FITS[DELEGATION_VS_MEDALS],
+    DELEGATION_BY_ENTRIES: [("avg_delegation", "gdp_per_capita"), ("avg_delegation", "gdp_total")],
+}
+
+
 def build_reports(sources: Sources, spark: SparkSession | None = None) -> dict[str, DataFrame]:
     """The three ranked reports, all cut from one checkpointed summary."""
     codes = clean_codes(sources.codes, sources.aliases)
@@ -113,6 +128,32 @@ def country_medal_reports(spark: SparkSession, sources: Sources, out_dir: str) -
     return reports[MEDALS_VS_GDP]
 
 
+def refresh_reports(spark: SparkSession, table_path: str, lines: DataFrame, sources: Sources, out_dir: str) -> DataFrame:
+    """Take in a delivery and rebuild the reports from the merged entries.
+
+    ``table_path`` is the entries table, which keeps the delivery; the other
+    tables come from ``sources``. Refused lines go to ``quarantine`` and the
+    reports to ``reports`` under ``out_dir``, in place of earlier ones. Every
+    step gives the same result when it is repeated, so the job can simply run
+    again after a failure. Returns the medals-and-GDP report.
+    """
+    quarantine(parse_lines(lines)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    merged = merge_delivery(spark, table_path, lines)
+    return country_medal_reports(spark, replace(sources, entries=merged), f"{out_dir}/reports")
+
+
+def trend_line_bands(reports: dict[str, DataFrame], points: int = 100) -> DataFrame:
+    """Fitted lines with 95% bands over each report's own range of x.
+
+    ``reports`` holds the tables that ``BAND_FITS`` names.
+    """
+    parts = [
+        trend_bands(reports[name], pairs, points).select(F.lit(name).alias("report"), "*")
+        for name, pairs in BAND_FITS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_report_parts(report: DataFrame, path: str, name: str = MEDALS_VS_GDP) -> None:
     """Write a report as part files (no single-file ordering)."""
     write_tsv_parts(report, path, REPORT_COLUMNS[name], REPORT_DECIMALS)

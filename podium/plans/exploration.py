@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.distributions import t_quantile_duckdb_sql
@@ -28,7 +28,16 @@ from podium.functions.text import (
     outcome,
 )
 from podium.operators.joins import enrich
-from podium.operators.stats import chi_square_cells, chi_square_test, fit_lines, ols_coefficients, ols_diagnostics, ols_summary
+from podium.operators.logistic import logistic_odds
+from podium.operators.stats import (
+    chi_square_cells,
+    chi_square_test,
+    contingency_cells,
+    fit_lines,
+    ols_coefficients,
+    ols_diagnostics,
+    ols_summary,
+)
 from podium.operators.summaries import bootstrap_share_interval, crosstab, group_count, mean_interval, shares
 from podium.plans.cleaning import CLEAN_DIMENSIONS_SQL as _DIMS
 from podium.plans.reports import with_position
@@ -200,12 +209,13 @@ def win_association_by_sport(enriched: DataFrame) -> DataFrame:
     return chi_square_test(sport_cohort_rows(enriched, None), "outcome", "in_cohort", ["sport"])
 
 
-def cohort_study_rows(enriched: DataFrame, sport: str = DRILL_SPORT) -> DataFrame:
-    """The rows of the three cohort tests, tagged by ``test``, from one scan.
+def cohort_study_counts(enriched: DataFrame, sport: str = DRILL_SPORT) -> DataFrame:
+    """The counted rows of the three cohort tests, tagged by ``test``.
 
-    Each entry yields its Asia and Africa rows, and its Africa row within the
-    sport when it is a complete row of that sport; a generator emits them, so
-    the entries are read once rather than once per test.
+    The entries are counted once, by outcome, region and whether they are
+    complete rows of ``sport``. The tests then share these few rows: each
+    belongs to the Asia and Africa tests, and to the one within the sport if
+    it is complete.
     """
     complete = (
         F.col("country").isNotNull()
@@ -213,22 +223,66 @@ def cohort_study_rows(enriched: DataFrame, sport: str = DRILL_SPORT) -> DataFram
         & F.col("sport").isNotNull()
         & F.col("event").isNotNull()
     )
-    label = outcome("medal")
-    in_africa = membership_flag("world_region", AFRICA_LABELS)
+    drilled = F.coalesce(complete & (F.col("sport") == F.lit(sport)), F.lit(False))
+    keys = ["outcome", "world_region", "drilled"]
+    counted = (
+        enriched.select(outcome("medal").alias("outcome"), "world_region", drilled.alias("drilled"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )
+    tests = [
+        (F.lit("asia"), ASIA_LABELS),
+        (F.lit("africa"), AFRICA_LABELS),
+        (F.when(F.col("drilled"), F.lit("africa_athletics")), AFRICA_LABELS),
+    ]
     tagged = F.array(
-        F.struct(F.lit("asia").alias("test"), label.alias("outcome"),
-                 membership_flag("world_region", ASIA_LABELS).alias("in_cohort"), F.lit(True).alias("keep")),
-        F.struct(F.lit("africa").alias("test"), label.alias("outcome"), in_africa.alias("in_cohort"),
-                 F.lit(True).alias("keep")),
-        F.struct(F.lit("africa_athletics").alias("test"), label.alias("outcome"), in_africa.alias("in_cohort"),
-                 (complete & (F.col("sport") == F.lit(sport))).alias("keep")),
+        *[F.struct(t.alias("test"), membership_flag("world_region", labels).alias("in_cohort")) for t, labels in tests]
     )
-    rows = enriched.select(F.inline(F.filter(tagged, lambda r: r["keep"])))
-    return rows.select("test", "outcome", "in_cohort")
+    return counted.select("outcome", "entries", F.inline(tagged)).where("test IS NOT NULL")
 
 
 def cohort_association_cells(enriched: DataFrame) -> DataFrame:
-    return cohort_test(cohort_study_rows(enriched), ["test"])
+    return chi_square_cells(cohort_study_counts(enriched), "outcome", "in_cohort", ["test"], weight="entries")
+
+
+def cohort_outcome_shares(enriched: DataFrame) -> DataFrame:
+    """Shares of medal outcome by cohort, for each of the three cohort tests.
+
+    Per cell: its count ``n``, the outcome's share of all rows, the cohort's
+    share of the outcome, the outcome's share of the cohort, and the cell's
+    share of all rows.
+    """
+    cells = contingency_cells(cohort_study_counts(enriched), "outcome", "in_cohort", ["test"], weight="entries")
+
+    def total(*keys: str):
+        return F.sum("observed").over(Window.partitionBy("test", *keys))
+
+    n = F.col("observed")
+    return cells.select(
+        "test",
+        "outcome",
+        "in_cohort",
+        n.alias("n"),
+        F.try_divide(total("outcome"), total()).alias("outcome_share"),
+        F.try_divide(n, total("outcome")).alias("cohort_share_in_outcome"),
+        F.try_divide(n, total("in_cohort")).alias("outcome_share_in_cohort"),
+        F.try_divide(n, total()).alias("joint_share"),
+    )
+
+
+def medal_odds_model(enriched: DataFrame) -> DataFrame:
+    """Odds of winning a medal by cohort and wealth, over all entries.
+
+    A logistic model with indicators for countries in Asia and in Africa and
+    the logarithm of GDP per head. Entries without a GDP are left out.
+    """
+    rows = enriched.where("gdp_per_capita > 0").select(
+        is_medal("medal").alias("won"),
+        membership_flag("world_region", ASIA_LABELS).cast("double").alias("from_asia"),
+        membership_flag("world_region", AFRICA_LABELS).cast("double").alias("from_africa"),
+        F.ln("gdp_per_capita").alias("ln_gdp_per_capita"),
+    )
+    return logistic_odds(rows, "won", ["from_asia", "from_africa", "ln_gdp_per_capita"])
 
 
 def cohort_association_summary(cells: DataFrame) -> DataFrame:
@@ -332,18 +386,27 @@ def entries_quality_report(
 ) -> DataFrame:
     """One row per check with its count, over all years.
 
-    The entries are read once: identical rows are grouped first (copies of a
-    row collapse within each task before the shuffle, so even a row repeated
-    a million times costs one shuffled record per task), and every check is
-    then a count weighted by the number of copies, over the distinct rows
-    joined to the lookups (two broadcast joins).
+    The entries are read once and joined to the lookups. Each row is then
+    reduced to what the checks need and a digest, by which identical rows are
+    counted, so no other column is shuffled. Copies of a row collapse within
+    each task first.
     """
-    copies = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("_c"))
     lookup = raw_codes.select("noc").distinct().join(codes, "noc", "left").select(
             "noc", F.lit(True).alias("_known"), "country"
         )
     profile_keys = profiles.select("country", F.lit(True).alias("_has_profile")).where(F.col("country").isNotNull())
-    joined = copies.join(lookup, "noc", "left").join(profile_keys, "country", "left")
+    # JSON leaves null fields out, so a null and any text differ.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*entries.columns)), 256))
+    medal = F.when(F.col("medal").isin("NA", *MEDAL_COLOURS) | F.col("medal").isNull(), F.col("medal")).otherwise("other")
+    traits = ["_known", "country", "_has_profile", "age", "medal"]
+    joined = (
+        entries.withColumn("_digest", digest)
+        .join(lookup, "noc", "left")
+        .join(profile_keys, "country", "left")
+        .select("_digest", "_known", "country", "_has_profile", "age", medal.alias("medal"))
+        .groupBy("_digest", *traits)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
     m = F.col("medal")
     c = F.col("_c")
 

@@ -8,13 +8,14 @@ invalid record goes to a quarantine table with the first rule it breaks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.functions.text import MEDAL_COLOURS, NA_TEXT
 from podium.session import ensure_checkpoint_dir
-from podium.sources.delimited import FIELDS, HEADER, parsed_once
+from podium.sources.delimited import FIELDS, HEADER, MISFIT, parsed_once, text_field
 from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA, ENTRY_COLUMNS
 
 # Key that names one entry: an athlete in one event of one games.
@@ -33,11 +34,11 @@ def _rule(c: Column, pattern: str) -> Column:
     return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
-def rejection_reason(record: Column, count: Column) -> Column:
+def rejection_reason(record: Column) -> Column:
     """The first validation rule a record breaks, or null when it is valid."""
     r = record
     return (
-        F.when(count != F.lit(len(HEADER)), F.lit("field_count"))
+        F.when(r[MISFIT].isNotNull(), F.lit("field_count"))
         .when(~_rule(r["id"], _DIGITS) | r["id"].try_cast("bigint").isNull(), F.lit("id_not_integer"))
         .when(~_rule(r["year"], _YEAR), F.lit("year_not_four_digits"))
         .when(
@@ -54,13 +55,11 @@ def rejection_reason(record: Column, count: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their parsed record, field count and rejection reason.
+    """Lines with their parsed record and rejection reason.
     Header lines (first field ``ID``) are dropped."""
-    parsed = parsed_once(
-        lines, ["line_id", "file_name", "line_no", "received_at", "line"], with_count=True
-    )
+    parsed = parsed_once(lines, ["line_id", "file_name", "line_no", "received_at", "line"])
     body = parsed.where(F.col("_r.id").isNull() | (F.col("_r.id") != F.lit(HEADER[0])))
-    return body.withColumn("reason", rejection_reason(F.col("_r"), F.col("_fields")))
+    return body.withColumn("reason", rejection_reason(F.col("_r")))
 
 
 def typed_entries(parsed: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def typed_entries(parsed: DataFrame) -> DataFrame:
     r = F.col("_r")
     cols = []
     for f, name in zip(FIELDS, ENTRY_COLUMNS):
-        c = r[f]
+        c = text_field(r, f)
         if name == "athlete_id":
             c = c.try_cast("bigint")
         elif name in ("age", "year"):
@@ -139,31 +138,66 @@ def write_entries_table(entries: DataFrame, table_path: str) -> None:
     _partitioned(entries).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
 
 
+_STORED_SCHEMA = T.StructType([*ATHLETE_ENTRIES_SCHEMA.fields, T.StructField(PARTITION, T.StringType())])
+
+
 def read_entries_table(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = T.StructType([*ATHLETE_ENTRIES_SCHEMA.fields, T.StructField(PARTITION, T.StringType())])
-    return spark.read.schema(schema).parquet(table_path).select(*ENTRY_COLUMNS)
+    return spark.read.schema(_STORED_SCHEMA).parquet(table_path).select(*ENTRY_COLUMNS)
+
+
+def staged_path(table_path: str) -> str:
+    """Where a merge keeps the partitions it is about to replace."""
+    return f"{table_path.rstrip('/')}-staged"
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """True if the last write to ``path`` ran to its end."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def apply_staged(spark: SparkSession, table_path: str) -> None:
+    """Put staged partitions in the place of the table's own.
+
+    Replacing them twice does no harm, so this also finishes a merge that was
+    interrupted here. An incomplete stage is ignored: the table is still as
+    it was then. Afterwards the stage is empty.
+    """
+    staged = staged_path(table_path)
+    if not _is_complete(spark, staged):
+        return
+    (
+        spark.read.schema(_STORED_SCHEMA)
+        .parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(table_path)
+    )
+    nothing = spark.createDataFrame([], _STORED_SCHEMA)
+    nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(staged)
 
 
 def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> DataFrame:
     """Upsert the valid records of a delivery into the entries table in place.
 
-    Only the games partitions the delivery touches are read and rewritten
-    (dynamic partition overwrite). The rewritten partitions are checkpointed
-    first, which ends their dependence on the files about to be replaced.
-    Applying the same delivery twice leaves the same table.
+    Only the games partitions the delivery touches are read and rewritten.
+    They are written beside the table first and replace the old ones from
+    there, so a merge that stops midway loses nothing: the next one finishes
+    it before it begins. Applying the same delivery twice leaves the same
+    table.
     """
+    apply_staged(spark, table_path)
     valid, _ = ingest(lines)
     delivered = latest_per_key(valid)
     ensure_checkpoint_dir(spark)
     delivered = delivered.checkpoint(eager=True)
     touched = delivered.select("games").distinct()
     current = read_entries_table(spark, table_path).join(touched, "games", "left_semi")
-    rewritten = merged_entries(current, delivered).checkpoint(eager=True)
-    (
-        _partitioned(rewritten)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(table_path)
-    )
+    rewritten = _partitioned(merged_entries(current, delivered)).write.mode("overwrite")
+    rewritten.option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(staged_path(table_path))
+    apply_staged(spark, table_path)
     return read_entries_table(spark, table_path)

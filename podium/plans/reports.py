@@ -249,6 +249,45 @@ def medal_table_by_games(entries: DataFrame, codes: DataFrame) -> DataFrame:
     ).select("games", "year", "season", "country", "gold", "silver", "bronze", "medals")
 
 
+def host_effect(entries: DataFrame, codes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Medal rows of the host country at each games it hosted, against its
+    average at the games of that season held elsewhere.
+
+    One row per games in ``entries`` whose host country is known: ``games,
+    season, country, home_medals, other_games, other_average, effect``. The
+    entries are counted once per games and country; all else works on these
+    counts. Only games at which the country has entries count as others.
+    """
+    lookup = codes.select("noc", "country")
+    tally = (
+        entries.join(lookup, "noc", "left")
+        .groupBy("games", "season", "country")
+        .agg(F.count_if(medal_rows("medal")).alias("medals"))
+    )
+    host = hosts.join(lookup, "noc").where("country IS NOT NULL").select("games", F.col("country").alias("host"))
+    placed = tally.join(host, "games", "left")
+    away = (
+        placed.where("country IS NOT NULL AND (host IS NULL OR host != country)")
+        .groupBy("season", "country")
+        .agg(F.count(F.lit(1)).alias("other_games"), F.sum("medals").alias("other_medals"))
+    )
+    home = (
+        placed.where("host IS NOT NULL")
+        .groupBy("games", "season", F.col("host").alias("country"))
+        .agg(F.coalesce(F.sum(F.when(F.col("country") == F.col("host"), F.col("medals"))), F.lit(0)).alias("home_medals"))
+    )
+    average = F.try_divide(F.col("other_medals").cast("double"), F.col("other_games").cast("double"))
+    return home.join(away, ["season", "country"], "left").select(
+        "games",
+        "season",
+        "country",
+        "home_medals",
+        F.coalesce("other_games", F.lit(0)).alias("other_games"),
+        average.alias("other_average"),
+        (F.col("home_medals") - average).alias("effect"),
+    )
+
+
 def delegation_headcount(
     entries: DataFrame, codes: DataFrame, relative_error: float = 0.02
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from podium.sources.tables import (
     COUNTRY_ALIASES,
     COUNTRY_PROFILES,
     ENTRY_LINES,
+    GAMES_HOSTS,
     NOC_CODES,
     read_sources,
     read_table,
@@ -129,6 +130,34 @@ def delegation_report_by_entries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def host_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Medal rows of host countries at home against their average elsewhere."""
+    s = read_sources(spark, folder)
+    return reports.host_effect(s.entries, _clean_codes(s.codes, s.aliases), read_table(spark, folder, GAMES_HOSTS))
+
+
+def trend_line_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine fitted lines with confidence bands over the range of the data."""
+    return batch.trend_line_bands(
+        {
+            batch.FEMALE_ENTRIES: female_entries_by_country(spark, folder),
+            batch.MEDALS_VS_GDP: medals_vs_gdp(spark, folder),
+            batch.DELEGATION_VS_MEDALS: delegation_vs_medals(spark, folder),
+            batch.DELEGATION_BY_ENTRIES: delegation_report_by_entries(spark, folder),
+        }
+    )
+
+
+def cohort_outcome_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Medal outcome by regional cohort, as shares."""
+    return exploration.cohort_outcome_shares(_enriched(spark, folder))
+
+
+def medal_odds_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether athletes from Asia or Africa win less often at equal wealth."""
+    return exploration.medal_odds_model(_enriched(spark, folder))
+
+
 def athlete_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Every athlete's games, years and medals."""
     return people.athlete_careers(_entries(spark, folder))
@@ -441,6 +470,10 @@ def entries_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["entries"])
 
 
+#: Files that one batch of the ingest stream takes; a backlog is worked off batch by batch.
+FILES_PER_BATCH = 1000
+
+
 def entry_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest stream over the line table until it has caught up."""
     out = job_dir(spark, "entry_lines_stream_ingest", folder)
@@ -449,6 +482,7 @@ def entry_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
         stream_ingest.exact_glob(table_path(folder, ENTRY_LINES)),
         f"{out}/tables",
         f"{out}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     query.awaitTermination()
     entries, _ = stream_ingest.read_ingested(spark, f"{out}/tables")

@@ -8,7 +8,7 @@ quote, and commas inside quotes are text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ FIELDS = tuple(h.lower() for h in HEADER)
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# A double-quoted field, doubled quotes included.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+#: Where the parser puts a record that has too few or too many fields.
+MISFIT = "misfit"
 
 
 def parse_record(line: str | Column, fields: Sequence[str] = FIELDS) -> Column:
@@ -44,29 +44,33 @@ def parse_record(line: str | Column, fields: Sequence[str] = FIELDS) -> Column:
 
     Missing trailing fields are null, extra fields are ignored, quotes are
     removed and doubled quotes undone. Nothing is trimmed. An empty field is
-    null.
+    null here; ``text_field`` tells it from a missing one. ``misfit`` holds
+    the record if it doesn't have exactly these fields, as the parser itself
+    counts them, stray quotes included.
     """
     line = F.col(line) if isinstance(line, str) else line
-    schema = ", ".join(f"`{f}` STRING" for f in fields)
-    return F.from_csv(line, schema, _CSV_OPTIONS)
+    schema = ", ".join(f"`{f}` STRING" for f in (*fields, MISFIT))
+    return F.from_csv(line, schema, {**_CSV_OPTIONS, "columnNameOfCorruptRecord": MISFIT})
 
 
-def field_count(line: str | Column) -> Column:
-    """Number of fields in a CSV record: commas outside quotes, plus one."""
-    line = F.col(line) if isinstance(line, str) else line
-    bare = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + F.lit(1)
+def text_field(record: Column, name: str, fields: Sequence[str] = FIELDS) -> Column:
+    """A field of a parsed record, with an empty one as empty text.
+
+    Empty fields at the end of a record that is too short count as missing,
+    and so do all fields of a record without any text.
+    """
+    present = record[MISFIT].isNull() & F.coalesce(*[record[f] for f in fields]).isNotNull()
+    if later := [record[f] for f in fields[fields.index(name) + 1 :]]:
+        present = present | F.coalesce(*later).isNotNull()
+    return F.coalesce(record[name], F.when(present, F.lit("")))
 
 
-def parsed_once(lines: DataFrame, keep: list[str], line_col: str = "line", with_count: bool = False) -> DataFrame:
-    """``keep`` columns plus the parsed record ``_r`` (and ``_fields``, the
-    field count). The parse sits in a generator, so the optimizer cannot
-    copy it into every later reference to a field: each line is parsed once.
+def parsed_once(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """``keep`` columns plus the parsed record ``_r``. The parse sits in a
+    generator, so the optimizer cannot copy it into every later reference to
+    a field: each line is parsed once.
     """
-    parts = [parse_record(line_col).alias("_r")]
-    if with_count:
-        parts.append(field_count(line_col).alias("_fields"))
-    return lines.select(*keep, F.inline(F.array(F.struct(*parts))))
+    return lines.select(*keep, F.inline(F.array(F.struct(parse_record(line_col).alias("_r")))))
 
 
 def scan_strings(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -76,7 +80,7 @@ def scan_strings(lines: DataFrame, line_col: str = "line", id_col: str = "line_i
     """
     parsed = parsed_once(lines.withColumnRenamed(id_col, "line_id"), ["line_id"], line_col)
     return parsed.where(F.col("_r.id").isNull() | (F.col("_r.id") != F.lit(HEADER[0]))).select(
-        "line_id", *[F.col(f"_r.{f}").alias(f) for f in FIELDS]
+        "line_id", *[text_field(F.col("_r"), f).alias(f) for f in FIELDS]
     )
 
 
@@ -102,6 +106,36 @@ def scan_typed(lines: DataFrame, line_col: str = "line", id_col: str = "line_id"
     return strings.select(*cols)
 
 
+def read_headed_csv(
+    spark: SparkSession, path: str, headers: Mapping[str, str], schema: T.StructType, line_breaks: bool = True
+) -> DataFrame:
+    """Read CSV files that name their columns in a header line.
+
+    ``headers`` maps each header to the column of ``schema`` that it fills.
+    Columns are found by header, in any order; others are ignored. ``NA`` and
+    empty fields are null, quoted or not, and so is text in a number column.
+    All other text stays as it is. Lines may end in a line feed, a carriage
+    return or both. If ``path`` is a folder, its files share one header.
+
+    Quoted values may hold line breaks, so each file is read in one task.
+    Where none does, ``line_breaks=False`` lets Spark split large files.
+    """
+    options = {**_CSV_OPTIONS, "header": True, "multiLine": line_breaks}
+    found = spark.read.options(**options).csv(path).columns
+    missing = [h for h in headers if h not in found]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(found))])
+    rows = spark.read.schema(places).options(**options).csv(path)
+    header_of = {column: header for header, column in headers.items()}
+    return rows.select(
+        *[
+            missing_to_null(F.col(f"c{found.index(header_of[f.name])}")).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_headerless_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read tab-separated text with no header; names and types by position.
 

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from podium.sources.delimited import HEADER, read_headed_csv
 
 ATHLETE_ENTRIES = "athlete_entries"
 NOC_CODES = "noc_codes"
 COUNTRY_PROFILES = "country_profiles"
 COUNTRY_ALIASES = "country_aliases"
 ENTRY_LINES = "entry_lines"
+GAMES_HOSTS = "games_hosts"
 
 ATHLETE_ENTRIES_SCHEMA = T.StructType(
     [
@@ -74,16 +76,38 @@ ENTRY_LINES_SCHEMA = T.StructType(
     ]
 )
 
+GAMES_HOSTS_SCHEMA = T.StructType(
+    [
+        T.StructField("games", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("noc", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     ATHLETE_ENTRIES: ATHLETE_ENTRIES_SCHEMA,
     NOC_CODES: NOC_CODES_SCHEMA,
     COUNTRY_PROFILES: COUNTRY_PROFILES_SCHEMA,
     COUNTRY_ALIASES: COUNTRY_ALIASES_SCHEMA,
     ENTRY_LINES: ENTRY_LINES_SCHEMA,
+    GAMES_HOSTS: GAMES_HOSTS_SCHEMA,
 }
 
 ENTRY_COLUMNS = [f.name for f in ATHLETE_ENTRIES_SCHEMA.fields]
 
+#: Headers of the tables as CSV files, and the columns they fill.
+CSV_HEADERS = {
+    ATHLETE_ENTRIES: dict(zip(HEADER, ENTRY_COLUMNS, strict=True)),
+    NOC_CODES: {"NOC": "noc", "region": "region", "notes": "notes"},
+    COUNTRY_PROFILES: {
+        "Country": "country",
+        "Region": "world_region",
+        "Population": "population",
+        "Area": "area_sq_mi",
+        "GDP ($ per capita)": "gdp_per_capita",
+    },
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder`` (one parquet per table)."""
@@ -113,3 +137,13 @@ def read_sources(spark: SparkSession, folder: str) -> Sources:
         profiles=read_table(spark, folder, COUNTRY_PROFILES),
         aliases=read_table(spark, folder, COUNTRY_ALIASES),
     )
+
+
+def read_csv_sources(spark: SparkSession, folder: str, aliases: DataFrame) -> Sources:
+    """Entries, code lookup and profiles from the headed CSV files in
+    ``folder`` (``athlete_entries.csv`` and so on), with ``aliases`` as given."""
+    tables = (
+        read_headed_csv(spark, f"{folder.rstrip('/')}/{name}.csv", CSV_HEADERS[name], SCHEMAS[name])
+        for name in (ATHLETE_ENTRIES, NOC_CODES, COUNTRY_PROFILES)
+    )
+    return Sources(*tables, aliases)

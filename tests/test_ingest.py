@@ -75,9 +75,30 @@ def test_ingest_validates_and_quarantines(spark):
     }
 
 
-def test_field_count_ignores_quoted_commas(spark):
-    df = spark.createDataFrame([('a,"b,c",d',), ('"x""y",z',), ("",)], "line string")
-    assert [r[0] for r in df.select(delimited.field_count("line")).collect()] == [3, 2, 1]
+def test_records_with_another_number_of_fields_are_misfits(spark):
+    # Made-up records of three fields, with a quoted comma, stray quotes and empty fields.
+    lines = ['a,"b,c",d', 'a,6" tall,"d,e"', 'a,,""', '"x""y",z', "a,b,c,d", ""]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    record = delimited.parse_record("line", ["p", "q", "r"]).alias("_r")
+    parsed = df.select("i", F.inline(F.array(F.struct(record)))).orderBy("i")
+    assert [r["_r"]["misfit"] is None for r in parsed.collect()] == [True, True, True, False, False, True]
+    text = parsed.select(*[delimited.text_field(F.col("_r"), f, ["p", "q", "r"]) for f in "pqr"]).collect()
+    assert [tuple(r) for r in text[:4]] == [("a", "b,c", "d"), ("a", '6" tall', "d,e"), ("a", "", ""), ('x"y', "z", None)]
+    assert tuple(text[5]) == (None, None, None)
+
+
+def test_stray_quotes_and_empty_text_are_valid(spark):
+    # Made-up records with a quote inside a bare field and with empty team names.
+    rows = [
+        (2, '7,Al 6" tall,M,24,Aria,ARI,1988 Summer,1988,Summer,Port,Rowing,"Rowing, Men",NA'),
+        (3, '8,"Bo","M",30,"","ARI","1988 Summer",1988,"Summer",,"Rowing","Rowing, Men","Gold"'),
+        (4, '9,"Cy","M",,"","ARI","1988 Summer",1988,"Summer","Port","Rowing","Rowing, Men","NA"'),
+    ]
+    valid, bad = ingest.ingest(lines_frame(spark, rows))
+    got = {r["athlete_id"]: r for r in valid.collect()}
+    assert got[7]["name"] == 'Al 6" tall' and got[7]["event"] == "Rowing, Men"
+    assert got[8]["team"] == "" and got[8]["city"] == ""
+    assert [(r["line_id"], r["reason"]) for r in bad.collect()] == [(4, "age_not_integer")]
 
 
 def test_latest_delivery_wins_and_merge_is_idempotent(spark, scratch_dir):
@@ -106,6 +127,56 @@ def test_latest_delivery_wins_and_merge_is_idempotent(spark, scratch_dir):
     assert len(once) == 4
 
 
+def test_an_interrupted_merge_is_finished_by_the_next(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "entries")
+    valid, _ = ingest.ingest(lines_frame(spark))
+    # The entries exist in full beside the table, and the table has lost them.
+    whole = ingest.latest_per_key(valid)
+    ingest.write_entries_table(whole, ingest.staged_path(table))
+    ingest.write_entries_table(whole.where("athlete_id = 7"), table)
+    nothing = lines_frame(spark, LINES[:1])
+    got = ingest.merge_delivery(spark, table, nothing)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    # An incomplete stage is left alone.
+    ingest.write_entries_table(whole.where("athlete_id = 7"), ingest.staged_path(table))
+    os.rename(f"{ingest.staged_path(table)}/_SUCCESS", f"{ingest.staged_path(table)}/_unfinished")
+    assert ingest.merge_delivery(spark, table, nothing).count() == whole.count()
+
+
+def test_refreshed_reports_cover_old_and_delivered_entries(spark, scratch_dir):
+    from podium.sources.tables import SCHEMAS, Sources
+
+    # Made-up lookups and one earlier entry.
+    old = (99, "Zed", "F", 22, "Aria", "ARI", "1992 Summer", 1992, "Summer", "Port", "Rowing", "Rowing, Pairs", "Silver")
+    entries = spark.createDataFrame([old], SCHEMAS["athlete_entries"])
+    sources = Sources(
+        entries,
+        spark.createDataFrame([("ARI", "Aria", None)], SCHEMAS["noc_codes"]),
+        spark.createDataFrame([("Aria ", "EAST", 10, 5, 300)], SCHEMAS["country_profiles"]),
+        spark.createDataFrame([], SCHEMAS["country_aliases"]),
+    )
+    table = os.path.join(scratch_dir, "entries")
+    ingest.write_entries_table(entries, table)
+    runs = [batch.refresh_reports(spark, table, lines_frame(spark), sources, scratch_dir).collect() for _ in range(2)]
+    assert runs[0] == runs[1] and [tuple(r)[:5] for r in runs[0]] == [("Aria", 1, 1, 1, 3)]
+    assert sorted(os.listdir(f"{scratch_dir}/reports")) == sorted(batch.REPORT_COLUMNS)
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 6
+
+
+def test_headed_csv_by_name_with_any_line_end(spark, scratch_dir):
+    from podium.sources.tables import CSV_HEADERS, SCHEMAS
+
+    # Made-up lookup: another column order, quoted commas and breaks, NA and padding.
+    rows = ['notes,extra,"NOC",region', '"a ""b"", c",1,ARI," Aria, North"', 'NA,2,BOR,"NA"', '"x\ny",3,CYR,""', ",4,DOR,Dora "]
+    want = [("ARI", " Aria, North", 'a "b", c'), ("BOR", None, None), ("CYR", None, "x\ny"), ("DOR", "Dora ", None)]
+    for i, end in enumerate(("\r", "\n", "\r\n")):
+        path = os.path.join(scratch_dir, f"codes{i}.csv")
+        with open(path, "w", newline="") as f:
+            f.write(end.join(rows) + end)
+        got = delimited.read_headed_csv(spark, path, CSV_HEADERS["noc_codes"], SCHEMAS["noc_codes"])
+        assert sorted(map(tuple, got.collect())) == want
+
+
 def test_report_round_trip(spark, scratch_dir):
     report = spark.createDataFrame(
         [("Aria", 3, 2, 1, 6, 30000, 6.0e12, 1), ("Bora, North", 1, 0, 0, 1, None, None, 2)],
