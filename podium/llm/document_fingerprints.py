@@ -10,8 +10,10 @@ position, so everything after an insertion falls into place again.
 from __future__ import annotations
 
 from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -145,6 +147,29 @@ def likeness_column(a: Column, b: Column) -> Column:
     return likeness(a, b)
 
 
+def versions_column(*texts: Column) -> Column:
+    """Fingerprints of several versions of a text and their likeness to the first.
+
+    A list with one ``fingerprint`` and ``likeness`` per version. Texts that
+    return in the next row, as in a chain of versions, are hashed once. Rows
+    are read one at a time, so a batch of long texts is held only once.
+    """
+    number = len(texts)
+    entry = pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())])
+
+    @F.arrow_udf("array<struct<fingerprint: string, likeness: double>>")
+    def versions(rows: pa.Array) -> pa.Array:
+        hashed = lru_cache(maxsize=number)(fingerprint)
+
+        def row(versions: list[str | None]) -> list[tuple[str, float]]:
+            prints = [hashed(x) for x in versions]
+            return [(x, compare(prints[0], x)[0]) for x in prints]
+
+        return pa.array((row(x.as_py()) for x in rows), type=pa.list_(entry))
+
+    return versions(F.array(*texts))
+
+
 def edits_column(a: Column, b: Column) -> Column:
     """The paragraphs that differ between two fingerprint columns: ``removed``
     holds places in the first text, ``added`` places in the second."""

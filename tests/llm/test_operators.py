@@ -19,7 +19,7 @@ from podium.llm import (
     toxicity,
 )
 from podium.llm.common import connected_components
-from podium.llm.document_fingerprints import compare, fingerprint, fingerprint_column, likeness_column
+from podium.llm.document_fingerprints import compare, fingerprint, fingerprint_column, likeness_column, versions_column
 
 DOCS = "doc_id long, text string, source string, hash string"
 LONG = "word and more " * 20_000
@@ -283,3 +283,15 @@ def test_nearest_vectors_recall(spark, scaled):
         hits += len(set(np.argsort(-scores)[:10]) & set(found[q]))
     assert hits / 300 >= 0.9 and set(found) == set(range(0, 600, 20))
     assert nearest_neighbours.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_versions_carry_the_same_fingerprints_as_single_texts(spark):
+    # Made-up texts: a chain in which each row's last text opens the next row.
+    chain = ["one two three four five six seven eight nine ten", "one two", None, "", "a\nb"]
+    rows = [(i, chain[i], chain[i + 1]) for i in range(4)]
+    df = spark.createDataFrame(rows, "i int, a string, b string").coalesce(1)
+    got = df.select("i", versions_column(df.a, df.b).alias("v")).orderBy("i").collect()
+    for (_, a, b), row in zip(rows, got, strict=True):
+        prints = [fingerprint(x) for x in (a, b)]
+        assert [v["fingerprint"] for v in row["v"]] == prints
+        assert [v["likeness"] for v in row["v"]] == [1.0, compare(*prints)[0]]
