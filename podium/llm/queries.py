@@ -97,7 +97,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read(spark, folder, "documents").select("doc_id", "text")
     good = read(spark, folder, "labels").where("quality = 1").where(~held_out()).select("doc_id")
-    models = lm_scoring.fit(docs.join(good, "doc_id", "left_semi"), docs)
+    # The ids grow with the corpus, so they are never broadcast: one plan at every size.
+    models = lm_scoring.fit(docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi"), docs)
     return lm_scoring.score(docs, models).drop("text")
 
 
