@@ -1,7 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text is compared with labelled examples by the cosine of their TF-IDF
-vectors; the nearest ones vote, each with more weight the nearer it is.
+vectors; the nearest ones vote, each with more weight the nearer it is. How
+often a share of toxic votes is right is learnt from the examples themselves,
+each voted on by the others, so that a score is a probability.
 Words and word beginnings that mark the toxic examples form the vocabulary.
 One constant component stands for everything else in a text, so that a lone
 ambiguous word doesn't look like a text full of them.
@@ -18,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -59,12 +62,17 @@ class TermReader(dict):
         return terms
 
     def counts(self, text: str | None) -> Counter[int]:
-        return Counter(i for string in (text or "").lower().split() for i in self[string])
+        return Counter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split())))
 
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
+def _log_odds(share: float) -> float:
+    share = min(max(share, 1e-6), 1 - 1e-6)
+    return float(np.log(share / (1 - share)))
+
+
 @dataclass
 class Neighbours:
     """Labelled example vectors in a block-max inverted index.
@@ -77,6 +85,8 @@ class Neighbours:
     idf: np.ndarray
     neighbours: int
     prior: float = 0.0
+    slope: float = 1.0
+    offset: float = 0.0
 
     def vector(self, counts: Counter[int]) -> Vector:
         """Terms and unit-length TF-IDF weights; the constant component is last."""
@@ -107,6 +117,31 @@ class Neighbours:
         self.weights = [np.array([w for _, w in p]) for p in postings]
         self.starts = [np.searchsorted(x, np.arange(blocks + 1) * BLOCK) for x in self.entries]
         self.seen: dict[tuple, tuple[float, list]] = {}
+        self._calibrate([Counter(dict(key)) for key in order])
+
+    def _calibrate(self, entries: list[Counter[int]]) -> None:
+        """Fit the probability of label 1 to the votes of the other examples: a
+        logistic curve over the log odds, held near the plain share by one
+        pseudo-example's worth of doubt."""
+        if not 0 < self.prior < 1:
+            return
+        rows = []
+        for at, counts in enumerate(entries):
+            best, cosines = self.nearest(*self.vector(counts))
+            toxic = round(self.toxic[at] * self.size[at])
+            for label, number in ((1, toxic), (0, self.size[at] - toxic)):
+                if number:
+                    rows.append((_log_odds(self.share(best, cosines, at, label)), label, number))
+        x, label, number = np.array(rows, dtype=np.float64).T
+        x, fit, plain = np.stack((x, np.ones(len(x)))), np.array([1.0, 0.0]), np.array([1.0, 0.0])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-fit @ x))
+            step = np.linalg.solve((x * number * p * (1 - p)) @ x.T + np.eye(2), x @ (number * (label - p)) - (fit - plain))
+            fit = fit + step / max(1.0, np.abs(step).max())
+            if np.abs(step).max() < 1e-9:
+                break
+        if fit[0] > 0:
+            self.slope, self.offset = fit.tolist()
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> Vector:
         """The nearest entries, until they hold enough examples, and their cosines."""
@@ -128,8 +163,21 @@ class Neighbours:
             best, cosines = best[keep], cosines[keep]
         return best, cosines
 
+    def share(self, best: np.ndarray, cosines: np.ndarray, own: int = -1, label: int = 0) -> float:
+        """The share of toxic votes among entries; one example of ``own`` with
+        this ``label`` doesn't vote."""
+        number, toxic = self.size[best], self.toxic[best]
+        if (at := np.flatnonzero(best == own)).size:
+            toxic[at] = (toxic[at] * number[at] - label) / np.maximum(number[at] - 1, 1)
+            number[at] -= 1
+        # The last entry only fills up what is missing.
+        number[-1] = min(number[-1], max(1.0, self.neighbours - number[:-1].sum()))
+        votes = number / (1.05 - np.minimum(cosines, 1))
+        # One vote of middling weight stands for the share among all examples.
+        return float((votes @ toxic + self.prior) / (votes.sum() + 1))
+
     def score(self, counts: Counter[int]) -> tuple[float, list[dict]]:
-        """The share of toxic votes, and the three nearest entries."""
+        """The probability of label 1, and the three nearest entries."""
         if not len(self.names):
             return 0.0, []
         key = tuple(sorted(counts.items()))
@@ -137,17 +185,12 @@ class Neighbours:
             if len(self.seen) > CACHED_STRINGS // 10:
                 self.seen.clear()
             best, cosines = self.nearest(*self.vector(counts))
-            number = self.size[best]
-            # The last entry only fills up what is missing.
-            number[-1] = min(number[-1], max(1.0, self.neighbours - number[:-1].sum()))
-            votes = number / (1.05 - np.minimum(cosines, 1))
-            # One vote of middling weight stands for the share among all examples.
-            share = (votes @ self.toxic[best] + self.prior) / (votes.sum() + 1)
+            odds = self.slope * _log_odds(self.share(best, cosines)) + self.offset
             evidence = [
                 {"example": int(self.names[i]), "toxic": float(self.toxic[i]), "cosine": float(c)}
                 for i, c in zip(best[:3], cosines, strict=False)
             ]
-            self.seen[key] = float(share), evidence
+            self.seen[key] = float(1 / (1 + np.exp(-odds))), evidence
         return self.seen[key]
 
 

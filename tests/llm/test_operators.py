@@ -201,6 +201,18 @@ def test_neighbours_equal_brute_force():
         np.testing.assert_allclose(found, exact, atol=1e-9)
 
 
+def test_votes_become_probabilities():
+    # Six in ten examples with term 0 are marked, three in ten with term 1, none of the others.
+    model = toxicity.Neighbours({"a": 0, "b": 1}, np.array([2.0, 2.0]), 31)
+    model.index([(i, int(i % 10 < most), Counter(terms)) for terms, most in (([0], 6), ([1], 3), ([], 0)) for i in range(200)])
+    scores = [model.score(Counter(terms))[0] for terms in ([0], [1], [])]
+    np.testing.assert_allclose(scores, [0.6, 0.3, 0.0], atol=0.05)
+    best, cosines = np.array([0, 1]), np.array([1.0, 0.5])
+    model.size, model.toxic, model.prior = np.array([2.0, 1.0]), np.array([0.5, 0.0]), 0.0
+    # Without its own marked example an entry has one vote left, which isn't marked.
+    assert model.share(best, cosines, own=0, label=1) == 0 < model.share(best, cosines)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(8)
     stems = {"aa": ["the", "thing", "with"], "bb": ["der", "schön", "nicht"]}
