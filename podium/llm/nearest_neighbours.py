@@ -5,8 +5,10 @@ signed axis that it then lies nearest to. Several tables use different
 signs. A query looks into the buckets of its nearest axes in every table, and
 the vectors found there are ranked by their exact inner product.
 
-Where vectors differ in length, one more component lifts them all to the
-length of the longest, which turns inner products into angles.
+Only directions are hashed. Of two vectors with the same inner product the
+shorter one lies at a smaller angle, so its length never hides it. Long vectors
+can be near at wide angles; the longest are therefore compared with every
+query. So are all vectors with a query whose buckets hold few of them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ TABLES = 8
 PROBED = 1 / 8
 #: Vectors of one bucket that are compared in one go; larger buckets are split.
 BUCKET_ROWS = 8_192
+#: The bucket of the longest vectors, which every query looks into.
+LONGEST = -1
 #: Rounding error allowed for when a block is ranked before its exact scores.
 ROUNDING = 1e-9
 
@@ -55,16 +59,30 @@ def nearest_axes(x: np.ndarray, table: int, seed: int, number: int) -> np.ndarra
     return np.take_along_axis(top, np.argsort(-np.take_along_axis(both, top, axis=1), axis=1, kind="stable"), axis=1)
 
 
-def _lifted(x: np.ndarray, longest: float, lift: bool) -> np.ndarray:
-    """Vectors scaled to the unit ball, lifted to its surface, padded to a power of two."""
-    used = x.shape[1]
-    out = np.zeros((len(x), 1 << (used - 1 + lift).bit_length()))
-    out[:, :used] = x / longest
-    if lift:
-        out[:, used] = np.sqrt(np.maximum(0, 1 - (out**2).sum(axis=1)))
+def _directions(x: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1 and padded to a power of two."""
+    out = np.zeros((len(x), 1 << (x.shape[1] - 1).bit_length()))
+    out[:, : x.shape[1]] = x / np.linalg.norm(x, axis=1, keepdims=True)
     return out
 
 
+def _longest(lengths: DataFrame, most: int) -> float | None:
+    """The length above which at most ``most`` vectors lie; None without vectors.
+
+    Lengths are tallied in steps of a fourth root of two, so the tally stays
+    small whatever the number of vectors.
+    """
+    step = F.round(F.log2("length") * 4).alias("step")
+    tally = sorted(lengths.groupBy(step).count().collect(), reverse=True)
+    if sum(r["count"] for r in tally) <= most:
+        return 0.0 if tally else None
+    for r in tally:
+        most -= r["count"]
+        if most < 0:
+            return 2 ** ((r["step"] + 0.5) / 4)
+    return 0.0
+
+
 def usable(vector: Column) -> Column:
     """True for vectors with finite components that aren't all zero."""
     bad = F.exists(vector, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
@@ -94,13 +112,16 @@ def nearest(
     tables: int = TABLES,
     probed: float = PROBED,
     seed: int = 3,
+    whole: int = BUCKET_ROWS,
 ) -> DataFrame:
     """The nearest vectors to each query, by largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties to
     the smaller ``vec_id``. A query never finds its own id. More ``tables``
-    and a larger share ``probed`` find more of the true neighbours.
+    and a larger share ``probed`` find more of the true neighbours. Up to
+    ``whole`` of the longest vectors are compared with every query, which
+    makes the result exact for tables of no more rows.
 
     Rows with a null id, and null or zero vectors and those with null or
     non-finite components, take no part. Of repeated ids one row counts. All
@@ -114,33 +135,47 @@ def nearest(
         for t in (vectors, queries)
     ]
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    shortest, longest = kept[0].agg(F.min(length), F.max(length)).first()
+    longest = _longest(kept[0].select(length.alias("length")), whole)
     if longest is None:
         return kept[0].selectExpr("vec_id query_id", "1 rank", "vec_id", "0D score").limit(0)
-    lift = shortest < longest * (1 - 1e-5)
 
-    def hashed(df: DataFrame, query: bool) -> DataFrame:
+    def hashed(df: DataFrame, sizes: dict[int, int] | None = None) -> DataFrame:
+        """Each vector's buckets or, given their sizes, those that a query looks into."""
+
+        def own(x: np.ndarray) -> list[np.ndarray]:
+            turned = _directions(x)
+            found = [nearest_axes(turned, t, seed, 1) + t * 2 * turned.shape[1] for t in range(tables)]
+            long = np.linalg.norm(x, axis=1) > longest
+            return [np.array([LONGEST]) if a else b for a, b in zip(long, np.concatenate(found, axis=1), strict=True)]
+
+        def looked_into(x: np.ndarray) -> list[np.ndarray]:
+            turned = _directions(x)
+            axes = 2 * turned.shape[1]
+            number = max(1, round(axes * probed))
+            held = np.array([sizes.get(b, 0) for b in range(tables * axes)])
+            found = [nearest_axes(turned, t, seed, number) + t * axes for t in range(tables)]
+            met = np.stack([held[f].sum(axis=1) for f in found])
+            # Under half of an even share, or too few for k neighbours besides the query itself.
+            few = (met.sum(axis=0) < held.sum() * number / axes / 2) | (met.max(axis=0) <= k)
+            # Every hashed vector lies in one bucket of the first table.
+            return [np.append(np.arange(axes) if a else b, LONGEST) for a, b in zip(few, np.concatenate(found, axis=1), strict=True)]
+
         def buckets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 if len(frame):
                     x = np.stack(frame["embedding"]).astype(np.float64)
-                    # A query's length doesn't change its order of neighbours, and it isn't lifted.
-                    x = _lifted(x, np.linalg.norm(x, axis=1, keepdims=True) if query else longest, lift)
-                    axes = 2 * x.shape[1]
-                    number = max(1, round(axes * probed)) if query else 1
-                    found = [nearest_axes(x, t, seed, number) + t * axes for t in range(tables)]
-                    yield frame.assign(bucket=list(np.concatenate(found, axis=1).astype(np.int32)))
+                    yield frame.assign(bucket=[b.astype(np.int32) for b in (own(x) if sizes is None else looked_into(x))])
 
         kind = df.schema["embedding"].dataType.simpleString()
         return df.mapInPandas(buckets, f"vec_id long, embedding {kind}, bucket array<int>").select(
             "vec_id", "embedding", F.explode("bucket").alias("bucket")
         )
 
-    index = hashed(kept[0], query=False)
+    index = hashed(kept[0])
     # One row per signed axis and table, whatever the number of vectors.
     sizes = {r["bucket"]: r["n"] for r in index.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = F.create_map(*(F.lit(x) for b, n in sizes.items() for x in (b, -(-n // BUCKET_ROWS))))
-    asked = hashed(kept[1], query=True).withColumn("parts", parts[F.col("bucket")]).where("parts is not null")
+    asked = hashed(kept[1], sizes).withColumn("parts", parts[F.col("bucket")]).where("parts is not null")
     group = F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("part")
     dealt = (
         index.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("bucket")]))

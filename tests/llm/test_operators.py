@@ -297,6 +297,33 @@ def test_nearest_vectors_recall(spark, scaled):
     assert nearest_neighbours.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def _share_found(spark, x: np.ndarray, queries: np.ndarray, **options) -> float:
+    """The share of the 10 true neighbours of each query that is found."""
+    frames = [
+        spark.createDataFrame([(i + at, v.tolist()) for i, v in enumerate(t)], "vec_id long, embedding array<double>")
+        for t, at in ((x, 0), (queries, 10_000))
+    ]
+    found = {(r["query_id"] - 10_000, r["vec_id"]) for r in nearest_neighbours.nearest(*frames, k=10, **options).collect()}
+    true = np.argsort(-(queries @ x.T), axis=1)[:, :10]
+    return np.mean([(i, int(j)) in found for i, row in enumerate(true) for j in row])
+
+
+@pytest.mark.parametrize("options", [{}, {"whole": 0}, {"whole": 50}])
+def test_long_vectors_hide_no_neighbours(spark, options):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(1500, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 50
+    assert _share_found(spark, x, rng.normal(size=(40, 24)), **options) >= (0.9 if options else 1)
+
+
+def test_queries_far_from_all_vectors_find_the_nearest(spark):
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(800, 24)) * 0.05
+    x[:, 0] += 1
+    assert _share_found(spark, x, -x[:20], whole=0) == 1
+
+
 def test_versions_carry_the_same_fingerprints_as_single_texts(spark):
     # Made-up texts: a chain in which each row's last text opens the next row.
     chain = ["one two three four five six seven eight nine ten", "one two", None, "", "a\nb"]
