@@ -29,6 +29,8 @@ TABLES = 8
 PROBED = 1 / 8
 #: Vectors of one bucket that are compared in one go; larger buckets are split.
 BUCKET_ROWS = 8_192
+#: Queries that are compared with them in one go; more are split as well.
+QUERY_ROWS = 65_536
 #: The bucket of the longest vectors, which every query looks into.
 LONGEST = -1
 #: Rounding error allowed for when a block is ranked before its exact scores.
@@ -105,6 +107,41 @@ def _best(queries: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray, np.nda
     return [np.concatenate(column) for column in zip(*out, strict=True)]
 
 
+def _dealt(
+    index: DataFrame,
+    asked: DataFrame,
+    sizes: dict[int, int],
+    asking: dict[int, int],
+    bucket_rows: int = BUCKET_ROWS,
+    query_rows: int = QUERY_ROWS,
+) -> DataFrame:
+    """Vectors and queries in groups that are compared on their own.
+
+    The vectors of a bucket are cut into parts, and so are its queries. Each
+    pair of parts is a group, so its size is bounded on both sides. ``sizes``
+    and ``asking`` have the number of vectors and queries of each bucket.
+    """
+    shared = [b for b in sizes if b in asking]
+    if not shared:
+        return index.selectExpr("0L AS group", "vec_id", "false AS asks", "embedding").limit(0)
+
+    def parts(rows: dict[int, int], most: int) -> Column:
+        return F.create_map(*(F.lit(x) for b in shared for x in (b, -(-rows[b] // most))))[F.col("bucket")]
+
+    cuts, query_cuts = parts(sizes, bucket_rows), parts(asking, query_rows)
+
+    def side(df: DataFrame, asks: bool) -> DataFrame:
+        own, other = (query_cuts, cuts) if asks else (cuts, query_cuts)
+        df = df.withColumn("own", F.pmod(F.xxhash64("vec_id"), own)).where("own is not null")
+        df = df.withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
+        part, query_part = ("other", "own") if asks else ("own", "other")
+        # Equal names of two groups would mix them, so the name holds all three numbers in full.
+        group = F.shiftleft(F.col("bucket").cast("long"), 40) + F.shiftleft(F.col(query_part).cast("long"), 20) + F.col(part)
+        return df.select(group.alias("group"), "vec_id", F.lit(asks).alias("asks"), "embedding")
+
+    return side(index, False).unionByName(side(asked, True))
+
+
 def nearest(
     vectors: DataFrame,
     queries: DataFrame,
@@ -172,21 +209,15 @@ def nearest(
         )
 
     index = hashed(kept[0])
-    # One row per signed axis and table, whatever the number of vectors.
-    sizes = {r["bucket"]: r["n"] for r in index.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = F.create_map(*(F.lit(x) for b, n in sizes.items() for x in (b, -(-n // BUCKET_ROWS))))
-    asked = hashed(kept[1], sizes).withColumn("parts", parts[F.col("bucket")]).where("parts is not null")
-    group = F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("part")
-    dealt = (
-        index.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("bucket")]))
-        .withColumn("asks", F.lit(False))
-        .unionByName(
-            asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts").withColumn("asks", F.lit(True))
-        )
-        .select(group.alias("group"), "vec_id", "asks", "embedding")
-        .repartition("group")
-        .sortWithinPartitions("group")
-    )
+
+    def tally(df: DataFrame) -> dict[int, int]:
+        # One row per signed axis and table, whatever the number of vectors.
+        return {r["bucket"]: r["count"] for r in df.groupBy("bucket").count().collect()}
+
+    sizes = tally(index)
+    asked = hashed(kept[1], sizes)
+    asking = tally(asked)
+    dealt = _dealt(index, asked, sizes, asking).repartition("group").sortWithinPartitions("group")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "group"):

@@ -324,6 +324,18 @@ def test_queries_far_from_all_vectors_find_the_nearest(spark):
     assert _share_found(spark, x, -x[:20], whole=0) == 1
 
 
+def test_groups_of_vectors_and_queries_are_bounded(spark):
+    index, asked = (spark.range(n).selectExpr("id vec_id", "array(1D) embedding", f"id % {m} bucket") for n, m in ((400, 2), (900, 3)))
+    rows = nearest_neighbours._dealt(index, asked, {0: 200, 1: 200}, {0: 300, 1: 300, 2: 300}, 50, 60).collect()
+    groups = defaultdict(lambda: ([], []))
+    for r in rows:
+        groups[r["group"]][r["asks"]].append(r["vec_id"])
+    # Parts are drawn by a hash, so they are only about equal.
+    assert max(len(g[0]) for g in groups.values()) < 100 and max(len(g[1]) for g in groups.values()) < 120
+    pairs = Counter((q, v) for vectors, queries in groups.values() for q in queries for v in vectors)
+    assert pairs == Counter((q, v) for q in range(900) for v in range(400) if q % 3 == v % 2)
+
+
 def test_versions_carry_the_same_fingerprints_as_single_texts(spark):
     # Made-up texts: a chain in which each row's last text opens the next row.
     chain = ["one two three four five six seven eight nine ten", "one two", None, "", "a\nb"]
