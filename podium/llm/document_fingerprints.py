@@ -124,7 +124,8 @@ def compare(a: str, b: str) -> tuple[float, list[int], list[int]]:
     both += sum(len(_leaves(p)) for p in same)
     leaves, leaves2 = (Counter(x for i in d for x in _leaves(p[i])) for d, p in ((differ, paragraphs), (differ2, paragraphs2)))
     both += (leaves & leaves2).total()
-    return 2 * both / total, [numbers[i] for i in differ], [numbers2[i] for i in differ2]
+    # Different texts without words have no runs to share.
+    return 2 * both / total if total else 0.0, [numbers[i] for i in differ], [numbers2[i] for i in differ2]
 
 
 def fingerprint_column(text: Column) -> Column:

@@ -150,6 +150,7 @@ def test_fingerprints_locate_edits(spark):
     likeness, gone, new = compare(fingerprint(text), fingerprint(changed))
     assert (gone, new) == ([20], [10, 21]) and 0.9 < likeness < 1
     assert compare(fingerprint(None), fingerprint("")) == (1.0, [], [])
+    assert compare(fingerprint(""), fingerprint("\n"))[0] == compare(fingerprint(" "), fingerprint(None))[0] == 0
     assert fingerprint("a b") != fingerprint("a  b") and compare(fingerprint(""), fingerprint("x"))[0] == 0
     frame = spark.createDataFrame([(text, changed), (None, LONG)], "a string, b string")
     rows = frame.select(likeness_column(fingerprint_column(frame.a), fingerprint_column(frame.b)).alias("x")).collect()
