@@ -115,9 +115,10 @@ def latest_per_key(valid: DataFrame) -> DataFrame:
 
 def merged_entries(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """``current`` without any row whose key the delivery carries, plus the
-    delivered rows. Other rows, repeats included, are untouched."""
-    keys = delivered.select(*ENTRY_KEY)
-    kept = current.join(keys, list(ENTRY_KEY), "left_anti")
+    delivered rows. Other rows, repeats included, are untouched. Nulls in a
+    key are equal."""
+    keys = delivered.select(*[F.col(c).alias(f"_{c}") for c in ENTRY_KEY])
+    kept = current.join(keys, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ENTRY_KEY], "left_anti")
     return kept.select(*ENTRY_COLUMNS).unionByName(delivered.select(*ENTRY_COLUMNS))
 
 
@@ -126,10 +127,14 @@ def merged_entries(current: DataFrame, delivered: DataFrame) -> DataFrame:
 PARTITION = "games_folder"
 
 
+def _folder() -> Column:
+    """The partition folder of an entry. Null and empty games share one."""
+    return F.sha2(F.coalesce("games", F.lit("")), 256).substr(1, 16).alias(PARTITION)
+
+
 def _partitioned(entries: DataFrame) -> DataFrame:
     # A few tasks share each games, whatever its size, which bounds the number of files.
-    folder = F.sha2(F.coalesce("games", F.lit("")), 256).substr(1, 16)
-    rows = entries.select(*ENTRY_COLUMNS, folder.alias(PARTITION))
+    rows = entries.select(*ENTRY_COLUMNS, _folder())
     return rows.repartition(PARTITION, F.pmod(F.xxhash64("athlete_id"), F.lit(8)))
 
 
@@ -195,8 +200,9 @@ def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> Da
     delivered = latest_per_key(valid)
     ensure_checkpoint_dir(spark)
     delivered = delivered.checkpoint(eager=True)
-    touched = delivered.select("games").distinct()
-    current = read_entries_table(spark, table_path).join(touched, "games", "left_semi")
+    # Whole folders are replaced, so all rows of a touched folder are read, whatever their games.
+    touched = delivered.select(_folder()).distinct()
+    current = spark.read.schema(_STORED_SCHEMA).parquet(table_path).join(touched, PARTITION, "left_semi")
     rewritten = _partitioned(merged_entries(current, delivered)).write.mode("overwrite")
     rewritten.option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(staged_path(table_path))
     apply_staged(spark, table_path)

@@ -127,6 +127,19 @@ def test_latest_delivery_wins_and_merge_is_idempotent(spark, scratch_dir):
     assert len(once) == 4
 
 
+def test_a_merge_keeps_entries_without_games(spark, scratch_dir):
+    # Made-up entries: one stored without games, one delivered with empty games.
+    table = os.path.join(scratch_dir, "entries")
+    valid, _ = ingest.ingest(lines_frame(spark))
+    stored = ingest.latest_per_key(valid).where("athlete_id = 7").withColumn("games", F.lit(None).cast("string"))
+    assert stored.count() == 1
+    ingest.write_entries_table(stored, table)
+    lines = lines_frame(spark, [(2, '8,"Bo","M",30,"Aria","ARI","",1988,"Summer","Port","Rowing","Rowing, Men","Gold"')])
+    got = ingest.merge_delivery(spark, table, lines).collect()
+    assert sorted((r["athlete_id"], r["games"]) for r in got) == [(7, None), (8, "")]
+    assert ingest.merged_entries(stored, stored).count() == 1
+
+
 def test_an_interrupted_merge_is_finished_by_the_next(spark, scratch_dir):
     table = os.path.join(scratch_dir, "entries")
     valid, _ = ingest.ingest(lines_frame(spark))
