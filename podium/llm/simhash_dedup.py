@@ -158,9 +158,13 @@ def near_duplicates(
     prints = reliable(
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), simhash_column(F.col(text), shingle_words).alias("print"))
     )
-    nodes = reliable(prints.groupBy("print").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(fingerprint_links(nodes, max_bits))
-    groups = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
+    ids = reliable(prints.groupBy("print").agg(F.min("doc_id").alias("least")))
+    # Fingerprints are the nodes, since different texts may share an id.
+    nodes = ids.where("least is not null").select("print", F.col("print").alias("node"))
+    roots = reliable(connected_components(fingerprint_links(nodes, max_bits)).withColumnRenamed("node", "print"))
+    least = roots.join(ids, "print").groupBy("root").agg(F.min("least").alias("component_id"))
+    linked = roots.join(least, "root").select("print", "component_id")
+    groups = ids.join(linked, "print", "left").select("print", F.coalesce("component_id", "least").alias("component_id"))
     return prints.join(groups, "print").select("doc_id", "print", "component_id")
 
 
@@ -168,10 +172,12 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     """``docs`` with one document of each group: the one with the smallest id.
 
     Repeated rows count as copies, too: of rows equal in id and text one
-    stays. Rows with a null id can't be told apart by id, so each different
-    text among them stays.
+    stays. Where different texts share an id, each is judged by its own group.
+    Rows with a null id can't be told apart by id, so each different text
+    among them stays.
     """
     groups = near_duplicates(docs, text=text, doc_id=doc_id, **options)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = docs.join(copies, docs[doc_id] == F.col("_copy"), "left_anti")
-    return kept.dropDuplicates([doc_id, text])
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"), F.col("print").alias("_copied")).distinct()
+    prints = docs.withColumn("_print", simhash_column(F.col(text), options.get("shingle_words", SHINGLE_WORDS)))
+    kept = prints.join(copies, (F.col(doc_id) == F.col("_copy")) & (F.col("_print") == F.col("_copied")), "left_anti")
+    return kept.drop("_print").dropDuplicates([doc_id, text])

@@ -125,6 +125,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root))
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(14)
+    a, b, c = (words(rng, 300) for _ in range(3))
+    near = a + " end"
+    assert 0 < (simhash_dedup.simhash(a) ^ simhash_dedup.simhash(near)).bit_count() <= 4
+    rows = [(3, a, "s", ""), (5, a, "s", ""), (5, b, "s", ""), (6, near, "s", ""), (6, c, "s", "")]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(3, a), (5, b), (6, c)} and len(kept) == 3
+
+
 def test_index_lists_find_every_near_fingerprint(spark):
     rng = random.Random(4)
     prints = [rng.getrandbits(64) for _ in range(150)]
