@@ -272,6 +272,14 @@ def test_pages_keep_their_article(spark):
     }
 
 
+def test_main_text_around_articles_stays():
+    page = """<div>Site</div><main><h1>Head</h1><article><p>Body</p><article class="comment"><p>First!</p></article><p>More</p></article>
+    <article class="teaser big"><article><p>Other</p></article><p>news</p></article><p>End</p></main><p>Loose</p>"""
+    assert html_extraction.page_lines(page) == (["Head", "Body", "More", "End"], ["Site", "Loose"])
+    body = "<main><p>Body</p><article class='related-story'>Other</article></main>"
+    assert html_extraction.page_lines(body) == (["Body"], [])
+
+
 def test_unshared_lines_match_a_plain_alignment():
     rng = random.Random(10)
     for _ in range(200):
