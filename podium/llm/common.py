@@ -70,6 +70,42 @@ def rank_in_class(df: DataFrame, classes: Sequence[str], order: Sequence[str], s
     )
 
 
+def quotas(sizes: dict, most: int, least: int) -> dict:
+    """How many of ``most`` rows each class gets: in proportion to its size, but
+    at least ``least``, or all it has. Each class gets one row in any case."""
+    if sum(sizes.values()) <= most:
+        return dict(sizes)
+    least = max(1, min(least, most // len(sizes)))
+    fixed: dict = {}
+    while free := {c: n for c, n in sizes.items() if c not in fixed}:
+        share = max(0, most - sum(fixed.values())) / sum(free.values())
+        small = {c: min(n, least) for c, n in free.items() if n * share < least}
+        if not small:
+            return fixed | {c: int(n * share) for c, n in free.items()}
+        fixed |= small
+    return fixed
+
+
+def draw_by_class(rows: DataFrame, name: str, most: int, least: int, seed: int) -> tuple[DataFrame, dict, dict]:
+    """About ``most`` rows of ``doc_id`` and the class ``name``, drawn by a seeded
+    hash so that rare classes are in it; see ``quotas``.
+
+    Also returns the number of rows of each class before and after the draw.
+    Ids are distinct and neither column is null.
+    """
+    sizes = {r[name]: r["count"] for r in rows.groupBy(name).count().collect()}
+    taken = quotas(sizes, most, least)
+    if taken == sizes:
+        return rows, sizes, taken
+    # A threshold leaves a few rows more than wanted, so that only those are ranked.
+    wide = {c: (q + 6 * q**0.5 + 20) / sizes[c] for c, q in taken.items()}
+    of = lambda values: F.create_map(*(F.lit(x) for item in values.items() for x in item))[F.col(name)]
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    few = rows.where(F.shiftrightunsigned(draw, 11) / float(1 << 53) < of(wide))
+    ranked = few.withColumn("_rank", F.row_number().over(Window.partitionBy(name).orderBy(draw, "doc_id")))
+    return ranked.where(F.col("_rank") <= of(taken)).drop("_rank"), sizes, taken
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node reaches: columns ``node``, ``root``.
 

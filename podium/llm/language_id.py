@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.common import draw_by_class
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -121,18 +123,21 @@ class ByteNetwork:
 def fit(
     labelled: DataFrame,
     max_documents: int = 4_000,
+    least_documents: int = 100,
     windows_each: int = 3,
     epochs: int = 8,
     seed: int = 11,
 ) -> ByteNetwork | None:
     """Train on ``doc_id``, ``text`` and ``lang`` of at most ``max_documents``
     rows, drawn by a seeded hash, with up to ``windows_each`` windows spread
-    over each text. Both bound what reaches the driver. Rows without an id, a
+    over each text. Rare languages get ``least_documents`` of them, or all they
+    have. The limits bound what reaches the driver. Rows without an id, a
     language or a letter are left out. Returns None if nothing is left.
     """
     take = F.udf(lambda text: _spread(text, windows_each), "binary")
     usable = labelled.where("doc_id is not null and lang is not null and text is not null")
-    drawn = usable.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
+    ids = usable.groupBy("doc_id").agg(F.min("lang").alias("_lang"))
+    drawn = draw_by_class(ids, "_lang", max_documents, least_documents, seed)[0].select("doc_id")
     # No more rows than max_documents, so they can go to every task.
     found = usable.join(F.broadcast(drawn), "doc_id").select("lang", take("text").alias("x"))
     rows = [r for r in found.collect() if r["x"]]

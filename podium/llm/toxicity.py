@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import reliable
+from podium.llm.common import draw_by_class, reliable
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of so many letters count as terms of their own, for inflected words.
@@ -224,6 +224,7 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 10_000,
+    least_examples: int = 1_000,
     max_terms: int = 2_000,
     neighbours: int = 31,
     seed: int = 5,
@@ -231,13 +232,15 @@ def fit(
     """Index labelled examples: ``docs`` has ``doc_id`` and ``text``, ``labels``
     has ``doc_id`` and ``label`` (0 or 1).
 
-    At most ``max_examples`` labels are used, drawn by a seeded hash, and at
+    At most ``max_examples`` labels are used, drawn by a seeded hash, with
+    ``least_examples`` of the rarer label or all there are; probabilities are
+    put right for the share that this changes. At
     most ``max_terms`` terms; both bound what reaches the driver. Document
     frequencies come from every text. Null ids and labels are left out.
     """
     drawn = labels.where("label is not null and doc_id is not null")
     drawn = drawn.select("doc_id", F.col("label").cast("int").alias("label")).dropDuplicates(["doc_id"])
-    drawn = drawn.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+    drawn, sizes, taken = draw_by_class(drawn, "label", max_examples, least_examples, seed)
     # No more rows than max_examples, so they can go to every task.
     examples = reliable(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").repartition(16))
     vocabulary = _marking_terms(examples, max_terms)
@@ -263,6 +266,8 @@ def fit(
     rows = examples.select("doc_id", "label", terms_of("text")).collect()
     model = Neighbours(vocabulary, idf, neighbours)
     model.index([(r[0], r[1], Counter({t["term"]: t["n"] for t in r[2]})) for r in rows])
+    if len(sizes) == 2:
+        model.offset += float(np.log(sizes[1] / taken[1]) - np.log(sizes[0] / taken[0]))
     return model
 
 

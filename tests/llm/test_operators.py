@@ -18,7 +18,7 @@ from podium.llm import (
     source_mixing,
     toxicity,
 )
-from podium.llm.common import connected_components
+from podium.llm.common import connected_components, draw_by_class
 from podium.llm.document_fingerprints import compare, fingerprint, fingerprint_column, likeness_column, versions_column
 
 DOCS = "doc_id long, text string, source string, hash string"
@@ -237,6 +237,29 @@ def test_languages_are_told_apart(spark):
     assert language_id.fit(frame.limit(0)) is None
 
 
+def test_rare_classes_are_learnt(spark):
+    rng = random.Random(15)
+    stems = {"aa": ["the", "thing", "with"], "bb": ["žluť", "kůň", "příliš"]}
+    rows = [(i, " ".join(rng.choices(stems[k], k=60)), k) for i in range(6000) for k in ["bb" if i % 300 == 0 else "aa"]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language_id.fit(frame, max_documents=200, least_documents=50, epochs=30)
+    found = language_id.predict(frame.where("doc_id % 100 = 0"), network).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
+    drawn, sizes, taken = draw_by_class(frame.select("doc_id", "lang"), "lang", 200, 50, 1)
+    assert sizes == {"aa": 5980, "bb": 20} and taken == {"aa": 180, "bb": 20}
+    assert Counter(r["lang"] for r in drawn.collect()) == taken
+
+
+def test_toxicity_keeps_its_level_when_the_rare_label_is_drawn_more(spark):
+    # An invented word stands in all texts with label 1 and in as many others.
+    rows = [(i, "zzbadword here" if i % 50 < 2 else "plain words", int(i % 50 == 0)) for i in range(5000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(frame, frame, max_examples=500, least_examples=100)
+    assert model.toxic @ model.size == pytest.approx(100)
+    out = toxicity.score(frame.limit(50), model).collect()
+    assert all(0.3 < r["toxicity"] < 0.7 if "zz" in r["text"] else r["toxicity"] < 0.1 for r in out)
+
+
 def test_texts_like_the_target_score_lower(spark):
     rng = random.Random(9)
     rows = [(i, ("abc abd " if i % 2 else "xyz zyx ") * rng.randint(1, 30)) for i in range(100)] + [(200, None), (201, LONG)]
