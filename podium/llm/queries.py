@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import (
+    centroid_clustering,
     html_extraction,
     language_id,
     line_dedup,
     lm_scoring,
+    minhash_dedup,
     nearest_neighbours,
     sequence_packing,
     simhash_dedup,
     source_mixing,
+    token_alignment,
     toxicity,
 )
 from podium.llm.common import read
@@ -33,6 +36,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file() -> str:
+    """Model of the piece tokenizer in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def held_out() -> F.Column:
     """True for the fifth of the documents that no classifier learns from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
@@ -106,3 +114,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector."""
     vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens line up between two tokenizers."""
+    return token_alignment.align_tokens(read(spark, folder, "documents"), tokenizer_file(), piece_file())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among 40, with a hash that identifies the centroid."""
+    clusters = centroid_clustering.cluster(read(spark, folder, "embeddings"))
+    centroid = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their shingles."""
+    return minhash_dedup.near_duplicates(read(spark, folder, "documents"))
