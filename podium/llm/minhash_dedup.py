@@ -7,8 +7,8 @@ agree in a bin with the probability of their sets' similarity. Four bins
 make a band; documents with an equal band meet in a bucket.
 
 A bucket isn't paired up: its members are compared with one centre, a star.
-Where members stay apart afterwards, those that look alike by their
-signatures are compared as well, so no link hides behind a poor centre.
+Where groups stay apart afterwards but look alike by their signatures, their
+members are compared as well, so no link hides behind a poor centre.
 Every link is confirmed on the full sets. Equal sets count as one node, so
 thousands of copies cost as much as one document.
 """
@@ -35,8 +35,8 @@ BINS = 1 << BIN_BITS
 BAND_BINS = 4
 #: Signatures of sets at 80 % agree in 102 bins on average, with a deviation of 4.5.
 MIN_AGREEING = 80
-#: Members of a bucket compared at once.
-BLOCK = 1024
+#: Members of a group that one task compares with each other.
+CELL = 512
 
 _draw = np.random.default_rng(2017)
 #: For every bin, the order in which it asks others if it is empty.
@@ -122,28 +122,6 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).sum(axis=-1) >= MIN_AGREEING
 
 
-def _sketches(column: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, BINS)
-
-
-def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket that look alike but belong to different groups, from a
-    partition sorted by bucket. Pairs with the centre have been compared."""
-    for rows in sorted_groups(batches, "band"):
-        node, root, centre = (rows.column(c).to_numpy() for c in ("node", "root", "centre"))
-        sketch = _sketches(rows.column("sketch").to_pylist())
-        for i in range(len(node) - 1):
-            if node[i] == centre[i]:
-                continue
-            for at in range(i + 1, len(node), BLOCK):
-                part = slice(at, at + BLOCK)
-                new = (root[part] != root[i]) & (node[part] != centre[i])
-                found = node[part][new][_agreeing(sketch[part][new], sketch[i])]
-                if len(found):
-                    pair = np.minimum(found, node[i]), np.maximum(found, node[i])
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in pair], ["a", "b"])
-
-
 def look_alike(a: bytes, b: bytes) -> bool:
     """Whether two sketches agree often enough for similar sets."""
     return bool(_agreeing(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)))
@@ -171,14 +149,62 @@ def _pairs_where(test: Callable[[bytes, bytes], bool], pairs: DataFrame, nodes:
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """``node`` and ``hashes``, the whole set, for each of ``nodes``."""
 
-    @F.pandas_udf("key binary, hashes binary")
-    def sets(texts: pd.Series) -> pd.DataFrame:
-        hashes = [shingle_set(x, shingle_words) for x in texts]
-        return pd.DataFrame({"key": [_key(h) for h in hashes], "hashes": [h.tobytes() for h in hashes]})
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [shingle_set(x.as_py(), shingle_words) for x in batch.column("text")]
+            # An id may stand on several texts; the key tells which one is meant.
+            meant = pa.array([_key(h) == k.as_py() for h, k in zip(hashes, batch.column("key"), strict=True)], pa.bool_())
+            columns = [batch.column("node"), pa.array([h.tobytes() for h in hashes], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "hashes"]).filter(meant)
+
+    wanted = docs.join(nodes.select("node", "key", F.col("least").alias("doc_id")), "doc_id").select("node", "key", "text")
+    return wanted.mapInArrow(sets, "node long, hashes binary").dropDuplicates(["node"])
+
+
+def _cells(rows: DataFrame, group: str) -> DataFrame:
+    """Deal the rows of every ``group`` into cells so that each two of them meet in one.
+
+    A group of up to ``CELL`` rows is one cell. A larger one is cut into
+    parts, and each two parts share a cell, so no task holds a whole group.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / CELL).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), "parts")
+    parted = rows.join(sizes, group).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    cell = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("cell")
+    columns = [c for c in ("node", "root", "sketch", "hashes") if c in rows.columns]
+    return parted.select(cell, *columns).repartition("cell").sortWithinPartitions("cell")
+
+
+def _bridges(cells: DataFrame, min_percent: int | None) -> DataFrame:
+    """Links ``a``, ``b`` between the roots of nodes that meet in a cell and
+    look alike or, given ``min_percent``, have similar sets.
+
+    Roots that are linked count as one from then on, so a cell yields fewer
+    links than it has roots.
+    """
 
-    # An id may stand on several texts; the key tells which one is meant.
-    own = docs.join(nodes.select("node", "key", F.col("least").alias("doc_id")), "doc_id").withColumn("_set", sets("text"))
-    return own.where("_set.key = key").select("node", "_set.hashes").dropDuplicates(["node"])
+    def bridges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_groups(batches, "cell"):
+            label = rows.column("root").to_numpy()
+            root, found = label.copy(), []
+            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+            sets = rows.column("hashes") if min_percent else None
+            for i in range(len(root) - 1):
+                later = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+                for j in later[_agreeing(sketch[later], sketch[i])].tolist():
+                    if root[j] != root[i] and (sets is None or similar(sets[i].as_py(), sets[j].as_py(), min_percent)):
+                        found.append((label[i], label[j]))
+                        root[root == root[j]] = root[i]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["a", "b"])
+
+    return cells.mapInArrow(bridges, "a long, b long").distinct()
+
+
+def with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of the node in ``column``; a node without links is its own."""
+    found = rows.join(roots.withColumnRenamed("node", column), column, "left")
+    return found.withColumn("root", F.coalesce("root", column))
 
 
 def near_duplicates(
@@ -220,16 +246,16 @@ def near_duplicates(
     confirmed = partial(similar, min_percent=min_percent)
     links = reliable(_pairs_where(confirmed, stars, sets, "hashes"))
 
-    roots = reliable(connected_components(links))
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rows = placed.join(split.select("band"), "band").join(nodes.select("node", "sketch"), "node")
-    dealt = rows.select("band", "node", "root", "centre", "sketch").repartition("band").sortWithinPartitions("band")
-    others = dealt.mapInArrow(_apart, "a long, b long").distinct()
-    more = _pairs_where(confirmed, others, sets, "hashes")
+    placed = reliable(with_roots(nodes.select("node", "key", "least", "sketch"), "node", connected_components(links)))
+
+    # Buckets whose members have stayed apart: which groups may belong together?
+    there = shared.select("node", "band").join(placed.select("node", "root", "sketch"), "node")
+    split = there.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    maybe = connected_components(_bridges(_cells(there.join(split.select("band"), "band"), "band"), None))
+    around = placed.join(maybe.select(F.col("node").alias("root"), F.col("root").alias("around")), "root")
+    bridges = _bridges(_cells(around.select("around", "node", "root", "sketch").join(sets, "node"), "around"), min_percent)
 
-    roots = reliable(connected_components(links.unionByName(more)))
-    placed = nodes.select("key", "least", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = with_roots(placed.select("key", "least", F.col("root").alias("first")), "first", connected_components(bridges))
     groups = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     by_key = placed.join(groups, "root").select("key", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
+from podium.llm import minhash_dedup
 from podium.llm.minhash_dedup import band_names, near_duplicates, shingle_set, signature
 
 SCHEMA = "doc_id long, text string, key string, node string"
@@ -52,7 +54,9 @@ def test_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in out.values())
 
 
-def test_a_poor_centre_hides_no_link(spark):
+@pytest.mark.parametrize("cell", [512, 16])
+def test_a_poor_centre_hides_no_link(spark, monkeypatch, cell):
+    monkeypatch.setattr(minhash_dedup, "CELL", cell)
     # Many versions, each unlike most others, linked only through their neighbours.
     rng = random.Random(5)
     words, texts = [f"w{i}" for i in range(120)], []
