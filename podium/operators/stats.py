@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.distributions import chi2_sf, f_sf, t_quantile, t_sf_two_sided
+from podium.operators.ordering import sorted_parts, squared_changes
 
 SIGNIFICANCE = 0.05
 
@@ -446,40 +447,38 @@ def ols_diagnostics(
     and its tail; Durbin-Watson over the residuals in ``order_by`` order
     (null without an order); the condition number of X'X for columns 1, x.
 
-    The fit is computed as window aggregates over the points of each group,
-    so residuals need no join back. Without ``by`` the points form a single
-    ordered sequence in one task, which suits one-point-per-entity inputs
-    such as one point per country; pass ``by`` to spread larger inputs.
+    The fit is one row per group and joined back to the points. Their order
+    runs over parts of the table, of which only the last residual is handed
+    on, so neither a group nor the whole table has to fit one task.
     """
     by = list(by)
-    group = Window.partitionBy(*by)
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    # A struct is equal to another one with nulls in the same places.
+    group = F.struct(F.lit(1), *by).alias("_group")
     points = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        *by, xd.alias("_x"), yd.alias("_y"), *([F.col(order_by).alias("_o")] if order_by else [])
+        *by, group, xd.alias("_x"), yd.alias("_y"), *([F.col(order_by).alias("_o")] if order_by else [])
     )
-    slope = F.try_divide(
-        F.regr_sxy("_y", "_x").over(group), F.regr_sxx("_y", "_x").over(group)
+    fit = points.groupBy("_group").agg(
+        F.try_divide(F.regr_sxy("_y", "_x"), F.regr_sxx("_y", "_x")).alias("_b"),
+        F.avg("_x").alias("_mx"),
+        F.avg("_y").alias("_my"),
     )
-    fitted = points.select(
-        "*",
-        slope.alias("_b"),
-        F.avg("_x").over(group).alias("_mx"),
-        F.avg("_y").over(group).alias("_my"),
-    ).withColumn("_e", F.col("_y") - (F.col("_my") - F.col("_b") * F.col("_mx")) - F.col("_b") * F.col("_x"))
+    residual = F.col("_y") - (F.col("_my") - F.col("_b") * F.col("_mx")) - F.col("_b") * F.col("_x")
+    fitted = points.join(fit, "_group").withColumn("_e", residual).drop("_b", "_mx", "_my")
     if order_by:
-        fitted = fitted.withColumn("_prev", F.lag("_e").over(group.orderBy("_o")))
-        dw_num = F.sum(F.pow(F.col("_e") - F.col("_prev"), 2))
-    else:
-        dw_num = F.lit(None).cast("double")
-    agg = fitted.groupBy(*by).agg(
+        fitted = sorted_parts(fitted, ["_group", "_o"])
+    agg = fitted.groupBy("_group", *by).agg(
         F.count(F.lit(1)).alias("n"),
         F.skewness("_e").alias("skew"),
         (F.kurtosis("_e") + F.lit(3.0)).alias("kurtosis"),
-        dw_num.alias("_dw_num"),
         F.sum(F.col("_e") * F.col("_e")).alias("_ss"),
         F.regr_sxx("_y", "_x").alias("_sxx"),
         F.avg("_x").alias("_mx"),
     )
+    if order_by:
+        agg = agg.join(squared_changes(fitted, "_e", ["_group"], "_dw_num"), "_group")
+    else:
+        agg = agg.withColumn("_dw_num", F.lit(None).cast("double"))
     n = F.col("n").cast("double")
     zs = _skew_test_sql("skew", "CAST(n AS DOUBLE)")
     zk = _kurtosis_test_sql("kurtosis", "CAST(n AS DOUBLE)")

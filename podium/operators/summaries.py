@@ -9,10 +9,11 @@ and then compute shares or curves on the reduced rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,8 +145,8 @@ def bootstrap_share_interval(
     drawn from that distribution directly: the facts are counted once and
     never replicated. The draws are seeded by a hash of the key, so any
     partitioning and any rerun give the same interval. Only one row per key
-    reaches Python (Arrow batches, keys spread over buckets by their hash),
-    and the result comes straight from there, so the facts are read once.
+    reaches Python, in the tasks that counted the keys, and the result comes
+    straight from there, so the facts are read once.
     """
     v = F.col(indicator) if isinstance(indicator, str) else indicator
     counts = df.where(v.isNotNull()).groupBy(key).agg(
@@ -162,8 +163,59 @@ def bootstrap_share_interval(
             T.StructField("ci_high", T.DoubleType()),
         ]
     )
-    return seeded.groupBy(F.pmod(F.col("_seed"), F.lit(64))).applyInPandas(
-        _binomial_percentiles(key, seed, replicates, tail, 100.0 - tail), schema
+    fit = _binomial_percentiles(key, seed, replicates, tail, 100.0 - tail)
+    return seeded.mapInPandas(lambda frames: map(fit, frames), schema)
+
+
+def _poisson_sums(batches: Iterable[pa.RecordBatch], key: str, seed: int, replicates: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            value, times, salt = (part.column(c).to_numpy() for c in ("_value", "_times", "_salt"))
+            weights = np.empty((len(value), replicates + 1))
+            weights[:, 0] = times
+            for i, (n, own) in enumerate(zip(times, salt.view(np.uint64), strict=True)):
+                weights[i, 1:] = np.random.default_rng([seed, int(own)]).poisson(n, replicates)
+            keys = part.column(key).dictionary_encode(null_encoding="encode")
+            groups, labels = keys.indices.to_numpy(), keys.dictionary
+            sums = [(weights[groups == g].sum(axis=0), value[groups == g] @ weights[groups == g]) for g in range(len(labels))]
+            columns = [pa.array([s[k].tolist() for s in sums], pa.list_(pa.float64())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([labels, *columns], [key, "_weight", "_total"])
+
+
+def bootstrap_mean_interval(
+    df: DataFrame,
+    key: str,
+    value: str | Column,
+    replicates: int = 1000,
+    level: float = 0.95,
+    seed: int = 0,
+) -> DataFrame:
+    """Per key: n, the mean of a numeric ``value`` and a percentile bootstrap
+    interval around it.
+
+    Instead of drawing rows again, each row gets a Poisson(1) weight per
+    replicate, which needs no knowledge of the other rows, so all replicates
+    are sums that partitions build on their own. Equal values of a key share
+    one draw, the sum of their weights. Draws are seeded by key and value:
+    partitioning does not change them. Null values are left out.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    counts = df.select(key, v.alias("_value")).where("_value is not null").groupBy(key, "_value").agg(F.count(F.lit(1)).alias("_times"))
+    salted = counts.withColumn("_salt", F.xxhash64(key, "_value"))
+    sums = T.ArrayType(T.DoubleType())
+    schema = T.StructType([counts.schema[key], T.StructField("_weight", sums), T.StructField("_total", sums)])
+    parts = salted.mapInArrow(lambda batches: _poisson_sums(batches, key, seed, replicates), schema)
+    # Place 0 holds the rows as they are, the others one replicate each.
+    each = parts.select(key, F.posexplode(F.arrays_zip("_weight", "_total")).alias("_place", "_sum"))
+    means = each.groupBy(key, "_place").agg(F.sum("_sum._weight").alias("_weight"), F.sum("_sum._total").alias("_total"))
+    mean, given = F.try_divide("_total", "_weight"), F.col("_place") == 0
+    tail = (1.0 - level) / 2.0
+    return means.groupBy(key).agg(
+        F.max(F.when(given, F.col("_weight"))).cast("bigint").alias("n"),
+        F.max(F.when(given, mean)).alias("mean"),
+        F.percentile(F.when(~given, mean), F.lit(tail)).alias("ci_low"),
+        F.percentile(F.when(~given, mean), F.lit(1.0 - tail)).alias("ci_high"),
     )
 
 
@@ -187,7 +239,7 @@ def _long_values(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, variables: Sequence[str]) -> DataFrame:
+def histogram(df: DataFrame, variables: Sequence[str], accuracy: int | None = None) -> DataFrame:
     """Equal-width bin counts per variable, with automatic bin width.
 
     Width is the smaller of Sturges' ``range / (log2 n + 1)`` and the
@@ -195,20 +247,28 @@ def histogram(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     alone when the IQR is 0); ``k = max(1, ceil(range / width))`` bins with
     edges ``min + i * range / k``, closed on the left and the last also on
     the right, empty bins included. A constant variable gets one bin
-    ``[v - 0.5, v + 0.5]``. Quartiles interpolate linearly; they come from
-    Spark's exact ``percentile``, which holds the distinct values of a
-    variable in one aggregation buffer, so this is meant for report-sized
-    inputs (one value per country or games), not for fact tables.
+    ``[v - 0.5, v + 0.5]``.
+
+    Quartiles, which only set the width, interpolate linearly between the
+    exact neighbours by default. That keeps a variable's distinct values in
+    one buffer, which suits reports (one value per country or games). For
+    columns of a fact table give ``accuracy``: the quartiles then come from
+    mergeable sketches and are values whose rank is off by at most
+    ``n / accuracy``. Bin counts are exact either way.
 
     One row per (variable, bin): ``variable, bin, lower, upper, count``.
     """
     values = _long_values(df, variables)
+
+    def quartile(p: float) -> Column:
+        return F.percentile_approx("value", p, accuracy) if accuracy else F.percentile("value", F.lit(p))
+
     stats = values.groupBy("variable").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("value").alias("_min"),
         F.max("value").alias("_max"),
-        F.percentile("value", F.lit(0.25)).alias("_q1"),
-        F.percentile("value", F.lit(0.75)).alias("_q3"),
+        quartile(0.25).alias("_q1"),
+        quartile(0.75).alias("_q3"),
     )
     n = F.col("_n").cast("double")
     rng = F.col("_max") - F.col("_min")
@@ -257,7 +317,26 @@ def histogram(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
-def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -> DataFrame:
+def _binned(values: DataFrame, shape: DataFrame, per_bandwidth: int) -> DataFrame:
+    """Values moved to a grid: each is split between the two nodes beside it,
+    in proportion to its nearness. ``variable, value, _w`` per node and side."""
+    step = F.col("_h") / per_bandwidth
+    at = (F.col("value") - F.col("_min")) / step
+    cells = (
+        values.join(F.broadcast(shape), "variable")
+        .select("variable", "_min", step.alias("_step"), F.floor(at).alias("_cell"), (at - F.floor(at)).alias("_right"))
+        .groupBy("variable", "_min", "_step", "_cell")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_right").alias("_right"))
+    )
+    left = F.struct(F.col("_cell").alias("node"), (F.col("_n") - F.col("_right")).alias("w"))
+    right = F.struct((F.col("_cell") + 1).alias("node"), F.col("_right").alias("w"))
+    nodes = cells.select("variable", "_min", "_step", F.explode(F.array(left, right)).alias("_node"))
+    return nodes.select("variable", (F.col("_min") + F.col("_node.node") * F.col("_step")).alias("value"), F.col("_node.w").alias("_w"))
+
+
+def kernel_density(
+    df: DataFrame, variables: Sequence[str], points: int = 200, per_bandwidth: int | None = None
+) -> DataFrame:
     """Gaussian kernel density of each variable on an even grid over its range.
 
     Bandwidth ``h = sd * n^(-1/5)`` (Scott), grid ``min + j * (max - min) /
@@ -267,6 +346,11 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -
     aggregation, so the work is linear in the distinct values and nothing
     pairs values with each other.
 
+    For columns of a fact table give ``per_bandwidth``: the values are first
+    counted on a grid with that many nodes per bandwidth, and only the nodes
+    add kernels. With ``m`` nodes a density is off by at most
+    ``0.05 / (m ** 2 * h)``.
+
     One row per (variable, j): ``variable, j, x, density``.
     """
     values = _long_values(df, variables)
@@ -283,8 +367,11 @@ def kernel_density(df: DataFrame, variables: Sequence[str], points: int = 200) -
         (F.col("_max") - F.col("_min")).alias("_span"),
         (F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"),
     )
-    distinct = values.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_w"))
-    spread = distinct.join(F.broadcast(shape), "variable", "inner").select(
+    if per_bandwidth:
+        weighted = _binned(values, shape, per_bandwidth)
+    else:
+        weighted = values.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_w"))
+    spread = weighted.join(F.broadcast(shape), "variable", "inner").select(
         "variable",
         "value",
         "_w",

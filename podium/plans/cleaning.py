@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import NA_TEXT, blank_to_null, numeric_product, strip_whitespace
+from podium.operators.text_matching import closest_names
 
 
 def alias_rules(aliases: DataFrame) -> DataFrame:
@@ -79,6 +80,32 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def alias_proposals(entries: DataFrame, codes: DataFrame, aliases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``name, rank, candidate, score, entries, accepted``: for every name of the
+    lookup that no profile carries, the three profiles it most likely means.
+
+    ``entries`` is what hangs on the name, to work through the list by weight;
+    ``accepted`` marks proposals that the alias table already follows.
+    """
+    known = clean_profiles(profiles).select(F.col("country").alias("candidate")).where("candidate is not null").distinct()
+    spelled = codes.select("noc", blank_to_null(strip_whitespace("region"), (NA_TEXT, "")).alias("name"))
+    unknown = spelled.where("name is not null").join(known, F.col("name") == F.col("candidate"), "left_anti")
+    carried = (
+        unknown.join(entries.groupBy("noc").agg(F.count(F.lit(1)).alias("rows")), "noc", "left")
+        .groupBy("name")
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("entries"))
+    )
+    rules = aliases.select(
+        strip_whitespace("alias").alias("name"), strip_whitespace("country").alias("candidate"), F.lit(True).alias("accepted")
+    ).distinct()
+    return (
+        closest_names(unknown, known, "name", "candidate")
+        .join(carried, "name")
+        .join(rules, ["name", "candidate"], "left")
+        .select("name", "rank", "candidate", "score", "entries", F.coalesce("accepted", F.lit(False)).alias("accepted"))
+    )
+
+
 # SQL statements of the same results, over the input tables as views; the
 # test suite checks the Spark jobs against them.
 CLEAN_CODES_SQL = """

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from podium.operators.joins import unmatched_keys
 from podium.operators.stats import regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
-from podium.plans import batch, exploration, ingest, people, reports, sql_views
+from podium.plans import batch, exploration, ingest, people, reports, sql_views, study
+from podium.plans.cleaning import alias_proposals as _alias_proposals
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
 from podium.plans.cleaning import clean_profiles as _clean_profiles
 from podium.session import ensure_checkpoint_dir, job_dir, run_dir, run_together
 from podium.sources import delimited
+from podium.sources.published import publish, read_published
 from podium.sources.tables import (
     ATHLETE_ENTRIES,
     COUNTRY_ALIASES,
@@ -231,8 +233,9 @@ def report_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tsv_report_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the flagship report as TSV part files; return the written lines."""
-    out = run_dir(spark, "tsv_report_sink", folder)
+    """Write the flagship report as TSV part files; return the written lines.
+    The folder is the same for every run, so a rerun replaces the report."""
+    out = job_dir(spark, "tsv_report_sink", folder)
     batch.write_report_parts(medals_vs_gdp(spark, folder), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
@@ -247,7 +250,7 @@ def tsv_report_single_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_tsv_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flagship report as part files and read it back by position."""
-    out = run_dir(spark, "tsv_report_sink", folder)
+    out = run_dir(spark, "report_tsv_readback", folder)
     batch.write_report_parts(medals_vs_gdp(spark, folder), out)
     return batch.read_report(spark, out, batch.MEDALS_VS_GDP)
 
@@ -292,14 +295,20 @@ def delegation_gdp_densities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the enriched base table, write it once, return what was written."""
-    out = run_dir(spark, "enriched_entries", folder)
-    s = read_sources(spark, folder)
-    enriched = exploration.enriched_entries(
-        s.entries, _clean_codes(s.codes, s.aliases), _clean_profiles(s.profiles)
-    )
-    enriched.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Build the enriched base table and publish it for later analyses, which
+    find it by ``published_entries``, in this session or another one."""
+    return publish(_enriched(spark, folder), job_dir(spark, "enriched_entries", folder))
+
+
+def published_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched base table as last published."""
+    return read_published(spark, job_dir(spark, "enriched_entries", folder))
+
+
+def notebook_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole exploration: publish the base table once, then take every
+    distribution, test and regression from what was published."""
+    return study.study_figures(enriched_entries(spark, folder))
 
 
 def medals_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,6 +461,35 @@ def entries_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def alias_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile names that unmatched lookup names most likely mean."""
+    s = read_sources(spark, folder)
+    return _alias_proposals(s.entries, s.codes, s.aliases, s.profiles)
+
+
+# ------------------------------------------------------------ people
+
+
+def athlete_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return people.athlete_ranking(people.athlete_careers(_entries(spark, folder)))
+
+
+def age_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people.age_profiles(_entries(spark, folder))
+
+
+def mean_age_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return people.mean_age_by_year(_entries(spark, folder))
+
+
+def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return people.age_histogram(_entries(spark, folder))
+
+
+def age_density(spark: SparkSession, folder: str) -> DataFrame:
+    return people.age_density(_entries(spark, folder))
+
+
 # ------------------------------------------------------------ ingest
 
 
