@@ -14,10 +14,9 @@ large the corpus is, and lets their counts travel to every task.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -31,15 +30,19 @@ from podium.llm.sequence_packing import encoding
 
 #: How the piece tokenizer writes a space.
 SPACE_MARK = "▁"
-#: Windows remembered per task; then the memory starts anew.
-REMEMBERED = 200_000
+#: Windows that a worker remembers; then its memory starts anew.
+REMEMBERED = 400_000
 #: Texts encoded at once.
 TEXTS = 64
 
+#: Marks the ids of the second tokenizer where both stand in one key.
+SIDE_B = np.uint32(1 << 31)
+NO_TOKENS = np.empty(0, np.uint32)
+
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 
-#: A window's tokens of both sides, and what it adds to its text: groups as text, their number, links.
-Window = tuple[str, int, list[int]]
+#: What a window adds to its text: groups as text, and their links, one for each (see ``link_code``).
+Window = tuple[str, bytes]
 
 
 class Tokenizers:
@@ -58,12 +61,12 @@ class Tokenizers:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both for each text; none where either doesn't give the text back."""
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
-            a, whole = self.a.encode_ordinary(" " + text) if text else [], b" " + text.encode()
-            same = text and b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
-            yield (a, b) if same else ([], [])
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both for each text; none where ``b`` doesn't give the text
+        back. ``a`` merges bytes and never changes them."""
+        for text, ids in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            same = text and b"".join([self.b_bytes[i] for i in ids]) == b" " + text.encode()
+            yield (self.a.encode_to_numpy(" " + text, disallowed_special=()), np.array(ids, np.uint32)) if same else (NO_TOKENS, NO_TOKENS)
 
 
 @cache
@@ -86,40 +89,51 @@ class Aligner:
         self.b_sizes = np.array([len(x) for x in both.b_bytes])
         self.a_opens = np.array([x[:1] == b" " for x in both.a_bytes])
         self.b_opens = np.array([x[:1] == b" " for x in both.b_bytes])
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], Window] = {}
+        self.known: dict[bytes, Window] = {}
 
-    def windows(self, a: list[int], b: list[int]) -> Iterator[Window]:
+    def windows(self, a: np.ndarray, b: np.ndarray) -> list[Window]:
         """The windows of a text whose tokens are ``a`` and ``b``, in order."""
-        if not a:
-            return
-        ids_a, ids_b = np.array(a), np.array(b)
-        ends_a, ends_b = self.a_sizes[ids_a].cumsum(), self.b_sizes[ids_b].cumsum()
-        before_a, before_b = np.flatnonzero(self.a_opens[ids_a[1:]]), np.flatnonzero(self.b_opens[ids_b[1:]])
+        if not len(a):
+            return []
+        ends_a, ends_b = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        before_a, before_b = np.flatnonzero(self.a_opens[a[1:]]), np.flatnonzero(self.b_opens[b[1:]])
         _, at_a, at_b = np.intersect1d(ends_a[before_a], ends_b[before_b], assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = (before_a[at_a] + 1).tolist(), (before_b[at_b] + 1).tolist()
-        i = j = 0
-        for p, q in zip([*cuts_a, len(a)], [*cuts_b, len(b)], strict=True):
-            key = (tuple(a[i:p]), tuple(b[j:q]))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        # A window is known by the ids of both sides, packed into bytes.
+        packed_a, packed_b = a.astype("<u4").tobytes(), (b.astype("<u4") | SIDE_B).tobytes()
+        i, j, found = 0, 0, []
+        for p, q in zip([*(4 * (before_a[at_a] + 1)).tolist(), len(packed_a)], [*(4 * (before_b[at_b] + 1)).tolist(), len(packed_b)], strict=True):
+            key = packed_a[i:p] + packed_b[j:q]
+            window = self.known.get(key)
+            if window is None:
+                window = self.known[key] = self.align(a[i // 4 : p // 4].tolist(), b[j // 4 : q // 4].tolist())
+            found.append(window)
             i, j = p, q
-            found = self.known.get(key)
-            if found is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                found = self.known[key] = self.align(*key)
-            yield found
-
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
+        return found
+
+    def align(self, a: list[int], b: list[int]) -> Window:
         """Cut one window wherever tokens of both sides end together."""
-        ends_a = list(accumulate(len(self.both.a_bytes[i]) for i in a))
-        ends_b = list(accumulate(len(self.both.b_bytes[i]) for i in b))
-        groups, links, i, j = [], [], 0, 0
-        for p, end in enumerate(ends_a, 1):
-            q = bisect_left(ends_b, end) + 1
-            if ends_b[q - 1] == end:
-                groups.append(f"{','.join(map(str, a[i:p]))}|{','.join(map(str, b[j:q]))}")
-                links.append(link_code(a[p - 1], b[q - 1]))
+        a_bytes, b_bytes = self.both.a_bytes, self.both.b_bytes
+        groups, links = [], array("q")
+        i = j = q = end_a = end_b = 0
+        for p, token in enumerate(a, 1):
+            end_a += len(a_bytes[token])
+            while end_b < end_a:
+                end_b += len(b_bytes[b[q]])
+                q += 1
+            if end_a == end_b:
+                alone = p - i == q - j == 1
+                groups.append(f"{token}|{b[j]}" if alone else f"{','.join(map(str, a[i:p]))}|{','.join(map(str, b[j:q]))}")
+                links.append(link_code(token, b[q - 1]))
                 i, j = p, q
-        return ";".join(groups), len(groups), links
+        return ";".join(groups), links.tobytes()
+
+
+@cache
+def aligner(rank_file: str, piece_file: str) -> Aligner:
+    """One per worker, so that its tasks share the windows they have met."""
+    return Aligner(tokenizers(rank_file, piece_file))
 
 
 def aligned_texts(docs: DataFrame, rank_file: str, piece_file: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -127,17 +141,18 @@ def aligned_texts(docs: DataFrame, rank_file: str, piece_file: str, text: str =
     and its links as little-endian 64-bit numbers (see ``link_code``)."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers(rank_file, piece_file)
-        aligner = Aligner(both)
+        own = aligner(rank_file, piece_file)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part, rows = batch.slice(at, TEXTS), []
-                for a, b in both.encode([x or "" for x in part.column("text").to_pylist()]):
-                    parts = list(aligner.windows(a, b))
-                    links = np.array([code for window in parts for code in window[2]], dtype="<i8")
+                for a, b in own.both.encode([x or "" for x in part.column("text").to_pylist()]):
+                    parts = own.windows(a, b)
+                    links = b"".join([window[1] for window in parts])
                     groups = ";".join([window[0] for window in parts])
-                    digest = hashlib.sha256(groups.encode()).hexdigest() if a else ""
-                    rows.append((len(a), len(b), sum(w[1] for w in parts), len(links), digest, links.tobytes()))
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if len(a) else ""
+                    # No token is empty, so a group ends with exactly one link.
+                    n = len(links) // 8
+                    rows.append((len(a), len(b), n, n, digest, links))
                 columns = [part.column("doc_id"), *(pa.array(x) for x in zip(*rows, strict=True))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
 

@@ -77,9 +77,10 @@ def test_equals_a_plain_comparison(spark):
 def test_forgetting_windows_changes_nothing(monkeypatch):
     both = tokenizers(RANKS, PIECES)
     (tokens,) = both.encode([TEXTS[0] * 3])
-    whole = list(token_alignment.Aligner(both).windows(*tokens))
+    own = token_alignment.Aligner(both)
+    whole = own.windows(*tokens)
     monkeypatch.setattr(token_alignment, "REMEMBERED", 2)
-    assert list(token_alignment.Aligner(both).windows(*tokens)) == whole
+    assert own.windows(*tokens) == whole
 
 
 def test_links_of_one_piece_are_neighbours():
