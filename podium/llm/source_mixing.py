@@ -22,11 +22,18 @@ from podium.llm.common import key_of, rank_in_class, reliable, word_count
 
 #: The last stretch of a budget, in words, that the knapsack table fits exactly.
 KNAPSACK_WORDS = 4096
+#: The same, where fewer words leave a gap. The table takes an eighth of a byte per word and step.
+WIDEST_WORDS = 1 << 18
 
 
 def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, window: int = KNAPSACK_WORDS) -> list[int]:
     """How many documents of each length to take so that their sum comes
-    nearest to ``budget`` without passing it."""
+    nearest to ``budget`` without passing it.
+
+    Where the last ``window`` words can't be filled exactly, more documents
+    are put back and the table is widened, up to ``WIDEST_WORDS``. Budgets up
+    to that get the best sum there is.
+    """
     size = np.asarray(lengths, dtype=np.int64)
     there = np.asarray(counts, dtype=np.int64)
     total = sum(int(s) * int(n) for s, n in zip(size, there, strict=True))
@@ -34,11 +41,28 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, windo
         return [0] * len(size)
     if budget >= total:
         return [int(n) for n in there]
+    best, least = there, budget + 1
+    while least:
+        take = _share(size, there, budget, total, window) if window < budget else np.zeros_like(there)
+        for i, more in _knapsack(size, there - take, budget - int((take * size).sum())):
+            take[i] += more
+        gap = budget - int((take * size).sum())
+        if gap < least:
+            best, least = take, gap
+        if window >= min(budget, WIDEST_WORDS):
+            break
+        window = min(window * 8, WIDEST_WORDS)
+    return [int(n) for n in best]
+
+
+def _share(size: np.ndarray, there: np.ndarray, budget: int, total: int, window: int) -> np.ndarray:
+    """The same share of every length, up to the last ``window`` words of ``budget``."""
     share = there * (budget / total)
     take = np.minimum(np.floor(share).astype(np.int64), there)
     left = budget - int((take * size).sum())
-    # One more document of the lengths that rounding down has cut most.
-    for i in np.argsort(take - share, kind="stable"):
+    # One more document of the lengths that rounding down has cut most. Of equals the
+    # longest goes first: the table can fill a gap with short documents, not with long ones.
+    for i in np.lexsort((-size, take - share)):
         if left <= window:
             break
         if take[i] < there[i] and 0 < size[i] <= left:
@@ -50,10 +74,7 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, windo
         more = min(int(there[i] - take[i]), left // max(1, int(size[i])))
         take[i] += more
         left -= more * int(size[i])
-    if 0 < left <= window:
-        for i, more in _knapsack(size, there - take, left):
-            take[i] += more
-    return [int(n) for n in take]
+    return take
 
 
 def _knapsack(size: np.ndarray, free: np.ndarray, budget: int) -> Iterable[tuple[int, int]]:
@@ -62,6 +83,8 @@ def _knapsack(size: np.ndarray, free: np.ndarray, budget: int) -> Iterable[tuple
     Bit ``s`` of ``sums`` says that some choice adds up to ``s``. Counts are
     split into powers of two, so a length takes few steps.
     """
+    if budget <= 0:
+        return
     mask, sums, steps = (1 << (budget + 1)) - 1, 1, []
     for i in np.flatnonzero((free > 0) & (size > 0) & (size <= budget)):
         number, part = min(int(free[i]), budget // int(size[i])), 1

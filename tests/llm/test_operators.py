@@ -68,6 +68,20 @@ def test_budget_is_met_with_available_documents(seed):
     assert budget - sum(a * b for a, b in zip(lengths, taken)) in (0, 1)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_single_documents_reach_the_best_sum(seed):
+    rng = random.Random(seed)
+    # One document per length, and in half of the cases only even lengths or very few.
+    lengths = rng.sample(range(2, 3000, 1 + seed % 2), [200, 12][seed % 3 == 0])
+    budget = rng.randint(sum(lengths) // 5, sum(lengths) - 1)
+    sums = 1
+    for length in lengths:
+        sums |= sums << length
+    best = (sums & ((1 << budget + 1) - 1)).bit_length() - 1
+    taken = source_mixing.fit_budget(lengths, [1] * len(lengths), budget)
+    assert set(taken) <= {0, 1} and sum(a * b for a, b in zip(lengths, taken)) == best
+
+
 def test_small_budget_is_a_best_subset_sum():
     assert source_mixing.fit_budget([5, 7, 11], [1, 1, 1], 13) == [1, 1, 0]
     assert source_mixing.fit_budget([5], [3], 4) == [0]
