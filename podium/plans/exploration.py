@@ -27,9 +27,11 @@ from podium.functions.text import (
     merged_region,
     outcome,
 )
+from podium.operators.exact_tests import adjust_p, fisher_p_column
 from podium.operators.joins import enrich
 from podium.operators.logistic import logistic_odds
 from podium.operators.stats import (
+    SIGNIFICANCE,
     chi_square_cells,
     chi_square_test,
     contingency_cells,
@@ -295,6 +297,28 @@ def cohort_association_summary(cells: DataFrame) -> DataFrame:
     )
 
 
+def region_event_tests(enriched: DataFrame) -> DataFrame:
+    """Per event and merged region: does the region win more or less often than
+    all others together?
+
+    An event's entries are few, so the tests are exact; their p-values are
+    adjusted for the number of tests, and ``verdict`` says what remains.
+    """
+    known = "country is not null and world_region is not null and sport is not null and event is not null"
+    rows = enriched.where(known).select(
+        "event", merged_region("world_region").alias("world_region"), is_medal("medal").alias("won")
+    )
+    counts = rows.groupBy("event", "world_region").agg(F.count(F.lit(1)).alias("n"), F.count_if("won").alias("wins"))
+    event = Window.partitionBy("event")
+    with_others = counts.withColumns(
+        {"other_n": F.sum("n").over(event) - F.col("n"), "other_wins": F.sum("wins").over(event) - F.col("wins")}
+    )
+    tested = with_others.withColumn("p_value", fisher_p_column("n", "wins", "other_n", "other_wins"))
+    more = F.col("wins") * F.col("other_n") > F.col("other_wins") * F.col("n")
+    verdict = F.when(F.col("p_adjusted") >= SIGNIFICANCE, "none").when(more, "more").otherwise("less")
+    return adjust_p(tested, "p_value", "p_adjusted").withColumn("verdict", verdict)
+
+
 def region_chi_square(enriched: DataFrame) -> DataFrame:
     """Test of medal won against merged region: n, chi2, dof, p_value, reject."""
     return chi_square_test(won_rows(enriched), "world_region", "won")

@@ -93,5 +93,33 @@ def age_density(entries: DataFrame) -> DataFrame:
     return kernel_density(_ages(entries), ["age", "winner_age"], per_bandwidth=NODES_PER_BANDWIDTH)
 
 
+def disciplines_opened_to_women(entries: DataFrame) -> DataFrame:
+    """Per sport and discipline: the first year of men and of women, how many
+    years women came later, and their share of the entries in the latest year.
+
+    A discipline is an event without the words that say who competes.
+    """
+    plain = F.regexp_replace("event", r"(?<![^ ])(Men's|Women's|Mixed)(?![^ ])", "")
+    discipline = F.trim(F.regexp_replace(plain, " +", " ")).alias("discipline")
+    women, men = F.col("sex") == "F", F.col("sex") == "M"
+    by_year = entries.groupBy("sport", discipline, "year").agg(F.count_if(women).alias("women"), F.count_if(men).alias("men"))
+    held = F.col("women") + F.col("men") > 0
+    latest = F.max(F.when(held, F.struct("year", "women", "men")))
+    years = by_year.groupBy("sport", "discipline").agg(
+        F.min(F.when(F.col("men") > 0, F.col("year"))).alias("men_since"),
+        F.min(F.when(F.col("women") > 0, F.col("year"))).alias("women_since"),
+        latest.alias("latest"),
+    )
+    return years.select(
+        "sport",
+        "discipline",
+        "men_since",
+        "women_since",
+        (F.col("women_since") - F.col("men_since")).alias("years_behind"),
+        F.col("latest.year").alias("latest_year"),
+        (F.col("latest.women") / (F.col("latest.women") + F.col("latest.men"))).alias("women_share"),
+    )
+
+
 def _ages(entries: DataFrame) -> DataFrame:
     return entries.select("age", F.when(is_medal("medal"), F.col("age")).alias("winner_age"))

@@ -467,9 +467,17 @@ def alias_proposals(spark: SparkSession, folder: str) -> DataFrame:
     return _alias_proposals(s.entries, s.codes, s.aliases, s.profiles)
 
 
+def region_event_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return exploration.region_event_tests(_enriched(spark, folder))
+
+
 # ------------------------------------------------------------ people
 
 
+def disciplines_opened_to_women(spark: SparkSession, folder: str) -> DataFrame:
+    return people.disciplines_opened_to_women(_entries(spark, folder))
+
+
 def athlete_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return people.athlete_ranking(people.athlete_careers(_entries(spark, folder)))
 
