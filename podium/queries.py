@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium.operators.joins import unmatched_keys
 from podium.operators.stats import regression_band as band
 from podium.operators.summaries import group_count, histogram, kernel_density
-from podium.plans import batch, exploration, ingest, people, reports, sql_views, study
+from podium.plans import batch, exploration, history, ingest, people, reports, sql_views, standings, study
 from podium.plans.cleaning import alias_proposals as _alias_proposals
 from podium.plans.cleaning import clean_codes as _clean_codes
 from podium.plans.cleaning import clean_codes_chained as _clean_codes_chained
@@ -38,6 +38,7 @@ from podium.sources.tables import (
 )
 from podium.streaming import ingest as stream_ingest
 from podium.streaming import medal_table as stream_medals
+from podium.streaming import standings as stream_standings
 
 # ---------------------------------------------------------------- helpers
 
@@ -138,6 +139,34 @@ def host_effect(spark: SparkSession, folder: str) -> DataFrame:
     return reports.host_effect(s.entries, _clean_codes(s.codes, s.aliases), read_table(spark, folder, GAMES_HOSTS))
 
 
+def all_time_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's medals so far and its rank after each games."""
+    return standings.all_time_standings(_entries(spark, folder), _codes(spark, folder))
+
+
+def medal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected medal rows per country at every games since 2000, beside the real ones."""
+    return standings.medal_forecast(
+        _entries(spark, folder), _codes(spark, folder), read_table(spark, folder, GAMES_HOSTS)
+    )
+
+
+def medals_beyond_wealth(spark: SparkSession, folder: str) -> DataFrame:
+    """Medals beyond what delegation and wealth explain; the coefficients of the
+    model are published, see ``medals_beyond_wealth_coefficients``."""
+    out = run_dir(spark, "medals_beyond_wealth", folder)
+    # The model needs the report before its result does, so the report is written once.
+    delegation_report_by_entries(spark, folder).write.parquet(out)
+    surplus, model = standings.medals_beyond_wealth(spark.read.parquet(out))
+    publish(model.coefficients(surplus), job_dir(spark, "medals_beyond_wealth_coefficients", folder))
+    return surplus
+
+
+def medals_beyond_wealth_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """The coefficient table of the last run of ``medals_beyond_wealth``."""
+    return read_published(spark, job_dir(spark, "medals_beyond_wealth_coefficients", folder))
+
+
 def trend_line_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Nine fitted lines with confidence bands over the range of the data."""
     return batch.trend_line_bands(
@@ -516,6 +545,18 @@ def entries_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["entries"])
 
 
+def entry_medal_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every version of each delivered entry's medal for later reports,
+    which find it by ``published_medal_history``."""
+    valid, _ = ingest.ingest(_lines(spark, folder))
+    return publish(history.entry_medal_history(valid), job_dir(spark, "entry_medal_history", folder))
+
+
+def published_medal_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The medal history as last published."""
+    return read_published(spark, job_dir(spark, "entry_medal_history", folder))
+
+
 #: Files that one batch of the ingest stream takes; a backlog is worked off batch by batch.
 FILES_PER_BATCH = 1000
 
@@ -549,6 +590,21 @@ def medal_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_medals.read_medal_table(spark, f"{out}/table")
 
 
+def corrected_standings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the corrected standings over the line table until caught up."""
+    out = job_dir(spark, "corrected_standings_stream", folder)
+    query = stream_standings.start_standings(
+        spark,
+        stream_ingest.exact_glob(table_path(folder, ENTRY_LINES)),
+        _codes(spark, folder),
+        f"{out}/standings",
+        f"{out}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
+    )
+    query.awaitTermination()
+    return read_published(spark, f"{out}/standings")
+
+
 # ------------------------------------------------------------- schema
 
 LISTED_TABLES = [ATHLETE_ENTRIES, NOC_CODES, COUNTRY_PROFILES, COUNTRY_ALIASES, ENTRY_LINES]
