@@ -148,6 +148,11 @@ def chi2_sf_sql(statistic: SqlArg, dof: SqlArg) -> str:
     )
 
 
+def _beta_passes(a: str, b: str) -> str:
+    """The fraction settles after a multiple of the root of its larger parameter."""
+    return f"2 * CAST(greatest({_BETA_STEPS}.0D, 5.0D * sqrt(greatest({a}, {b}))) AS INT)"
+
+
 def _beta_fraction(a: str, b: str, x: str) -> str:
     """Continued fraction of the incomplete beta function (modified Lentz).
 
@@ -162,7 +167,7 @@ def _beta_fraction(a: str, b: str, x: str) -> str:
     c_new = f"(1.0D + try_divide({aa}, bf_acc.c))"
     d0 = f"try_divide(1.0D, 1.0D - ({a} + {b}) * {x} / ({a} + 1.0D))"
     return (
-        f"aggregate(sequence(1, {2 * _BETA_STEPS}), "
+        f"aggregate(sequence(1, {_beta_passes(a, b)}), "
         f"named_struct('c', 1.0D, 'd', {d0}, 'h', {d0}), "
         f"(bf_acc, bf_k) -> named_struct('c', {c_new}, 'd', {d_new}, 'h', bf_acc.h * {d_new} * {c_new}), "
         f"bf_acc -> bf_acc.h)"

@@ -133,9 +133,8 @@ def _folder() -> Column:
 
 
 def _partitioned(entries: DataFrame) -> DataFrame:
-    # A few tasks share each games, whatever its size, which bounds the number of files.
-    rows = entries.select(*ENTRY_COLUMNS, _folder())
-    return rows.repartition(PARTITION, F.pmod(F.xxhash64("athlete_id"), F.lit(8)))
+    # Adaptive execution gives a large games as many tasks as its size asks for and lets small ones share a task.
+    return entries.select(*ENTRY_COLUMNS, _folder()).hint("rebalance", PARTITION)
 
 
 def write_entries_table(entries: DataFrame, table_path: str) -> None:

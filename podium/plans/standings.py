@@ -137,9 +137,11 @@ def medal_forecast(entries: DataFrame, codes: DataFrame, hosts: DataFrame, first
     only. Countries appear from their second games of a season on.
     """
     rows, signals = _signals(_games_panel(entries, codes, hosts))
-    products = {f"{a}*{b}": F.sum(F.col(a) * F.col(b)) for i, a in enumerate(signals) for b in signals[i:]}
+    # Counts vary the more the larger they are; dividing by their size keeps the largest countries from deciding alone.
+    size = F.greatest("average", F.lit(1.0))
+    products = {f"{a}*{b}": F.sum(F.col(a) * F.col(b) / size) for i, a in enumerate(signals) for b in signals[i:]}
     change = F.col("actual") - F.col("baseline")
-    products |= {f"{a}*": F.sum(F.col(a) * change) for a in signals}
+    products |= {f"{a}*": F.sum(F.col(a) * change / size) for a in signals}
     # One row of sums per games, so they fit the driver whatever the number of entries.
     sums = rows.groupBy("season", "year").agg(*[s.alias(n) for n, s in products.items()]).collect()
     weights = []
@@ -179,21 +181,21 @@ def medals_beyond_wealth(delegations: DataFrame) -> tuple[DataFrame, LinearModel
 # The standings as SQL over the input tables; the test suite compares with it.
 ALL_TIME_STANDINGS_SQL = f"""
 WITH {_DIMS},
-games AS (SELECT DISTINCT year, season, year * 2 + CAST(season = 'Summer' AS INT) AS at FROM athlete_entries),
+games AS (SELECT DISTINCT year, season, year * 2 + CAST(season = 'Summer' AS INT) AS place FROM athlete_entries),
 won AS (
-  SELECT DISTINCT e.year * 2 + CAST(e.season = 'Summer' AS INT) AS at, e.event, e.medal, c.country
+  SELECT DISTINCT e.year * 2 + CAST(e.season = 'Summer' AS INT) AS place, e.event, e.medal, c.country
   FROM athlete_entries e JOIN clean_codes c ON e.noc = c.noc
   WHERE e.medal IN ('Gold', 'Silver', 'Bronze') AND c.country IS NOT NULL
 ),
 so_far AS (
-  SELECT g.at, g.year, g.season, w.country,
+  SELECT g.place, g.year, g.season, w.country,
          count(*) FILTER (w.medal = 'Gold') AS gold,
          count(*) FILTER (w.medal = 'Silver') AS silver,
          count(*) FILTER (w.medal = 'Bronze') AS bronze
-  FROM games g JOIN won w ON w.at <= g.at GROUP BY ALL
+  FROM games g JOIN won w ON w.place <= g.place GROUP BY ALL
 ),
-ranked AS (SELECT *, rank() OVER (PARTITION BY at ORDER BY gold DESC, silver DESC, bronze DESC) AS rank FROM so_far)
+ranked AS (SELECT *, rank() OVER (PARTITION BY place ORDER BY gold DESC, silver DESC, bronze DESC) AS rank FROM so_far)
 SELECT year, season, country, gold, silver, bronze, CAST(rank AS INT) AS rank,
-       CAST(lag(rank) OVER (PARTITION BY country ORDER BY at) AS INT) AS previous_rank
+       CAST(lag(rank) OVER (PARTITION BY country ORDER BY place) AS INT) AS previous_rank
 FROM ranked
 """

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from podium import queries as q
-from podium.plans import cleaning, exploration, reports
+from podium.plans import cleaning, exploration, reports, standings
 
 from .oracle import assert_same, duck
 
@@ -68,6 +68,7 @@ CASES = {
     "medal_share_by_games": (q.medal_share_by_games, reports.MEDAL_SHARE_BY_GAMES_SQL),
     "medals_vs_gdp_sql": (q.medals_vs_gdp_sql, reports.MEDALS_VS_GDP_SQL),
     "female_share_by_year": (q.female_share_by_year, exploration.FEMALE_SHARE_BY_YEAR_SQL),
+    "all_time_standings": (q.all_time_standings, standings.ALL_TIME_STANDINGS_SQL),
     "regression_band": (q.regression_band, reports.REGRESSION_BAND_SQL),
 }
 

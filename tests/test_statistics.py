@@ -334,3 +334,11 @@ def test_chi_square_tail_at_the_median(spark, df):
     median = df * (1 - 2 / (9 * df)) ** 3
     tail = spark.range(1).selectExpr(f"{gamma_q_sql(df / 2, median / 2)} AS q").first()["q"]
     assert tail == pytest.approx(0.5, abs=1e-3)
+
+
+def test_f_tail_with_very_many_degrees_of_freedom(spark):
+    from podium.functions.distributions import f_sf
+
+    # With as many on both sides, the median is 1.
+    for dof in (10.0, 1e4, 1e6, 1e8):
+        assert spark.range(1).select(f_sf("1.0D", dof, dof)).first()[0] == pytest.approx(0.5, abs=1e-6)
