@@ -9,7 +9,6 @@ the driver from a bounded sample, and sent to the tasks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +22,17 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as one separator.
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 #: Windows that are scored together; bounds the memory of a very long text.
 BATCH = 512
 
 
+def has_letter(text: str) -> bool:
+    """True if a letter of any script is in ``text``; numerals such as ½ aren't letters."""
+    return any(map(str.isalpha, text))
+
+
 def windows(text: str) -> np.ndarray:
     """All of ``text`` as rows of ``WINDOW`` bytes, the last one padded with zeros."""
     data = text.lower().encode("utf-8", "replace").translate(SEPARATORS)
@@ -122,19 +125,18 @@ class ByteNetwork:
 
 def fit(
     labelled: DataFrame,
-    max_documents: int = 4_000,
+    max_documents: int = 1_000,
     least_documents: int = 100,
-    windows_each: int = 3,
     epochs: int = 8,
     seed: int = 11,
 ) -> ByteNetwork | None:
     """Train on ``doc_id``, ``text`` and ``lang`` of at most ``max_documents``
-    rows, drawn by a seeded hash, with up to ``windows_each`` windows spread
-    over each text. Rare languages get ``least_documents`` of them, or all they
-    have. The limits bound what reaches the driver. Rows without an id, a
-    language or a letter are left out. Returns None if nothing is left.
+    rows, drawn by a seeded hash, with all windows of each text. Rare languages
+    get ``least_documents`` of them, or all they have. The limit bounds what
+    reaches the driver. Rows without an id, a language or a letter are left
+    out. Returns None if nothing is left.
     """
-    take = F.udf(lambda text: _spread(text, windows_each), "binary")
+    take = F.udf(lambda text: windows(text).tobytes() if has_letter(text) else b"", "binary")
     usable = labelled.where("doc_id is not null and lang is not null and text is not null")
     ids = usable.groupBy("doc_id").agg(F.min("lang").alias("_lang"))
     drawn = draw_by_class(ids, "_lang", max_documents, least_documents, seed)[0].select("doc_id")
@@ -152,13 +154,6 @@ def fit(
     return network
 
 
-def _spread(text: str, number: int) -> bytes:
-    if not LETTER.search(text):
-        return b""
-    x = windows(text)
-    return x[np.unique(np.linspace(0, len(x) - 1, number).astype(int))].tobytes()
-
-
 def predict(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``, its mean probability.
 
@@ -169,7 +164,7 @@ def predict(docs: DataFrame, network: ByteNetwork | None, text: str = "text") ->
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def one(text: str | None, network: ByteNetwork | None) -> tuple[str, float]:
-        if network is None or text is None or not LETTER.search(text):
+        if network is None or text is None or not has_letter(text):
             return UNDETERMINED, 0.0
         mean = network.probabilities(windows(text)).mean(axis=0)
         return network.languages[int(mean.argmax())], float(min(1.0, mean.max()))

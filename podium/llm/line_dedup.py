@@ -18,6 +18,8 @@ from podium.llm.common import key_of, reliable
 
 #: log2 of the registers of a sketch; the relative error is about 1.04 / sqrt(2 ** 10), or 3 %.
 SKETCH_BITS = 10
+#: White space that may surround a line.
+BLANKS = " \t\r\v\f"
 
 
 def _parts(text: Column) -> Column:
@@ -31,7 +33,7 @@ def _lines(docs: DataFrame, text: str, site: str, doc_id: str) -> DataFrame:
         F.xxhash64(doc_id, text).alias("body"),
         F.xxhash64(key_of(F.col(site))).alias("site"),
         F.posexplode(_parts(F.col(text))).alias("pos", "line"),
-    ).withColumn("line", F.trim("line"))
+    ).withColumn("line", F.btrim("line", F.lit(BLANKS)))
     return placed.where("line != ''").select(
         F.xxhash64("line").alias("hash"), F.crc32("line").alias("check"), "site", "doc", "body", "pos"
     )
@@ -63,7 +65,7 @@ def remove_shared_lines(
 ) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` sites or more.
 
-    Lines are compared without the blanks around them. The first occurrence
+    Lines are compared without the spaces, tabs and carriage returns around them. The first occurrence
     of a shared line (smallest id, then place) stays, so no content leaves
     the corpus altogether. Returns every row with all its columns, the text
     shortened, and ``removed_lines``, which replaces a column of that name.

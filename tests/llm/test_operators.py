@@ -402,3 +402,16 @@ def test_versions_carry_the_same_fingerprints_as_single_texts(spark):
         prints = [fingerprint(x) for x in (a, b)]
         assert [v["fingerprint"] for v in row["v"]] == prints
         assert [v["likeness"] for v in row["v"]] == [1.0, compare(*prints)[0]]
+
+
+def test_shared_lines_with_tabs_and_carriage_returns(spark):
+    # The same made-up line on six sites, written with different white space around it.
+    edges = ["{}", "\t{}", "{}\r", " {} ", "{}\t \r", "\f{}"]
+    rows = [(i, f"Own words {i}\n" + e.format("All rights reserved"), f"site{i}") for i, e in enumerate(edges)]
+    out = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=6)
+    assert sorted(r["removed_lines"] for r in out.collect()) == [0, 1, 1, 1, 1, 1]
+
+
+def test_numerals_are_no_letters():
+    assert not language_id.has_letter("½ ② ³ 12 _ !") and not language_id.has_letter("")
+    assert language_id.has_letter("12 ж") and language_id.has_letter("文")
