@@ -1,10 +1,12 @@
 """Main text of web pages.
 
-Markup tells most of a page apart: what lies in menus, footers, adverts and
-the like goes, and the body of an article stays. Lines that no such markup
-claims are judged by page differencing: each page is paired with the page of
-its host whose URL path is nearest, the lines of both are aligned by their
-longest common subsequence, and the lines they share are deleted.
+The main text is found by page differencing: each page is paired with the page
+of its host whose URL path is nearest, the lines of both are aligned by their
+longest common subsequence, and what they share is deleted. Markup refines
+this. Menus, footers, adverts and the like go before the comparison, since
+they may differ from page to page. A marked article is judged as one part: it
+stays whole if any of its lines is the page's own, since articles may quote the
+same passages, and goes if it stands on both pages.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import number_rows, reliable
+from podium.llm.common import number_rows
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
@@ -62,18 +64,22 @@ def _is_aside(name: str, more: str, in_article: bool) -> bool:
     return bool(words & ASIDE_WORDS) or (not in_article and "header" in words)
 
 
-def page_lines(html: str | None) -> tuple[list[str], list[str]]:
-    """The blocks of text in a page's article, and those that no markup claims."""
-    article: list[str] = []
-    loose: list[str] = []
+def page_blocks(html: str | None) -> list[tuple[int, str]]:
+    """The blocks of text of a page in order, without what markup sets aside.
+
+    Each comes with the number of the outermost <article> or <main> that it
+    lies in, from 1, or 0 if it lies in none.
+    """
+    blocks: list[tuple[int, str]] = []
     text: list[str] = []
+    part = 0
     html, at = html or "", 0
     depth = {"article": 0, "main": 0}
     aside, aside_depth = "", 0
 
     def close() -> None:
         if line := " ".join("".join(text).split()):
-            (article if any(depth.values()) else loose).append(line)
+            blocks.append((part if any(depth.values()) else 0, line))
         text.clear()
 
     while at < len(html):
@@ -108,9 +114,16 @@ def page_lines(html: str | None) -> tuple[list[str], list[str]]:
             close()
             aside, aside_depth = name, 1
         elif name in depth:
+            part += not ends and not any(depth.values())
             depth[name] = max(0, depth[name] + (-1 if ends else 1))
     close()
-    return article, loose
+    return blocks
+
+
+def page_lines(html: str | None) -> tuple[list[str], list[str]]:
+    """The blocks of text in a page's article, and those that no markup claims."""
+    blocks = page_blocks(html)
+    return [line for part, line in blocks if part], [line for part, line in blocks if not part]
 
 
 def unshared(lines: list[int], other: list[int]) -> list[int]:
@@ -139,6 +152,20 @@ def unshared(lines: list[int], other: list[int]) -> list[int]:
     return [i for i in range(start, len(lines) - end) if i not in shared]
 
 
+def own_text(blocks: list[tuple[int, str]], other: list[int] | None) -> str:
+    """What is left of a page once the lines it shares with another are deleted.
+
+    ``other`` has the hashes of the other page's blocks. Marked parts with a
+    line of the page's own stay whole, the other marked parts go. If nothing
+    marked is left, one page is a copy of the other and all marked parts stay.
+    Pages without any marked text keep their own lines, or all if they have
+    none.
+    """
+    own = [blocks[i] for i in unshared(_hashes(blocks), other)] if other is not None else blocks
+    marked = {part for part, _ in own if part} or {part for part, _ in blocks if part}
+    return "\n".join([line for part, line in blocks if part in marked] if marked else [line for _, line in own or blocks])
+
+
 def nearest_pages(pages: DataFrame) -> DataFrame:
     """``page_id`` and ``near_id``: the page of the same host with the nearest URL path.
 
@@ -172,51 +199,30 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page (``page_id``, ``url``, ``html``) as ``text``.
 
     Blocks follow in page order, one per line, with character references
-    decoded and white space made single. Lines within <article> or <main> all
-    stay, except inner articles marked as teasers, comments and the like, shared or not, since articles may quote the same passages. On a page
-    that marks none, lines shared with the nearest page go, unless all its
-    lines are shared: then one page is a copy of the other. If the mark is
-    empty, the lines outside it stand in. Null and empty pages give an empty
-    text. A page without a host or id has no nearest page. Repeated rows all
-    come back; other columns are ignored.
+    decoded and white space made single. Every page is compared with its
+    nearest page, and what both have is deleted: single lines, or a whole
+    <article> or <main>, which is never cut; see ``own_text``. Inner articles
+    marked as teasers, comments and the like don't count as text. Null and
+    empty pages give an empty text. A page without a host or id has no nearest
+    page. Repeated rows all come back; other columns are ignored.
     """
 
-    @F.pandas_udf("string")
-    def marked_text(html: pd.Series) -> pd.Series:
-        found = (page_lines(page) for page in html)
-        return pd.Series(["\n".join(article or loose) for article, loose in found], dtype=object)
-
     @F.pandas_udf("array<long>")
     def line_hashes(html: pd.Series) -> pd.Series:
-        return pd.Series([_hashes(page_lines(page)[1]) for page in html], dtype=object)
+        return pd.Series([_hashes(page_blocks(page)) for page in html], dtype=object)
 
     @F.pandas_udf("string")
     def difference(html: pd.Series, other: pd.Series) -> pd.Series:
-        out = []
-        for page, near in zip(html, other, strict=True):
-            lines = page_lines(page)[1]
-            places = unshared(_hashes(lines), list(near)) if near is not None else []
-            out.append("\n".join([lines[i] for i in places] or lines))
-        return pd.Series(out, dtype=object)
+        return pd.Series([own_text(page_blocks(page), near) for page, near in zip(html, other, strict=True)], dtype=object)
 
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    marks = F.col("html").rlike(r"(?i)<(article|main)[\s>]")
-    rest = pages.where(~marks)
-    near = nearest_pages(pages).join(rest.select("page_id").distinct(), "page_id", "left_semi")
-    near = reliable(near)
-    others = (
-        pages.join(near.select(F.col("near_id").alias("page_id")).distinct(), "page_id", "left_semi")
-        .groupBy("page_id")
-        .agg(F.min("html").alias("html"))
-        .select(F.col("page_id").alias("near_id"), line_hashes("html").alias("other"))
-    )
-    judged = rest.join(near.join(others, "near_id"), "page_id", "left")
-    return (
-        pages.where(marks)
-        .select("page_id", "url", marked_text("html").alias("text"))
-        .unionByName(judged.select("page_id", "url", difference("html", "other").alias("text")))
-    )
+    # Only hashes of lines travel to the neighbour; the pages themselves move once.
+    lines = pages.where("page_id is not null").select(F.col("page_id").alias("near_id"), line_hashes("html").alias("other"))
+    others = nearest_pages(pages).join(lines.groupBy("near_id").agg(F.min("other").alias("other")), "near_id")
+    judged = pages.join(others.select("page_id", "other"), "page_id", "left")
+    return judged.select("page_id", "url", difference("html", "other").alias("text"))
 
 
-def _hashes(lines: list[str]) -> list[int]:
-    return [xxhash.xxh64_intdigest(x.encode("utf-8", "replace")) >> 1 for x in lines]
+def _hashes(blocks: list[tuple[int, str]]) -> list[int]:
+    """One number per block. Marked and unmarked text never count as shared."""
+    return [xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), seed=part > 0) >> 1 for part, line in blocks]

@@ -309,6 +309,15 @@ def test_pages_keep_their_article(spark):
     }
 
 
+def test_articles_that_stand_on_both_pages_go(spark):
+    # Made-up pages: the same marked notice on each, a quoted line in both articles, and two copies.
+    page = "<article><p>About us</p></article><article><p>Quote</p><p>Story {}</p></article><p>Loose {}</p>"
+    rows = [(i, f"http://a.x/s/{i}", page.format(i, i)) for i in (1, 2)] + [(i, f"http://b.x/{i}", page.format(3, i)) for i in (3, 4)]
+    out = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    copy = "About us\nQuote\nStory 3"
+    assert {r["page_id"]: r["text"] for r in out.collect()} == {1: "Quote\nStory 1", 2: "Quote\nStory 2", 3: copy, 4: copy}
+
+
 def test_main_text_around_articles_stays():
     page = """<div>Site</div><main><h1>Head</h1><article><p>Body</p><article class="comment"><p>First!</p></article><p>More</p></article>
     <article class="teaser big"><article><p>Other</p></article><p>news</p></article><p>End</p></main><p>Loose</p>"""
