@@ -12,9 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from podium.functions.text import MEDAL_COLOURS, NA_TEXT
-from podium.session import ensure_checkpoint_dir
 from podium.sources.delimited import FIELDS, HEADER, MISFIT, parsed_once, text_field
 from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA, ENTRY_COLUMNS
 
@@ -113,15 +113,6 @@ def latest_per_key(valid: DataFrame) -> DataFrame:
     )
 
 
-def merged_entries(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """``current`` without any row whose key the delivery carries, plus the
-    delivered rows. Other rows, repeats included, are untouched. Nulls in a
-    key are equal."""
-    keys = delivered.select(*[F.col(c).alias(f"_{c}") for c in ENTRY_KEY])
-    kept = current.join(keys, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ENTRY_KEY], "left_anti")
-    return kept.select(*ENTRY_COLUMNS).unionByName(delivered.select(*ENTRY_COLUMNS))
-
-
 #: Names the partition folders; ``games`` itself stays in the files, so that no
 #: value is lost or retyped on its way through a folder name.
 PARTITION = "games_folder"
@@ -137,6 +128,29 @@ def _partitioned(entries: DataFrame) -> DataFrame:
     return entries.select(*ENTRY_COLUMNS, _folder()).hint("rebalance", PARTITION)
 
 
+def merged_entries(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``current`` without any row whose key the delivery carries, plus one
+    delivered row per key: the latest ``received_at``, then the largest
+    ``line_id``, where ``delivered`` has these columns. Other rows, repeats
+    included, are untouched. Nulls in a key are equal.
+
+    Both tables move once, in ranges of folder and key. So a partition folder
+    is written by as many tasks as its size asks for, and the rows are already
+    in the order that the write needs.
+    """
+    latest = [c for c in ("received_at", "line_id") if c in delivered.columns]
+    both = (
+        current.select(*ENTRY_COLUMNS, F.lit(False).alias("_new"))
+        .unionByName(delivered.select(*ENTRY_COLUMNS, *latest, F.lit(True).alias("_new")), allowMissingColumns=True)
+        .select("*", _folder())
+        .repartitionByRange(PARTITION, *ENTRY_KEY)
+    )
+    newest = Window.partitionBy(PARTITION, *ENTRY_KEY).orderBy(*[F.col(c).desc() for c in ("_new", *latest)])
+    # Stored rows of a key tie, so all of them are first where nothing is delivered.
+    ranked = both.select("*", F.rank().over(newest).alias("_rank"), F.row_number().over(newest).alias("_row"))
+    return ranked.where("_rank = 1 and (_row = 1 or not _new)").select(*ENTRY_COLUMNS, PARTITION)
+
+
 def write_entries_table(entries: DataFrame, table_path: str) -> None:
     """Store entries as a table partitioned by games (overwrites)."""
     _partitioned(entries).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
@@ -154,6 +168,11 @@ def staged_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}-staged"
 
 
+def delivered_path(table_path: str) -> str:
+    """Where a merge keeps the valid records it takes in."""
+    return f"{table_path.rstrip('/')}-delivered"
+
+
 def _is_complete(spark: SparkSession, path: str) -> bool:
     """True if the last write to ``path`` ran to its end."""
     try:
@@ -196,13 +215,13 @@ def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> Da
     """
     apply_staged(spark, table_path)
     valid, _ = ingest(lines)
-    delivered = latest_per_key(valid)
-    ensure_checkpoint_dir(spark)
-    delivered = delivered.checkpoint(eager=True)
+    # Written once, since the lines would otherwise be parsed for every pass over them.
+    valid.write.mode("overwrite").parquet(delivered_path(table_path))
+    delivered = spark.read.schema(valid.schema).parquet(delivered_path(table_path))
     # Whole folders are replaced, so all rows of a touched folder are read, whatever their games.
     touched = delivered.select(_folder()).distinct()
-    current = spark.read.schema(_STORED_SCHEMA).parquet(table_path).join(touched, PARTITION, "left_semi")
-    rewritten = _partitioned(merged_entries(current, delivered)).write.mode("overwrite")
+    current = spark.read.schema(_STORED_SCHEMA).parquet(table_path).join(F.broadcast(touched), PARTITION, "left_semi")
+    rewritten = merged_entries(current, delivered).write.mode("overwrite")
     rewritten.option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(staged_path(table_path))
     apply_staged(spark, table_path)
     return read_entries_table(spark, table_path)

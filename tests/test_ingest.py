@@ -127,6 +127,26 @@ def test_latest_delivery_wins_and_merge_is_idempotent(spark, scratch_dir):
     assert len(once) == 4
 
 
+def test_a_merge_moves_the_entries_once(spark, capsys):
+    # Made-up delivery: the same key three times, the latest record twice, and a stored row twice.
+    valid, _ = ingest.ingest(lines_frame(spark))
+    one = valid.where("athlete_id = 7").limit(1)
+    stored = one.withColumn("medal", F.lit("old"))
+    late = one.withColumns({"medal": F.lit("new"), "received_at": F.col("received_at") + F.expr("interval 1 day")})
+    current = stored.unionAll(stored.withColumn("athlete_id", F.lit(8))).unionAll(stored.withColumn("athlete_id", F.lit(8)))
+    merged = ingest.merged_entries(current, late.unionAll(one).unionAll(late))
+    assert sorted((r["athlete_id"], r["medal"]) for r in merged.collect()) == [(7, "new"), (8, "old"), (8, "old")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        ids = spark.range(9).selectExpr(*[f"cast(id as {f.dataType.simpleString()}) {f.name}" for f in valid.schema if f.name != "received_at"], "timestamp_seconds(id) received_at")
+        ingest.merged_entries(ids, ids).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_a_merge_keeps_entries_without_games(spark, scratch_dir):
     # Made-up entries: one stored without games, one delivered with empty games.
     table = os.path.join(scratch_dir, "entries")
