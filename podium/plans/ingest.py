@@ -163,6 +163,12 @@ def read_entries_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(_STORED_SCHEMA).parquet(table_path).select(*ENTRY_COLUMNS)
 
 
+SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
+#: Most bytes of stored entries that one task copies. The write sorts them by folder, and in memory they are about
+#: twenty times as large, so tasks of the usual 128 MB would sort on disk.
+COPY_SPLIT = "16m"
+
+
 def staged_path(table_path: str) -> str:
     """Where a merge keeps the partitions it is about to replace."""
     return f"{table_path.rstrip('/')}-staged"
@@ -192,14 +198,19 @@ def apply_staged(spark: SparkSession, table_path: str) -> None:
     staged = staged_path(table_path)
     if not _is_complete(spark, staged):
         return
-    (
-        spark.read.schema(_STORED_SCHEMA)
-        .parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(table_path)
-    )
+    split = spark.conf.get(SPLIT_CONF)
+    spark.conf.set(SPLIT_CONF, COPY_SPLIT)
+    try:
+        (
+            spark.read.schema(_STORED_SCHEMA)
+            .parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(table_path)
+        )
+    finally:
+        spark.conf.set(SPLIT_CONF, split)
     nothing = spark.createDataFrame([], _STORED_SCHEMA)
     nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(staged)
 

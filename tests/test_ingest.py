@@ -176,6 +176,21 @@ def test_an_interrupted_merge_is_finished_by_the_next(spark, scratch_dir):
     assert ingest.merge_delivery(spark, table, nothing).count() == whole.count()
 
 
+def test_staged_entries_are_copied_in_small_parts(spark, scratch_dir, monkeypatch):
+    # Made-up entries of one games, staged in 20 files.
+    table = os.path.join(scratch_dir, "entries")
+    valid, _ = ingest.ingest(lines_frame(spark))
+    one = valid.where("athlete_id = 7").limit(1).drop("athlete_id")
+    rows = spark.range(0, 200, 1, 20).withColumnRenamed("id", "athlete_id").crossJoin(F.broadcast(one)).select(*ENTRY_COLUMNS)
+    rows.withColumn(ingest.PARTITION, F.lit("a")).write.partitionBy(ingest.PARTITION).parquet(ingest.staged_path(table))
+    monkeypatch.setattr(ingest, "COPY_SPLIT", "1k")
+    before = spark.conf.get(ingest.SPLIT_CONF)
+    ingest.apply_staged(spark, table)
+    assert spark.conf.get(ingest.SPLIT_CONF) == before
+    copied = ingest.read_entries_table(spark, table)
+    assert copied.count() == 200 and len(copied.inputFiles()) == 20
+
+
 def test_refreshed_reports_cover_old_and_delivered_entries(spark, scratch_dir):
     from podium.sources.tables import SCHEMAS, Sources
 
