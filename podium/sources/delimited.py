@@ -8,9 +8,10 @@ quote, and commas inside quotes are text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,8 +107,93 @@ def scan_typed(lines: DataFrame, line_col: str = "line", id_col: str = "line_id"
     return strings.select(*cols)
 
 
+#: A line that ends inside a quoted value: complete fields, then an opening quote without its closing one.
+#: A quote counts as opening at the start of a field only; text after a closing quote belongs to its field.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+'
+ENDS_QUOTED = rf'\A(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
+
+#: CSV files up to this size are read by one task each.
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
+
+#: Names of compressed files, which can't be read in parts.
+COMPRESSED = r"\.(gz|deflate|bz2|lz4|snappy|zst)$"
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file in ``path``, from the listing alone; compressed files count as none."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    if not files.where(F.col("path").rlike(COMPRESSED)).isEmpty():
+        return 0
+    return files.agg(F.max("length")).first()[0] or 0
+
+
+def line_end(spark: SparkSession, path: str) -> str:
+    """How the header line of the CSV files in ``path`` ends."""
+    start = b"".join(spark.sparkContext.binaryRecords(path, 1).take(1 << 16))
+    found = re.search(rb"\r\n?|\n", start)
+    return found[0].decode() if found else "\n"
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """``record``: the CSV records of text files without their headers, joined
+    from ``lines`` where quoted values hold line breaks. As in Spark's own
+    reader, such a break becomes a line feed.
+
+    ``lines`` has ``value``, ``file``, ``block`` (where the part of the file
+    that Spark read starts) and ``id``, ascending within a block. After some
+    lines no quoted value is open, whatever came before. Between the first and
+    the last of these a block is joined on its own; the few lines around the
+    borders of blocks are joined by file, as are blocks without quoted values.
+    """
+    opens, stays = F.col("value").rlike(ENDS_QUOTED), F.concat(F.lit('"'), "value").rlike(ENDS_QUOTED)
+    kinds = lines.withColumns({"opens": opens.cast("int"), "stays": stays.cast("int")})
+    block = Window.partitionBy("file", "block")
+    closed = F.when(F.col("opens") + F.col("stays") == 0, F.col("id"))
+    inner = (F.col("id") > F.min(closed).over(block)) & (F.col("id") <= F.max(closed).over(block))
+    parts = kinds.withColumn("part", F.when(inner, F.col("block")).otherwise(-1))
+
+    # A line turns what it finds (open or closed), keeps it, or ends the same way in any case (known).
+    order = Window.partitionBy("file", "part").orderBy("block", "id")
+    known = F.when(F.col("opens") == F.col("stays"), (F.col("opens") + F.col("turns")) % 2)
+    return (
+        parts.withColumn("turns", F.sum((F.col("opens") > F.col("stays")).cast("int")).over(order))
+        .withColumn("open", (F.coalesce(F.last(known, ignorenulls=True).over(order), F.lit(0)) + F.col("turns")) % 2)
+        .withColumn("inside", F.lag("open", 1, 0).over(order) == 1)
+        .where("inside or value != ''")
+        .withColumn("number", F.sum((~F.col("inside")).cast("int")).over(order))
+        .groupBy("file", "part", "number")
+        .agg(F.array_sort(F.collect_list(F.struct("block", "id", "value"))).alias("lines"))
+        .where("part >= 0 or number > 1")
+        .select(F.array_join("lines.value", "\n").alias("record"))
+    )
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV files in parts, whatever their size; quoted values may
+    hold line breaks. Lines are shuffled only where some do. All lines end in
+    the same way."""
+    end = line_end(spark, path)
+    lines = spark.read.text(path, lineSep=end)
+    if lines.where(F.col("value").rlike(ENDS_QUOTED)).isEmpty():
+        return spark.read.schema(schema).options(**_CSV_OPTIONS, header=True, lineSep=end).csv(path)
+    placed = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    fields = ", ".join(f"{f.name} STRING" for f in schema.fields)
+    record = F.from_csv("record", fields, {**_CSV_OPTIONS, "multiLine": "true", "lineSep": "\n"})
+    return csv_records(placed).select(F.inline(F.array(record)))
+
+
 def read_headed_csv(
-    spark: SparkSession, path: str, headers: Mapping[str, str], schema: T.StructType, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    schema: T.StructType,
+    line_breaks: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read CSV files that name their columns in a header line.
 
@@ -117,8 +203,10 @@ def read_headed_csv(
     All other text stays as it is. Lines may end in a line feed, a carriage
     return or both. If ``path`` is a folder, its files share one header.
 
-    Quoted values may hold line breaks, so each file is read in one task.
-    Where none does, ``line_breaks=False`` lets Spark split large files.
+    Quoted values may hold line breaks, so each file is read in one task. If
+    one has more than ``whole_file_bytes``, all are read in parts, except
+    compressed ones. Where no value holds a line break, ``line_breaks=False``
+    lets Spark split any file without looking for them.
     """
     options = {**_CSV_OPTIONS, "header": True, "multiLine": line_breaks}
     found = spark.read.options(**options).csv(path).columns
@@ -126,7 +214,10 @@ def read_headed_csv(
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(found))])
-    rows = spark.read.schema(places).options(**options).csv(path)
+    if line_breaks and largest_file(spark, path) > whole_file_bytes:
+        rows = read_large_csv(spark, path, places)
+    else:
+        rows = spark.read.schema(places).options(**options).csv(path)
     header_of = {column: header for header, column in headers.items()}
     return rows.select(
         *[

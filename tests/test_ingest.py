@@ -225,6 +225,29 @@ def test_headed_csv_by_name_with_any_line_end(spark, scratch_dir):
         assert sorted(map(tuple, got.collect())) == want
 
 
+def test_large_headed_csv_is_read_in_parts(spark, scratch_dir):
+    from podium.sources.tables import CSV_HEADERS, SCHEMAS
+
+    # Made-up lookups with quotes, commas and padding; in one of them, values hold line breaks that look like records.
+    before = spark.conf.get(ingest.SPLIT_CONF)
+    spark.conf.set(ingest.SPLIT_CONF, "2k")
+    try:
+        for name, note in (("plain", 'a "b", c'), ("broken", 'x\n\n1,"y",z\n')):
+            for end in ("\n", "\r", "\r\n"):
+                path = os.path.join(scratch_dir, f"{name}{len(end)}{ord(end[0])}.csv")
+                want = [(f"N{i}", f" Aria, {i}", note if i % 3 else None) for i in range(1000)]
+                quoted = [f'{n},"{r}","{(t or "NA").replace(chr(34), chr(34) * 2)}"' for n, r, t in want]
+                with open(path, "w", newline="") as f:
+                    f.write("".join(line.replace("\n", end) + end for line in ["NOC,region,notes", *quoted]))
+                args = spark, path, CSV_HEADERS["noc_codes"], SCHEMAS["noc_codes"]
+                got = delimited.read_headed_csv(*args, whole_file_bytes=1000)
+                assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+                assert name == "broken" or got.rdd.getNumPartitions() > 5
+                assert sorted(delimited.read_headed_csv(*args).collect(), key=repr) == sorted(got.collect(), key=repr)
+    finally:
+        spark.conf.set(ingest.SPLIT_CONF, before)
+
+
 def test_report_round_trip(spark, scratch_dir):
     report = spark.createDataFrame(
         [("Aria", 3, 2, 1, 6, 30000, 6.0e12, 1), ("Bora, North", 1, 0, 0, 1, None, None, 2)],
