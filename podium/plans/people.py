Move the entries once in athlete_careers

Symptom: counting careers shuffled several times more data than the entries table holds, and moved almost every row three times.
Evidence: over 3.0 million entries (0.04 GB) three exchanges wrote 292, 100 and 82 MB; 64 bytes of each row were a digest in hex, and the distinct count of games added an exchange of its own.
Fix: entries are partitioned once by athlete and games, which brings equal rows together and lets each games be counted in place; the digest is 16 bytes, and one small exchange adds up an athlete's games.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 594 s, shuffle 4.85 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 2669 -> 2082 s, shuffle 29.35 -> 13.57 GB, spill 15.29 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 567 -> 525 s, shuffle 4.52 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -20,25 +20,40 @@ def athlete_careers(entries: DataFrame) -> DataFrame:
     """One row per athlete: entries, games attended, first and last year, medals.
 
     Rows equal in every column count once, so a delivery that is sent again
-    changes nothing. They are told apart by a digest, which keeps most
-    columns out of the shuffle. ``name`` is the first in order of code points.
+    changes nothing. They are told apart by a digest of 128 bits, which keeps
+    most columns out of the shuffle. Equal rows share their games, so entries
+    are moved once, by athlete and games, and counted there before the athlete's
+    games come together. ``name`` is the first in order of code points.
     """
-    digest = F.sha2(F.to_json(F.struct(*ENTRY_COLUMNS)), 256)
-    kept = ["athlete_id", "name", "games", "year", "medal"]
-    rows = entries.select(*kept, digest.alias("digest")).dropDuplicates(["athlete_id", "digest"])
+    digest = F.unhex(F.left(F.sha2(F.to_json(F.struct(*ENTRY_COLUMNS)), 256), F.lit(32)))
+    kept = ["athlete_id", "games", "name", "year", "medal"]
+    moved = entries.select(*kept, digest.alias("digest")).repartition("athlete_id", "games")
     medal = F.col("medal")
-    return (
-        rows.groupBy("athlete_id")
+    by_games = (
+        moved.dropDuplicates(["athlete_id", "games", "digest"])
+        .groupBy("athlete_id", "games")
         .agg(
             F.min("name").alias("name"),
             F.count(F.lit(1)).alias("entries"),
-            F.countDistinct("games").alias("games"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             F.count_if(medal == "Gold").alias("gold"),
             F.count_if(medal == "Silver").alias("silver"),
             F.count_if(medal == "Bronze").alias("bronze"),
         )
+    )
+    return (
+        by_games.groupBy("athlete_id")
+        .agg(
+            F.min("name").alias("name"),
+            F.sum("entries").alias("entries"),
+            F.count("games").alias("games"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+            F.sum("gold").alias("gold"),
+            F.sum("silver").alias("silver"),
+            F.sum("bronze").alias("bronze"),
+        )
         .withColumn("medals", F.col("gold") + F.col("silver") + F.col("bronze"))
     )
 

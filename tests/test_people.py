@@ -7,6 +7,8 @@ import os
 import pandas as pd
 
 from podium import queries as q
+from podium.plans import people
+from podium.sources.tables import ATHLETE_ENTRIES_SCHEMA
 
 
 def test_careers(spark, data_dir):
@@ -21,6 +23,34 @@ def test_careers(spark, data_dir):
     assert (out["medals"] == won.reindex(out.index, fill_value=0)).all()
 
 
+def test_careers_move_the_entries_once(spark, capsys):
+    # Made-up entries: repeated rows, a second name, and rows without games, medal, name or athlete.
+    def entry(athlete, name, games, year, event, medal):
+        return (athlete, name, "F", None, "Aria", "ARI", games, year, "Summer", "Port", "Rowing", event, medal)
+
+    pairs = entry(1, "Bo", "1988 Summer", 1988, "Pairs", "Gold")
+    rows = [
+        pairs,
+        pairs,
+        entry(1, "Bo", "1988 Summer", 1988, "Fours", "Gold"),
+        entry(1, "Al", "1992 Summer", 1992, "Pairs", "gold"),
+        entry(1, None, None, None, "Pairs", None),
+        entry(2, None, None, None, "Pairs", "NA"),
+        entry(None, "Cy", "1988 Summer", 1988, "Pairs", "Bronze"),
+        entry(None, "Cy", "1988 Summer", 1988, "Pairs", "Bronze"),
+    ]
+    out = people.athlete_careers(spark.createDataFrame(rows, ATHLETE_ENTRIES_SCHEMA))
+    capsys.readouterr()
+    out.explain()
+    # One move of the entries, one of the counts per athlete.
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    assert sorted(map(tuple, out.collect()), key=repr) == [
+        (1, "Al", 4, 2, 1988, 1992, 2, 0, 0, 2),
+        (2, None, 1, 0, None, None, 0, 0, 0, 0),
+        (None, "Cy", 1, 1, 1988, 1988, 0, 0, 1, 1),
+    ]
+
+
 def test_delegations_keep_every_country(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     out = q.delegation_report_by_entries(spark, folder).toPandas()
