@@ -9,7 +9,7 @@ invalid record goes to a quarantine table with the first rule it breaks.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -226,12 +226,14 @@ def merge_delivery(spark: SparkSession, table_path: str, lines: DataFrame) -> Da
     """
     apply_staged(spark, table_path)
     valid, _ = ingest(lines)
-    # Written once, since the lines would otherwise be parsed for every pass over them.
-    valid.write.mode("overwrite").parquet(delivered_path(table_path))
+    # Written once, since the lines would otherwise be parsed for every pass over them. The write notes their folders.
+    written = Observation()
+    noted = valid.observe(written, F.collect_set(_folder()).alias("folders"))
+    noted.write.mode("overwrite").parquet(delivered_path(table_path))
     delivered = spark.read.schema(valid.schema).parquet(delivered_path(table_path))
     # Whole folders are replaced, so all rows of a touched folder are read, whatever their games.
-    touched = delivered.select(_folder()).distinct()
-    current = spark.read.schema(_STORED_SCHEMA).parquet(table_path).join(F.broadcast(touched), PARTITION, "left_semi")
+    touched = F.col(PARTITION).isin(written.get["folders"])
+    current = spark.read.schema(_STORED_SCHEMA).parquet(table_path).where(touched)
     rewritten = merged_entries(current, delivered).write.mode("overwrite")
     rewritten.option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(staged_path(table_path))
     apply_staged(spark, table_path)

@@ -160,6 +160,27 @@ def test_a_merge_keeps_entries_without_games(spark, scratch_dir):
     assert ingest.merged_entries(stored, stored).count() == 1
 
 
+def test_a_merge_reads_only_the_games_it_touches(spark, scratch_dir):
+    # Made-up entries of two games. A file that can't be read stands in for the rows of the games without a delivery.
+    table = os.path.join(scratch_dir, "entries")
+    valid, _ = ingest.ingest(lines_frame(spark))
+    stored = ingest.latest_per_key(valid).where("athlete_id = 7")
+    other = stored.withColumn("games", F.lit("1900 Summer"))
+    ingest.write_entries_table(stored.unionAll(other), table)
+    folder = other.select(ingest._folder()).first()[0]
+    broken = os.path.join(table, f"{ingest.PARTITION}={folder}", "broken.parquet")
+    with open(broken, "w") as f:
+        f.write("not a table")
+    merged = ingest.merge_delivery(spark, table, lines_frame(spark))
+    os.remove(broken)
+    spark.catalog.refreshByPath(table)
+    rows = ingest.read_entries_table(spark, table).collect()
+    assert len(rows) == valid.select(*ingest.ENTRY_KEY).distinct().count() + 1 and merged.columns == ENTRY_COLUMNS
+    # A delivery without valid lines leaves the table as it is.
+    empty = spark.createDataFrame([], ENTRY_LINES_SCHEMA)
+    assert sorted(map(tuple, ingest.merge_delivery(spark, table, empty).collect()), key=repr) == sorted(map(tuple, rows), key=repr)
+
+
 def test_an_interrupted_merge_is_finished_by_the_next(spark, scratch_dir):
     table = os.path.join(scratch_dir, "entries")
     valid, _ = ingest.ingest(lines_frame(spark))
